@@ -1,10 +1,9 @@
-"""Data-quality checks and repairs on the wide export."""
+"""Data-quality checks on the wide export."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pilotlight.operators.components import connected_components
-from pilotlight.operators.joins import salted_lookup, with_group_value
+from pilotlight.operators.joins import salted_lookup
 from pilotlight.operators.periods import (
     CALORIFIC_VALUE,
     CLOSING_INDEX,
@@ -29,9 +28,6 @@ INDEX_TOLERANCE = 0.005
 FACTOR_TOLERANCE = 0.0001
 ENERGY_TOLERANCE = 0.01
 
-# What a spreadsheet leaves in a long id, as in 7,38150E+12.
-MANGLED_MARK = "E+"
-
 
 def gaps_and_overlaps(periods: DataFrame) -> DataFrame:
     """The stretches of a meter's history that no period covers, or that are covered twice."""
@@ -111,40 +107,6 @@ def audit_sample(periods: DataFrame, draws: int = 20, seed: int = 0) -> DataFram
     return drawn.join(sizes, stratum).select(*stratum, "draw", "stratum_size", ROW_ID, METER)
 
 
-def recover_mangled_ids(periods: DataFrame) -> DataFrame:
-    """Give rows whose id a spreadsheet destroyed back to their meter, by the chain of indexes.
-
-    Two rows touch where one closes at the time and index at which the other opens. Touching
-    mangled rows form a chain, which is recovered if the intact rows it touches name one meter.
-    Rows are matched through those junctions, never with each other, since any number may share one.
-    """
-    is_mangled = F.col(METER).contains(MANGLED_MARK)
-    mangled = periods.where(is_mangled)
-    ends = checkpoint(_period_ends(mangled, ROW_ID))
-    junction = ["time", "index"]
-
-    joints = ends.groupBy(*junction).agg(
-        F.min(ROW_ID).alias("anchor"), (F.min("closes") != F.max("closes")).alias("touches")
-    )
-    links = salted_lookup(ends, joints.where("touches"), junction).select(ROW_ID, "anchor")
-    components = connected_components(links.dropna()).withColumnRenamed("node", ROW_ID)
-    chains = mangled.join(components, ROW_ID, "left").select(
-        ROW_ID, F.coalesce("component", ROW_ID).alias("chain_id")
-    )
-
-    sought = ends.join(chains, ROW_ID).withColumn("closes", ~F.col("closes")).drop(ROW_ID)
-    intact = _period_ends(periods.where(~is_mangled & (F.col(METER) != "")), METER)
-    candidates = _candidate_meters(sought.distinct(), intact.distinct())
-    sized = with_group_value(chains, ["chain_id"], "chain_rows", F.sum, F.lit(1))
-    return salted_lookup(sized, candidates, ["chain_id"]).select(
-        ROW_ID,
-        "chain_id",
-        "chain_rows",
-        F.zeroifnull("candidate_count").alias("candidate_count"),
-        F.when(F.col("candidate_count") == 1, F.col("candidate")).alias("recovered_pce"),
-    )
-
-
 def _check(name: str, found: Column, expected: Column, tolerance: float) -> Column:
     """A finding, or null if the values agree or either is missing."""
     finding = F.struct(
@@ -167,38 +129,3 @@ def _exact_text(value: Column, kind: str) -> Column:
     elif kind in ("float", "double"):
         value = value + 0.0
     return value.cast("string")
-
-
-def _period_ends(periods: DataFrame, label: str) -> DataFrame:
-    """``time``, ``index`` and whether it ``closes``, for each complete end of a period."""
-    ends = (
-        F.struct(F.col(time).alias("time"), F.col(index).alias("index"), closes.alias("closes"))
-        for time, index, closes in (
-            (START, OPENING_INDEX, F.lit(False)),
-            (END, CLOSING_INDEX, F.lit(True)),
-        )
-    )
-    return periods.select(label, F.inline(F.array(*ends))).dropna()
-
-
-def _candidate_meters(sought: DataFrame, intact: DataFrame) -> DataFrame:
-    """Per chain, how many distinct meters have one of the ends it seeks, and one of them.
-
-    Chains are counted by the set of ends at which they find any meter. Copies of a row, each a
-    chain of its own, thus share one count instead of each pairing with every meter there.
-    """
-    end = ["time", "index", "closes"]
-    offered = intact.select(*end, F.lit(True).alias("is_offered")).distinct()
-    contacts = checkpoint(salted_lookup(sought, offered, end).where("is_offered"))
-    contacts = with_group_value(contacts, ["chain_id"], "end_count", F.sum, F.lit(1))
-    lone_chain = F.when(F.col("end_count") == 1, F.col("chain_id"))
-    contacts = with_group_value(contacts, end, "first_lone_chain", F.min, lone_chain)
-    proxy = F.when(lone_chain.isNull(), F.col("chain_id")).otherwise(F.col("first_lone_chain"))
-    contacts = checkpoint(contacts.select("chain_id", proxy.alias("proxy"), *end))
-    counts = (
-        contacts.where(F.col("chain_id") == F.col("proxy"))
-        .join(intact, end)
-        .groupBy("proxy")
-        .agg(F.count_distinct(METER).alias("candidate_count"), F.min(METER).alias("candidate"))
-    )
-    return salted_lookup(contacts.select("chain_id", "proxy").distinct(), counts, ["proxy"])

@@ -23,8 +23,9 @@ def split_fields(text: Column, separator: str, padded: bool = False) -> Column:
 
 def unquote(field: Column) -> Column:
     """Drop the quotes around a field, and read a doubled quote inside them as one."""
+    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def null_if_empty(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pilotlight.functions.times import gas_day
 from pilotlight.operators.cleaning import parse_numbers, parse_periods, round_measures
 from pilotlight.operators.dedup import last_per_key
-from pilotlight.operators.joins import lookup
+from pilotlight.operators.joins import drop_matching
 from pilotlight.operators.periods import MODIFIED_AT, PERIOD_KEY, ROW_ID, STATUS, current_versions
 from pilotlight.operators.running import max_before, min_after, sum_before, with_running
 from pilotlight.schema import ENERGY, MEASURES, RAW_VOLUME, READING_FIELDS, READING_TYPE, START
@@ -29,8 +29,7 @@ def convert_exports(spark: SparkSession, source: str, history: Table) -> int:
     """
     fields = exports.read_named(spark, source)
     if history.exists(spark):
-        taken = history.read(spark).select("file_name", F.lit(True).alias("is_taken")).distinct()
-        fields = lookup(fields, taken, ["file_name"]).where(F.col("is_taken").isNull())
+        fields = drop_matching(fields, history.read(spark), ["file_name"])
     readings = round_measures(parse_numbers(parse_periods(fields), [READING_TYPE]))
     gas_month = F.date_format(gas_day(START), "yyyy-MM").alias("gas_month")
     count = write_counted(history.append, readings.select("file_name", gas_month, *READING_FIELDS))

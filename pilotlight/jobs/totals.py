@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.operators.dedup import last_per_key
-from pilotlight.operators.joins import lookup
+from pilotlight.operators.joins import keep_matching
 from pilotlight.operators.periods import daily_versions, latest_daily
 from pilotlight.operators.windows import REPORT_COLUMNS, REPORT_KEY
 from pilotlight.schema import ENERGY
@@ -26,9 +26,8 @@ def refresh_daily_totals(
     """
     versions = daily_versions(delivery.read(spark))
     if history:
-        days = versions.select("gas_day", F.lit(True).alias("is_touched")).distinct()
-        earlier = lookup(daily_versions(history.read(spark)), days, ["gas_day"])
-        versions = versions.unionByName(earlier.where("is_touched").drop("is_touched"))
+        earlier = keep_matching(daily_versions(history.read(spark)), versions, ["gas_day"])
+        versions = versions.unionByName(earlier)
     per_day = latest_daily(versions, ENERGY).groupBy("gas_day")
     refreshed, counts = measured_checkpoint(
         per_day.agg(F.count("*").alias("meter_count"), F.sum(ENERGY).alias("total_energy")),

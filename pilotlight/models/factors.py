@@ -1,12 +1,12 @@
 """Expected volume as a level per meter times a factor per gas day."""
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pilotlight.functions.constants import constant
 from pilotlight.operators.periods import daily_readings
 from pilotlight.schema import METER
 from pilotlight.workspace import checkpoint
@@ -28,7 +28,7 @@ def meter_day_factors(periods: DataFrame) -> DataFrame:
     readings = checkpoint(positive.select(METER, "gas_day", "volume"))
     day_no = F.unix_date("gas_day")
     days, day_volumes = _per_day(readings.groupBy(day_no).agg(F.sum("volume")))
-    slot = F.array_position(_array(days, "int"), day_no) - 1
+    slot = F.array_position(constant(days, "array<int>"), day_no) - 1
     readings = readings.withColumn("slot", slot.cast("int"))
 
     meters = readings.groupBy(METER).agg(
@@ -38,15 +38,15 @@ def meter_day_factors(periods: DataFrame) -> DataFrame:
 
     def shortfall(log_factors: np.ndarray) -> np.ndarray:
         """By what logarithm each day's expected volume falls short of its real one."""
-        factors = _array(np.exp(log_factors).tolist(), "double")
+        factors = _factors(log_factors)
         reach = F.aggregate("slots", F.lit(0.0), lambda total, place: total + factors[place])
         levels = calendars.select("slots", (F.col("volume") / reach).alias("level"))
         per_day = levels.select(F.explode("slots").alias("slot"), "level").groupBy("slot")
         _, level_sums = _per_day(per_day.agg(F.sum("level")))
         return np.log(day_volumes / level_sums) - log_factors
 
-    fitted = np.exp(_settle(shortfall, len(days))).tolist()
-    weighted = readings.withColumn("factor", _array(fitted, "double")[F.col("slot")])
+    fitted = _factors(_settle(shortfall, len(days)))
+    weighted = readings.withColumn("factor", fitted[F.col("slot")])
     whole = Window.partitionBy(METER)
     level = F.sum("volume").over(whole) / F.sum("factor").over(whole)
     expected = weighted.withColumn("expected_volume", level * F.col("factor"))
@@ -82,6 +82,5 @@ def _per_day(totals: DataFrame) -> tuple[list[int], np.ndarray]:
     return [day for day, _ in rows], np.array([value for _, value in rows])
 
 
-def _array(values: Sequence[float], item_type: str) -> Column:
-    """A constant array, sent to Spark as one text in place of item by item."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{item_type}>")
+def _factors(log_factors: np.ndarray) -> Column:
+    return constant(np.exp(log_factors).tolist(), "array<double>")

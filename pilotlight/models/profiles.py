@@ -37,8 +37,9 @@ def profile_clusters(records: DataFrame, kinds: int = 4, starts: int = 3) -> Dat
 
     k-means can settle on a poor grouping, so the best of several ``starts`` is kept.
     """
-    profiles, measured = measured_checkpoint(hourly_profiles(records), count=F.count("*"))
-    if measured["count"]:
+    varies = F.min("profile") != F.max("profile")
+    profiles, measured = measured_checkpoint(hourly_profiles(records), varies=varies)
+    if measured["varies"]:
         points = profiles.withColumn("features", array_to_vector("profile"))
         fits = (KMeans(k=kinds, seed=seed, predictionCol="cluster") for seed in range(starts))
         models = [estimator.fit(points) for estimator in fits]

@@ -10,7 +10,11 @@ from pilotlight.workspace import measured_checkpoint
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# Salts fall into partitions by chance, so it takes several for each to even the load out.
+SALTS_PER_PARTITION = 8
+
 _SALT = "_salt"
+_MATCH = "_match"
 
 
 def lookup(
@@ -31,6 +35,16 @@ def lookup(
     return salted_lookup(rows, table, key)
 
 
+def keep_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``: a semi join by way of :func:`lookup`."""
+    return _with_match(rows, others, key).where(F.col(_MATCH).isNotNull()).drop(_MATCH)
+
+
+def drop_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``: an anti join by way of :func:`lookup`."""
+    return _with_match(rows, others, key).where(F.col(_MATCH).isNull()).drop(_MATCH)
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join ``table``, which has one row per key and may be as large as ``rows``.
 
@@ -59,7 +73,11 @@ def with_group_value(
     return salted.join(whole, [*key, _SALT]).drop(_SALT)
 
 
+def _with_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    return lookup(rows, others.select(*key, F.lit(True).alias(_MATCH)).distinct(), key)
+
+
 def _with_salt(rows: DataFrame) -> DataFrame:
     # A hash of the row, unlike a random number, is the same when a lost task is recomputed.
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    return rows.withColumn(_SALT, salt)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), salts))

@@ -12,12 +12,7 @@ from pilotlight.schema import METER, NUMBER_FIELDS, PERIOD, READING_FIELDS
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The id is parsed as a variant, since a string column would take `true` or an object as its text.
-_WIRE_TYPES = {
-    METER: "variant",
-    **dict.fromkeys(PERIOD, "string"),
-    **dict.fromkeys(NUMBER_FIELDS, "double"),
-}
+_WIRE_TYPES = {name: "double" if name in NUMBER_FIELDS else "string" for name in READING_FIELDS}
 
 
 def encode_keyed_json(
@@ -63,13 +58,21 @@ def decode_readings(
     """
     layout = ", ".join(f"{name}: {_WIRE_TYPES[name]}" for name in fields)
     parsed = with_json_object(records, "_reading", payload, f"struct<{layout}>")
-    values = {name: _typed(name, F.col("_reading")[name]) for name in fields}
+    values = {name: _typed(name, F.col("_reading")[name], F.col(payload)) for name in fields}
     if well_formed_as:
         values[well_formed_as] = F.col("_reading").isNotNull()
     return with_columns_once(parsed, **values).drop("_reading")
 
 
-def _typed(name: str, value: Column) -> Column:
+def _typed(name: str, value: Column, payload: Column) -> Column:
     if name == METER:
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+        return _meter_id(value, payload)
     return parse_iso_instant(value) if name in PERIOD else finite(value)
+
+
+def _meter_id(text: Column, payload: Column) -> Column:
+    """The id, unless it is only the text of a boolean, object or array; a number may pass."""
+    # Few ids start like one of those, so the second, costlier parse is rare.
+    exact = F.from_json(payload.cast("string"), f"{METER} variant")[METER]
+    is_doubtful = F.substring(text, 1, 1).isin(*"tf{[")
+    return F.when(~is_doubtful | (F.schema_of_variant(exact) == "STRING"), text)

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pilotlight.functions.constants import constant
 from pilotlight.functions.times import EXACT_JSON_TIMES
+from pilotlight.operators.projection import with_columns_once
 from pilotlight.session import shuffle_partitions
 from pilotlight.workspace import measured_checkpoint
 
@@ -62,11 +64,15 @@ def with_running(
     ``order`` must tell the rows of a key apart. The result is exact wherever the slices are cut.
     """
     rows, measured = measured_checkpoint(rows, count=F.count("*"))
-    cuts = _cut_points(rows, key, order, measured["count"])
-    if cuts is None:
+    cut_list = _cut_points(rows, key, order, measured["count"])
+    cut_keys = [[cut.get(name) for name in key] for cut in cut_list]
+    if key and all(one != other for one, other in pairwise(cut_keys)):
+        # No key fills a whole slice, so plain windows are balanced already.
         return _windowed(rows, key, order, columns)
 
-    sliced = rows.withColumn(_SLICE, _cuts_below(cuts, F.struct(*key, *order)))
+    layout = ArrayType(rows.select(*key, *order).schema)
+    cuts = F.sort_array(constant(cut_list, layout))
+    sliced = _with_slice(rows, F.struct(*key, *order), cuts, len(cut_list))
     own = _windowed(sliced, [*key, _SLICE], order, columns).alias("own")
     other = _other_slices(sliced, key, cuts, columns).alias("other")
     same = (F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in [*key, _SLICE])
@@ -92,31 +98,25 @@ def _windowed(
 
 def _cut_points(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int
-) -> Column | None:
-    """A sorted array of the positions at which slices end, or None if every key is small."""
+) -> list[dict]:
+    """The positions at which slices end: evenly spaced among a fixed number of random probes."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    positions = rows.select(F.struct(*key, *order).alias("position"))
-    probes = positions.sample(min(1.0, PROBES_PER_SLICE * slices / max(count, 1)), seed=0)
-    ordered = F.sort_array(F.collect_list("position"))
+    probes = rows.sample(min(1.0, PROBES_PER_SLICE * slices / max(count, 1)), seed=0)
+    ordered = F.sort_array(F.collect_list(F.struct(*key, *order)))
     spaced = F.filter(ordered, lambda _, place: (place + 1) % PROBES_PER_SLICE == 0)
-    text = probes.agg(F.to_json(F.slice(spaced, 1, slices - 1), EXACT_JSON_TIMES)).first()[0]
-
-    keys = [[cut.get(name) for name in key] for cut in json.loads(text)]
-    if key and all(one != other for one, other in pairwise(keys)):
-        return None
-    layout = ArrayType(positions.schema["position"].dataType)
-    return F.sort_array(F.from_json(F.lit(text), layout, EXACT_JSON_TIMES))
-
-
-def _cuts_below(cuts: Column, position: Column) -> Column:
-    """How many of the sorted ``cuts`` lie below ``position``, by binary search."""
-    strides = [MAX_SLICES >> shift for shift in range(1, MAX_SLICES.bit_length())]
-
-    def advance(found: Column, stride: Column) -> Column:
-        below = F.try_element_at(cuts, found + stride) < position
-        return F.when(below, found + stride).otherwise(found)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    cuts = F.to_json(F.slice(spaced, 1, slices - 1), EXACT_JSON_TIMES)
+    return json.loads(probes.agg(cuts).first()[0])
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Number each row's slice by a binary search for its ``position`` among the ``cuts``."""
+    found = F.col(_SLICE)
+    searched = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
+    # One projection per step stays in generated code, where a loop over an array would not.
+    for step in reversed(range(cut_count.bit_length())):
+        is_below = F.try_element_at(cuts, found + 2**step) < F.col("_position")
+        searched = searched.withColumn(_SLICE, found + F.when(is_below, 2**step).otherwise(0))
+    return with_columns_once(searched.drop("_position"), **{_SLICE: found})
 
 
 def _other_slices(

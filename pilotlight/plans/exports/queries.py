@@ -14,7 +14,7 @@ from pilotlight.operators.windows import REPORT_KEY
 from pilotlight.plans.replay import Replay
 from pilotlight.schema import METER, READING_FIELDS
 from pilotlight.sources.recordings import export_lines, read_table
-from pilotlight.sources.tables import Rows
+from pilotlight.sources.tables import Rows, read_or_empty
 from pilotlight.streaming import volumes
 
 CLEANING_CHAINS = {
@@ -87,7 +87,7 @@ def export_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, totals = f"{replay.folder}/inbox", replay.table("totals")
     job = partial(volumes.start_export_totals, spark, inbox, totals)
     replay.feed_files(read_table(spark, data_dir, "export_lines"), inbox, job)
-    return totals.read(spark)
+    return read_or_empty(spark, totals, volumes.EXPORT_TOTALS)
 
 
 def export_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:

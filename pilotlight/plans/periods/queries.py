@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.analytics import network, period_checks, series, sketches
+from pilotlight.analytics import id_recovery, network, period_checks, series, sketches
 from pilotlight.jobs import history, totals
 from pilotlight.models import anomalies, classifiers, factors, forecast
 from pilotlight.operators.periods import DELIVERED_AT
@@ -78,7 +78,7 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_mangled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose id a spreadsheet destroyed, with the meter they belong to."""
-    return period_checks.recover_mangled_ids(meter_periods(spark, data_dir))
+    return id_recovery.recover_mangled_ids(meter_periods(spark, data_dir))
 
 
 def monthly_meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:

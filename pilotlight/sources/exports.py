@@ -6,6 +6,7 @@ inside a folder ``file_name=<name>``; its readings then bear that name.
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,13 +58,19 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Any columns, named by one file's header and typed from all values, for exploring.
 
     Jobs do not use this: it costs a second pass, and reads the id ``0042`` as the number 42.
+    A folder without files has the declared columns.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+    try:
+        return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_declared(spark, path)
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:
     """``file_path``, ``file_name`` and ``header`` of each file that is not blank."""
-    lines = _text(spark, path).where((F.col("block") == 0) & (F.trim("line_text") != ""))
+    lines = _text(spark, path).where((F.col("block") == 0) & _has_content())
     header = F.min_by("line_text", "place").alias("header")
     headers = lines.groupBy("file_path").agg(header)
     return headers.withColumn("file_name", _export_name(F.col("file_path")))
@@ -114,28 +121,35 @@ def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
 
     Long files are written in parts, so that no task has to write a large share of the lines.
     """
-    spark, file_key = lines.sparkSession, [*subfolders, "file_name"]
-    share = lines.count() // (4 * shuffle_partitions(spark))
-    part_lines = min(max(share, MIN_PART_LINES), MAX_PART_LINES)
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / part_lines))
+    file_key, tasks = [*subfolders, "file_name"], shuffle_partitions(lines.sparkSession)
+    part_lines = min(max(lines.count() // (4 * tasks), MIN_PART_LINES), MAX_PART_LINES)
+    task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / part_lines), tasks)
+    assigned, text = lines.withColumn("task", task.cast("int")), F.col("line_text")
 
     # Readers take a file's first line as its header; a lone separator is one that names nothing.
-    own_header = F.max(F.when(export_lines.is_header(), F.col("line_text")))
+    own_header = F.max(F.when(export_lines.is_header(), text))
     header = F.max(own_header).over(Window.partitionBy(*file_key))
-    headers = parted.groupBy(*file_key, "part").agg(
+    headers = assigned.groupBy(*file_key, "task").agg(
         F.coalesce(header, F.lit(export_lines.SEPARATOR)).alias("line_text")
     )
-    content = headers.unionByName(parted.where(export_lines.is_data()), allowMissingColumns=True)
+    content = headers.unionByName(assigned.where(export_lines.is_data()), allowMissingColumns=True)
+    # In quotes, a line of nothing but tabs keeps its value and is not taken for a blank one.
+    readable = F.when(_has_content(), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
     (
-        content.repartition(*file_key, "part")
-        .sortWithinPartitions(*file_key, "part", "line_no")
-        .select(*file_key, "part", "line_text")
-        .write.partitionBy(*file_key, "part")
+        content.repartitionById(tasks, "task")
+        .sortWithinPartitions(*file_key, "line_no")
+        .select(*file_key, readable)
+        .write.partitionBy(*file_key)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )
 
 
+def _has_content() -> Column:
+    """Whether the CSV reader sees a line at all: it skips those of spaces and control codes."""
+    return F.col("line_text").rlike(r"[^\x00-\x20]")
+
+
 def _text(spark: SparkSession, path: str) -> DataFrame:
     """Lines with their file, the split they were read in, and a ``place`` that counts up in it."""
     return spark.read.text(path, recursiveFileLookup=True).select(

@@ -1,6 +1,7 @@
 """Starting, resuming and awaiting streaming queries."""
 
 import json
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -24,6 +25,9 @@ ROCKSDB_STATE = {
 
 POLL_SECONDS = 0.2
 
+# Queries start one at a time, so that none picks up the settings meant for another.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -91,7 +95,7 @@ class StreamRun:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**pace)
-        with session_settings(spark, _query_settings(spark, mode)):
+        with _STARTING, session_settings(spark, _query_settings(spark, mode)):
             return writer.start(checkpointLocation=self.checkpoint)
 
     def _stream_id(self, spark: SparkSession) -> str:

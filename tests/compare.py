@@ -65,13 +65,20 @@ def assert_same_rows(found, expected):
     assert len(found) == len(expected)
 
 
-def assert_matches_statement(result, data_dir, name):
-    """Fail unless ``result`` has the columns, types and rows of the named statement."""
-    found, expected = result.toArrow(), expected_table(data_dir, name)
+def assert_matches_statement(found, data_dir, name):
+    """Fail unless an Arrow table has the columns, types and rows of the named statement."""
+    expected = expected_table(data_dir, name)
     assert _layout(found) == _layout(expected)
     assert_same_rows(tuples(found), tuples(expected))
 
 
+def physical_plan(rows):
+    """What ``explain`` prints for a DataFrame."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+
+
 def _layout(table):
     return [(column.name, str(column.type).replace(", tz=UTC", "")) for column in table.schema]
 
