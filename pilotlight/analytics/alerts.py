@@ -114,7 +114,7 @@ def late_alerts(
     records: DataFrame, seconds: int = BURST_WINDOW_SECONDS, lateness_seconds: int = 10
 ) -> DataFrame:
     """The alerts that arrive after an alert ``lateness_seconds`` past their window's end."""
-    timed = decode_alerts(records).dropna(subset=["alert_time"]).select(*ARRIVAL_ORDER, "alert_time")
+    timed = decode_alerts(records).select(*ARRIVAL_ORDER, "alert_time").dropna()
     compared = with_running(timed, [], ARRIVAL_ORDER, newest_before=max_before(F.col("alert_time")))
     window_end = plus_seconds(period_start("alert_time", seconds), seconds)
     late = compared.where(F.col("newest_before") >= plus_seconds(window_end, lateness_seconds))
@@ -160,8 +160,8 @@ def top_templates(records: DataFrame, places: int = 5) -> DataFrame:
         F.max("alert_time").alias("last_seen"),
     )
     by_count = Window.partitionBy("code").orderBy(F.desc("alert_count"), "template")
-    ranked = counts.select("code", F.row_number().over(by_count).alias("place"), *counts.columns[1:])
-    return ranked.where(F.col("place") <= places)
+    place = F.row_number().over(by_count).alias("place")
+    return counts.select("code", place, *counts.columns[1:]).where(F.col("place") <= places)
 
 
 def code_cooccurrence(records: DataFrame) -> DataFrame:

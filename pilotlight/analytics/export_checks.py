@@ -11,12 +11,13 @@ from pilotlight.functions.numbers import is_integer, is_number
 from pilotlight.operators import export_lines
 from pilotlight.operators.cleaning import Step, clean, parse_numbers, parse_periods
 from pilotlight.schema import END, ENERGY, MEASURES, METER, PERIOD, START
+from pilotlight.workspace import checkpoint
 
 
 def column_types(lines: DataFrame) -> DataFrame:
     """The type that all values of each file's columns fit, and how many start with a zero."""
-    names = F.posexplode(export_lines.header_names(F.col("line_text")))
-    columns = lines.where(export_lines.is_header()).select("file_name", names.alias("place", "name"))
+    names = F.posexplode(export_lines.header_names(F.col("line_text"))).alias("place", "name")
+    columns = lines.where(export_lines.is_header()).select("file_name", names)
 
     value = F.col("value")
     cells = export_lines.with_fields(lines.where(export_lines.is_data())).select(
@@ -85,6 +86,7 @@ def conflicting_readings(lines: DataFrame) -> DataFrame:
 
 def compare_chains(readings: DataFrame, chains: Mapping[str, Sequence[str | Step]]) -> DataFrame:
     """How many readings each named chain of cleaning steps leaves per meter."""
+    readings = checkpoint(readings)
     results = (
         clean(readings, steps).select(F.lit(name).alias("chain"), F.col(METER).cast("string"))
         for name, steps in chains.items()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pilotlight.functions.times import gas_day, utc_date
+from pilotlight.functions.times import day_numbers, gas_day, is_among_days, utc_date
 from pilotlight.operators.dedup import last_per_key
 from pilotlight.operators.export_lines import by_position
 from pilotlight.operators.messages import decode_readings, with_json_object
@@ -17,23 +17,25 @@ from pilotlight.workspace import measured_checkpoint
 
 VOLUME_TOLERANCE = 0.005
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """The JSON fields and types that producers send each day, and whether they are declared."""
-    members = with_json_object(records, "members", "payload", "map<string, variant>")
-    values, names = F.col("members"), F.array_distinct(F.map_keys("members"))
-    described = F.transform(
-        names,
-        lambda name: F.struct(
-            name.alias("field_name"), F.schema_of_variant(values[name]).alias("layout")
-        ),
-    )
-    fields = members.select(utc_date("received_at").alias("received_day"), F.inline(described))
+    # Parsed as text, 12 and "12" look alike, so each string first gets a letter put in front.
+    marked = F.regexp_replace(F.col("payload").cast("string"), _JSON_STRING, '"s$1')
+    objects = with_json_object(records, "members", marked, "map<string, string>")
+    members = objects.withColumn("name", F.explode(F.array_distinct(F.map_keys("members"))))
+    counts = members.groupBy(
+        utc_date("received_at").alias("received_day"),
+        F.substr("name", F.lit(2)).alias("field_name"),
+        _json_type(F.col("members")[F.col("name")]).alias("json_type"),
+    ).agg(F.count("*").alias("record_count"))
+
     name, kind = F.col("field_name"), F.col("json_type")
-    counts = fields.groupBy("received_day", name, _json_type(F.col("layout")).alias("json_type"))
     is_text = name.isin(METER, *PERIOD) & (kind == "string")
     is_number = name.isin(*NUMBER_FIELDS) & (kind == "number")
-    return counts.agg(F.count("*").alias("record_count")).withColumn("declared", is_text | is_number)
+    return counts.withColumn("declared", is_text | is_number)
 
 
 def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,10 +87,10 @@ def reconcile_with_export(records: DataFrame, periods: DataFrame) -> DataFrame:
         METER, gas_day(START).alias("gas_day")
     )
     streamed, covered = measured_checkpoint(
-        per_day.agg(F.sum(RAW_VOLUME).alias("topic_volume")), days=F.collect_set("gas_day")
+        per_day.agg(F.sum(RAW_VOLUME).alias("topic_volume")), days=day_numbers("gas_day")
     )
     # As a plain filter, the few covered days reach the scan of the much longer export.
-    versions = daily_versions(periods).where(F.col("gas_day").isin(list(covered["days"])))
+    versions = daily_versions(periods).where(is_among_days("gas_day", covered["days"]))
     official = latest_daily(versions, RAW_VOLUME).select(
         *meter_day, F.col(RAW_VOLUME).alias("export_volume")
     )
@@ -104,13 +106,13 @@ def reconcile_with_export(records: DataFrame, periods: DataFrame) -> DataFrame:
     return compared.where(F.coalesce(topic, export).isNotNull()).withColumn("status", status)
 
 
-def _json_type(layout: Column) -> Column:
-    """The JSON name of a type that ``schema_of_variant`` has described."""
+def _json_type(marked_value: Column) -> Column:
+    initial = F.substring(marked_value, 1, 1)
     return (
-        F.when(layout.isNull() | (layout == "VOID"), "null")
-        .when(layout == "STRING", "string")
-        .when(layout == "BOOLEAN", "boolean")
-        .when(layout.startswith("OBJECT"), "object")
-        .when(layout.startswith("ARRAY"), "array")
+        F.when(initial == "s", "string")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isNull(), "null")
         .otherwise("number")
     )

@@ -62,8 +62,8 @@ def _chains(ends: DataFrame) -> DataFrame:
     A junction at which rows both open and close is known by its lowest row. Rows then only link
     such anchors, and copies of a row make one link.
     """
-    junctions = ends.dropna().groupBy("junction")
-    anchors = junctions.agg(F.when(F.min("closes") != F.max("closes"), F.min(ROW_ID)).alias("anchor"))
+    anchor = F.when(F.min("closes") != F.max("closes"), F.min(ROW_ID))
+    anchors = ends.dropna().groupBy("junction").agg(anchor.alias("anchor"))
     per_row = salted_lookup(ends, anchors, ["junction"]).groupBy(ROW_ID)
     links = checkpoint(per_row.agg(F.min("anchor").alias("node"), F.max("anchor").alias("other")))
     components = connected_components(links.select("node", "other").dropna())

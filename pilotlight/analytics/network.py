@@ -68,7 +68,7 @@ def top_consumers(periods: DataFrame, places: int = 10) -> DataFrame:
 
 def consumption_concentration(periods: DataFrame) -> DataFrame:
     """All daily meters ranked by total volume, with the share reached at each place."""
-    amounts = daily_readings(periods).groupBy(METER).agg(F.sum(hundredths("volume")).alias("amount"))
+    amounts = _daily_amounts(periods).groupBy(METER).agg(F.sum("amount").alias("amount"))
     amounts, network = measured_checkpoint(amounts, meters=F.count("*"), amount=F.sum("amount"))
     ranked = with_running(
         amounts.withColumn("descending", -F.col("amount")),
@@ -90,8 +90,7 @@ def consumption_concentration(periods: DataFrame) -> DataFrame:
 
 def meter_peak_load(periods: DataFrame) -> DataFrame:
     """Each daily meter's peak, its load factor, and its draw on the network's peak day."""
-    amount = F.col("amount")
-    readings = daily_readings(periods).select(METER, "gas_day", hundredths("volume").alias("amount"))
+    readings, amount = _daily_amounts(periods), F.col("amount")
     earliest_peak = F.min_by("gas_day", F.struct(-amount, "gas_day"))
     per_day = readings.groupBy("gas_day").agg(F.sum(amount).alias("amount"))
     marked = readings.withColumn("network_peak_day", per_day.agg(earliest_peak).scalar())
@@ -103,3 +102,8 @@ def meter_peak_load(periods: DataFrame) -> DataFrame:
         F.max("network_peak_day").alias("network_peak_day"),
         (F.max(on_network_peak) / 100).alias("network_peak_volume"),
     )
+
+
+def _daily_amounts(periods: DataFrame) -> DataFrame:
+    """The daily volumes in whole hundredths, so that sums tie exactly where they should."""
+    return daily_readings(periods).select(METER, "gas_day", hundredths("volume").alias("amount"))

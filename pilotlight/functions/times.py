@@ -1,6 +1,7 @@
 """Parsing, bucketing and printing of instants. Text that does not parse gives null."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,6 +86,16 @@ def gas_day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY + GAS_DAY_OFFSET)
 
 
+def day_numbers(day: Column | str) -> Column:
+    """Aggregate the distinct dates as days since the epoch, which Python can hold for any year."""
+    return F.collect_set(F.unix_date(day))
+
+
+def is_among_days(day: str, numbers: Iterable[int]) -> Column:
+    """A filter for the dates that :func:`day_numbers` found, simple enough to reach a scan."""
+    return F.col(day).isin([F.date_from_unix_date(F.lit(number)) for number in numbers])
+
+
 def utc_text(time: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, followed by its fraction if it has one."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -39,7 +39,8 @@ def convert_exports(spark: SparkSession, source: str, history: Table) -> int:
 
 def store_current_readings(spark: SparkSession, periods: Source, target: Table) -> int:
     """Replace ``target`` by the latest version of each period in the wide export."""
-    count = write_counted(target.overwrite, current_versions(periods.read(spark), STATUS, *MEASURES))
+    current = current_versions(periods.read(spark), STATUS, *MEASURES)
+    count = write_counted(target.overwrite, current)
     log.info("stored %d current readings", count)
     return count
 

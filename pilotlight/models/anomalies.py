@@ -90,9 +90,8 @@ def anomaly_scores(periods: DataFrame, min_readings: int = MIN_READINGS) -> Data
         for name, median, spread in zip(names, fleet["medians"], fleet["spreads"])
     }
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))
-    strongest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excesses.items())
-    )
+    named = (F.struct(excesses[name].alias("size"), F.lit(name).alias("name")) for name in names)
+    strongest = F.greatest(*named)
     scored = signals.withColumns(
         {"score": score, "descending": -score, "main_signal": F.when(score > 0, strongest["name"])}
     )

@@ -72,7 +72,8 @@ def classify_alert_levels(records: DataFrame, received_from: datetime) -> DataFr
         }
     )
     is_training = F.col("received_at") < F.lit(received_from)
-    counts = alerts.where(is_training & level.isNotNull()).groupBy(level, "code", "template").count()
+    known = alerts.where(is_training & level.isNotNull())
+    counts = known.groupBy(level, "code", "template").count()
     examples, measured = measured_checkpoint(counts, levels=F.collect_set(level))
     levels = sorted(measured["levels"])
 

@@ -35,11 +35,11 @@ def decode_notices(records: DataFrame, schema: str) -> DataFrame:
     return records.select(F.inline(F.array(notice)))
 
 
-def with_json_object(records: DataFrame, name: str, payload: str, layout: str) -> DataFrame:
+def with_json_object(records: DataFrame, name: str, payload: Column, layout: str) -> DataFrame:
     """Add ``payload`` as the struct or map type ``layout``; null unless it is one JSON object."""
     # On its own, from_json ignores text after the object and gives a broken payload as a row of
     # nulls. As the first of two array items, the payload has to be well-formed to its end.
-    wrapped = F.concat(F.lit("["), F.col(payload).cast("string"), F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), payload.cast("string"), F.lit(",null]"))
     items = F.from_json(wrapped, f"array<{layout}>", _STRICT_JSON)
     parsed = with_columns_once(records, **{name: items})
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
@@ -57,7 +57,7 @@ def decode_readings(
     ``well_formed_as`` adds a column that tells the two apart. Fewer fields decode faster.
     """
     layout = ", ".join(f"{name}: {_WIRE_TYPES[name]}" for name in fields)
-    parsed = with_json_object(records, "_reading", payload, f"struct<{layout}>")
+    parsed = with_json_object(records, "_reading", F.col(payload), f"struct<{layout}>")
     values = {name: _typed(name, F.col("_reading")[name], F.col(payload)) for name in fields}
     if well_formed_as:
         values[well_formed_as] = F.col("_reading").isNotNull()

@@ -8,7 +8,8 @@ WITH counts AS (
     WHERE message <> ''
     GROUP BY ALL
 )
-SELECT code, row_number() OVER (PARTITION BY code ORDER BY alert_count DESC, template)::INT AS place,
+SELECT code,
+       row_number() OVER (PARTITION BY code ORDER BY alert_count DESC, template)::INT AS place,
        * EXCLUDE (code)
 FROM counts
 QUALIFY place <= 5

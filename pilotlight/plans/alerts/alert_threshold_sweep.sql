@@ -1,6 +1,7 @@
 -- with: usable_alerts
 WITH windows AS (
-    SELECT code, window_seconds, count(*) AS alerts, count(*) FILTER (level = 'CRITICAL') AS critical
+    SELECT code, window_seconds, count(*) AS alerts,
+           count(*) FILTER (level = 'CRITICAL') AS critical
     FROM (SELECT *, unnest([5, 10, 30, 60]) AS window_seconds FROM usable_alerts)
     GROUP BY code, window_seconds, time_bucket(to_seconds(window_seconds), alert_time)
 )

@@ -12,6 +12,7 @@ WITH RECURSIVE critical AS MATERIALIZED (
 ), notified AS (
     SELECT code, place, 0::BIGINT AS suppressed_before FROM critical WHERE place = 1
     UNION ALL
-    SELECT code, next_place, next_place - place - 1 FROM notified JOIN successors USING (code, place)
+    SELECT code, next_place, next_place - place - 1
+    FROM notified JOIN successors USING (code, place)
 )
 SELECT msg_id, code, received_at, suppressed_before FROM notified JOIN critical USING (code, place)

@@ -46,8 +46,8 @@ def alert_routing_restart(
     is_early = F.col("received_at") < stop_at
     first = route_alerts(replay, records.where(is_early))
     second = route_alerts(replay, records.where(~is_early)).exceptAll(first)
-    one, other = (sent.select(F.lit(n).alias("run_no"), "*") for n, sent in ((1, first), (2, second)))
-    return one.unionByName(other)
+    both = first.withColumn("run_no", F.lit(1)).unionByName(second.withColumn("run_no", F.lit(2)))
+    return both.select("run_no", *first.columns)
 
 
 def alert_tail_stream(

@@ -42,6 +42,7 @@ def all_queries() -> dict[str, Query]:
 
 def _is_query(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
-    gives_rows = signature.return_annotation is DataFrame
-    return gives_rows and required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    if function.__name__.startswith("_") or signature.return_annotation is not DataFrame:
+        return False
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "data_dir"]

@@ -22,7 +22,8 @@ WITH declared AS (
                  THEN try_strptime(x, '%d/%m/%Y %H:%M') END FOR x IN t] AS times
     FROM texts
 ), numeric AS (
-    SELECT *, [if(isfinite(try_cast(x AS DOUBLE)), try_cast(x AS DOUBLE), NULL) FOR x IN digits] AS n
+    SELECT *,
+           [if(isfinite(try_cast(x AS DOUBLE)), try_cast(x AS DOUBLE), NULL) FOR x IN digits] AS n
     FROM checked
 )
 SELECT binding, file_name, line_no, line_text, len(fields) AS field_count, header_width,

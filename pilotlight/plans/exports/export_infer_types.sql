@@ -1,6 +1,7 @@
 -- with: split_lines
 WITH headers AS (
-    SELECT file_name, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
+    SELECT file_name, generate_subscripts(fields, 1)::INT AS column_no,
+           unnest(fields) AS column_name
     FROM split_lines
     WHERE line_no = 1
 ), cells AS (

@@ -11,6 +11,7 @@ WITH periods AS (
     SELECT p.row_id, 'opening', p.num_pce, p.opening, before.closing
     FROM periods p JOIN periods before
       ON p.num_pce = before.num_pce AND p.date_debut_consommation = before.date_fin_consommation
-    QUALIFY row_number() OVER (PARTITION BY p.row_id ORDER BY before.date_debut_consommation DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY p.row_id ORDER BY before.date_debut_consommation DESC) = 1
 )
 SELECT * REPLACE (round(expected, 2) AS expected) FROM checks WHERE abs(found - expected) > 0.005

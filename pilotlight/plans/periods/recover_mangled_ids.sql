@@ -22,5 +22,6 @@ WITH RECURSIVE periods AS MATERIALIZED (
     WHERE NOT mangled AND num_pce <> ''
     GROUP BY chain_id
 )
-SELECT chains.*, coalesce(meters, 0) AS candidate_count, if(meters = 1, meter, NULL) AS recovered_pce
+SELECT chains.*, coalesce(meters, 0) AS candidate_count,
+       if(meters = 1, meter, NULL) AS recovered_pce
 FROM chains LEFT JOIN candidates USING (chain_id)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pilotlight.session import shuffle_partitions
 from pilotlight.sources import exports
 from pilotlight.sources.files import Files
 from pilotlight.sources.jdbc import JdbcTable
@@ -20,6 +21,8 @@ from pilotlight.workspace import new_folder
 
 DATABASE_SETTING = "spark.pilotlight.replay.jdbcUrl"
 
+INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
+
 StartJob = Callable[[StreamRun], StreamingQuery | Sequence[StreamingQuery]]
 TopicToTable = Callable[[SparkSession, FolderTopic, ParquetTable, StreamRun], StreamingQuery]
 
@@ -30,6 +33,8 @@ class Replay:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = new_folder(spark, "replay")
+        self.files = Files(spark, self.folder)
+        self.files.make_folder(self.folder)
 
     def topic(self, name: str, **options) -> FolderTopic:
         return FolderTopic(f"{self.folder}/topics/{name}", **options)
@@ -59,10 +64,12 @@ class Replay:
 
     def catch_up(self, start: StartJob) -> None:
         """Start or resume the job, let it work off all that has arrived, and stop it."""
-        run = StreamRun(f"{self.folder}/progress")
+        run = StreamRun(f"{self.folder}/progress", partitions=self._stream_partitions())
         await_queries(start(run), run)
 
-    def feed(self, topics: Mapping[FolderTopic, DataFrame], start: StartJob, parts: int = 2) -> None:
+    def feed(
+        self, topics: Mapping[FolderTopic, DataFrame], start: StartJob, parts: int = 2
+    ) -> None:
         """Deliver all records in ``parts``, in order of arrival, catching up after each part."""
         for is_due in _arrival_parts(list(topics.values()), parts):
             for topic, records in topics.items():
@@ -84,21 +91,26 @@ class Replay:
 
     def feed_files(self, lines: DataFrame, folder: str, start: StartJob, parts: int = 3) -> None:
         """Move whole CSV files into ``folder`` in ``parts``, catching up after each part."""
-        outbox, files = f"{self.folder}/outbox", Files(self.spark, folder)
+        outbox = f"{self.folder}/outbox"
         delivery = F.pmod(F.xxhash64("file_name"), F.lit(parts))
         exports.write_files(lines.withColumn("delivery", delivery), outbox, "delivery")
-        files.make_folder(folder)
+        self.files.make_folder(folder)
         for name in (f"delivery={number}" for number in range(parts)):
-            if files.exists(f"{outbox}/{name}"):
-                files.move(f"{outbox}/{name}", f"{folder}/{name}")
+            if self.files.exists(f"{outbox}/{name}"):
+                self.files.move(f"{outbox}/{name}", f"{folder}/{name}")
             self.catch_up(start)
 
+    def _stream_partitions(self) -> int:
+        """The session's shuffle partitions, or fewer if the input is too small to fill them."""
+        filled = self.files.size(self.folder) // INPUT_BYTES_PER_PARTITION
+        cores = self.spark.sparkContext.defaultParallelism
+        return min(shuffle_partitions(self.spark), max(filled, cores))
+
     def _embedded_database(self) -> str:
         master = self.spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
         folder = urlparse(self.folder).path
-        Files(self.spark, self.folder).make_folder(self.folder)
         properties = self.spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return f"jdbc:derby:{folder}/database;create=true"

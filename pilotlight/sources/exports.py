@@ -99,7 +99,7 @@ def read_named(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExportLines:
-    """The files at ``path`` as rows of ``file_name`` (the full path), ``line_no``, ``line_text``."""
+    """The files at ``path`` as ``file_name`` (the full path), ``line_no`` and ``line_text``."""
 
     path: str
 

@@ -1,77 +1,46 @@
 """A table kept as a folder of Parquet files."""
 
-import json
-import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pilotlight.operators.dedup import last_per_key
-from pilotlight.sources.files import Files
+from pilotlight.sources.commits import COMMIT_NO, Commit, commit_folder, last_commit, write_commit
 from pilotlight.sources.tables import DELETED, Batch
 
-VERSION = "table_version"
-NOTE_FILE = "_version.json"
+# This many parts of like size are rewritten as one, so a million writes leave under 100 to read.
+PARTS_TO_MERGE = 16
 
-# Upserts are folded into a full copy once there are this many and they outweigh the last copy.
-MIN_VERSIONS_TO_COMPACT = 16
-
-
-@dataclass(frozen=True)
-class _Version:
-    """The note that each write leaves beside its files, describing the table after it."""
-
-    number: int = -1
-    base: int = 0
-    base_bytes: int = 0
-    added_bytes: int = 0
-    schema: dict | None = None
-    key: Sequence[str] = ()
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
+# A commit that is still read, and how many writes it stands for.
+_Part = Sequence[int]
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A :class:`~pilotlight.sources.tables.Table` with one subfolder per write.
-
-    Executors fill a hidden folder and one rename to ``table_version=N`` publishes it. That needs
-    one writer at a time and a file system with atomic renames, as stream checkpoints do. An
-    upsert stores only the changed rows, and a read takes each key from its newest folder. Files
-    are never changed or removed, so a DataFrame keeps showing the table as it was when read.
+    """A :class:`~pilotlight.sources.tables.Table` made of the commits in a folder.
 
-    In a table that takes upserts, ``partition_by`` should name key columns, so that filters on
-    them skip folders.
+    An upsert stores only the changed rows, and a read takes each key from its newest commit. A
+    DataFrame keeps showing the table as it was when read. In a table that takes upserts,
+    ``partition_by`` should name key columns, so that filters on them skip folders.
     """
 
     path: str
     partition_by: Sequence[str] = ()
 
     def exists(self, spark: SparkSession) -> bool:
-        return Files(spark, self.path).exists(self._folder(0))
+        return last_commit(spark, self.path).number >= 0
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
-        return self._current(Files(spark, self.path)).holds(batch)
+        return last_commit(spark, self.path).holds(batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        current = self._current(Files(spark, self.path))
-        if current.schema is None:
+        last = last_commit(spark, self.path)
+        if last.number < 0:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(current.schema)
-        columns = schema.fieldNames()
-        folders = [self._folder(number) for number in range(current.base, current.number + 1)]
-        stored = schema.add(DELETED, "boolean").add(VERSION, "long")
-        rows = spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-        if current.key:
-            if len(folders) > 1:
-                rows = last_per_key(rows, current.key, [VERSION])
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return rows.select(*columns)
+        rows = self._read_parts(spark, last, last.details["parts"])
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, batch)
@@ -80,29 +49,16 @@ class ParquetTable:
         self._write(rows, batch, replaces_all=True)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        written = self._write(rows, batch, key=key)
-        many = written.number - written.base >= MIN_VERSIONS_TO_COMPACT
-        if many and written.added_bytes >= written.base_bytes:
-            self.compact(rows.sparkSession)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Write the current rows as one full copy, so that reads need no older folder."""
-        self.overwrite(self.read(spark))
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{VERSION}={number}"
-
-    def _current(self, files: Files) -> _Version:
-        """Find the newest version in growing strides, which beats listing a long history."""
-        number, stride = -1, 1
-        while stride:
-            if files.exists(self._folder(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number < 0:
-            return _Version()
-        return _Version(**json.loads(files.read_text(f"{self._folder(number)}/{NOTE_FILE}")))
+        self._write(rows, batch, key=key)
+
+    def _read_parts(self, spark: SparkSession, last: Commit, parts: Sequence[_Part]) -> DataFrame:
+        types = {**last.details["columns"], DELETED: "boolean"}
+        schema = "".join(f"`{name}` {kind}, " for name, kind in types.items()) + f"{COMMIT_NO} long"
+        folders = (commit_folder(self.path, number) for number, _ in parts)
+        rows = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if last.details["key"] and len(parts) > 1:
+            rows = last_per_key(rows, last.details["key"], [COMMIT_NO])
+        return rows.select(*types)
 
     def _write(
         self,
@@ -110,51 +66,30 @@ class ParquetTable:
         batch: Batch | None,
         key: Sequence[str] = (),
         replaces_all: bool = False,
-    ) -> _Version:
-        files = Files(rows.sparkSession, self.path)
-        current = self._current(files)
-        if current.holds(batch):
-            return current
-        schema = rows.drop(DELETED).schema
-        starts_anew = replaces_all or current.schema is None
-        if not starts_anew:
-            self._require_same_columns(schema, StructType.fromJson(current.schema))
-
-        pending_name = f"_pending-{uuid.uuid4().hex}"
-        pending = f"{self.path}/{pending_name}"
-        rows.write.partitionBy(*self.partition_by).parquet(pending)
-
-        number, size = current.number + 1, files.size(pending)
-        batches = {**current.batches, batch.stream: batch.number} if batch else current.batches
-        if starts_anew:
-            written = _Version(number, number, size, 0, _plain(schema), list(key), batches)
-        else:
-            written = replace(
-                current,
-                number=number,
-                added_bytes=current.added_bytes + size,
-                key=list(key or current.key),
-                batches=batches,
-            )
-        files.create_text(f"{pending}/{NOTE_FILE}", json.dumps(asdict(written)))
-        target = self._folder(number)
-        if not files.exists(target):
-            files.move(pending, target)
-            # Renaming onto a folder that has just appeared nests ours inside, still hidden.
-            if not files.exists(f"{target}/{pending_name}"):
-                return written
-        raise RuntimeError(f"another job wrote to {self.path} at the same time")
-
-    def _require_same_columns(self, given: StructType, stored: StructType) -> None:
-        if {column.simpleString() for column in given} != {c.simpleString() for c in stored}:
-            raise ValueError(
-                f"{self.path} holds {stored.simpleString()}, not {given.simpleString()}"
-            )
-
-
-def _plain(schema: StructType) -> dict:
-    """A schema as JSON, with every column nullable and without watermark annotations."""
-    plain = StructType()
-    for column in schema:
-        plain.add(column.name, column.dataType)
-    return plain.jsonValue()
+    ) -> None:
+        last = last_commit(rows.sparkSession, self.path)
+        if last.holds(batch):
+            return
+        stored = {} if replaces_all else last.details
+        columns = dict(rows.drop(DELETED).dtypes)
+        if stored and columns != stored["columns"]:
+            raise ValueError(f"{self.path} holds {stored['columns']}, not {columns}")
+
+        commit = last.followed_by(
+            batch,
+            columns=stored.get("columns", columns),
+            key=list(key or stored.get("key", ())),
+            parts=[*stored.get("parts", ()), (last.number + 1, 1)],
+        )
+        write_commit(rows, self.path, commit, *self.partition_by)
+        self._merge_small_parts(rows.sparkSession, commit)
+
+    def _merge_small_parts(self, spark: SparkSession, last: Commit) -> None:
+        parts = last.details["parts"]
+        newest = parts[-PARTS_TO_MERGE:]
+        if len(newest) < PARTS_TO_MERGE or newest[0][1] > newest[-1][1]:
+            return
+        merged = last.number + 1, sum(writes for _, writes in newest)
+        commit = last.followed_by(None, parts=[*parts[:-PARTS_TO_MERGE], merged])
+        write_commit(self._read_parts(spark, last, newest), self.path, commit, *self.partition_by)
+        self._merge_small_parts(spark, commit)

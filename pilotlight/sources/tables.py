@@ -55,15 +55,18 @@ class Table(Source, Protocol):
         """Insert or replace rows by ``key``, null equal to null. No key may come twice."""
 
 
-def read_or_empty(spark: SparkSession, table: Table, schema: StructType | str) -> DataFrame:
-    """The rows of ``table``, or no rows of ``schema`` before its first write."""
-    if table.exists(spark):
-        return table.read(spark)
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
+def read_or_empty(spark: SparkSession, table: Table, schema: StructType | str) -> DataFrame:
+    """The rows of ``table``, or no rows of ``schema`` before its first write."""
+    return table.read(spark) if table.exists(spark) else no_rows(spark, schema)
+
+
 def write_counted(write: Callable[[DataFrame], None], rows: DataFrame) -> int:
     """Call ``write`` on ``rows`` and return their number, counted during that same pass."""
     observation = Observation()

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.schema import RECORD_SCHEMA, RECORD_TYPES
+from pilotlight.sources.commits import last_commit, write_commit
 from pilotlight.sources.files import Files
-from pilotlight.sources.parquet import ParquetTable
-from pilotlight.sources.tables import Batch, Source, read_or_empty
+from pilotlight.sources.tables import Batch, Source, no_rows
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -117,7 +117,9 @@ class FolderTopic:
         _require_start_position(self.start_at)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, ParquetTable(self.path), RECORD_SCHEMA)
+        if not Files(spark, self.path).exists(self.path):
+            return no_rows(spark, RECORD_SCHEMA)
+        return spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         Files(spark, self.path).make_folder(self.path)
@@ -133,7 +135,7 @@ class FolderTopic:
         return records.where((received_at > end_time) | tied_but_later)
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
-        return ParquetTable(self.path).holds(spark, batch)
+        return last_commit(spark, self.path).holds(batch)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Append messages. Recorded ones keep their id, offset and arrival time."""
@@ -141,7 +143,9 @@ class FolderTopic:
         values |= {"msg_id": F.xxhash64(F.uuid()), "received_at": F.current_timestamp()}
         values |= {name: F.col(name) for name in messages.columns if name in RECORD_TYPES}
         columns = (values[name].cast(kind).alias(name) for name, kind in RECORD_TYPES.items())
-        ParquetTable(self.path).append(messages.select(*columns), batch)
+        last = last_commit(messages.sparkSession, self.path)
+        if not last.holds(batch):
+            write_commit(messages.select(*columns), self.path, last.followed_by(batch))
 
     def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> list[int] | None:
         """Arrival time and id of the backlog's last record, noted once and reused on restarts."""

@@ -35,11 +35,13 @@ class StreamRun:
 
     Started again on the same ``checkpoint``, a job resumes with its read position and state. With
     an ``interval``, such as ``"5 seconds"``, it runs until stopped; without one it works off what
-    has arrived and then ends.
+    has arrived and then ends. ``partitions`` overrides the session's shuffle partitions, which
+    Spark neither adapts for state nor lets change after the first start.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def route(self, name: str) -> "StreamRun":
         """The run of one of a job's several queries, which resumes on its own."""
@@ -95,9 +97,18 @@ class StreamRun:
 
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_once).trigger(**pace)
-        with _STARTING, session_settings(spark, _query_settings(spark, mode)):
+        with _STARTING, session_settings(spark, self._settings(spark, mode)):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
+        """Settings that a query copies from its session as it starts."""
+        settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(ROCKSDB_STATE)
+        # Only in append mode can a batch without new data put anything out, by closing windows.
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append").lower()
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        return settings
+
     def _stream_id(self, spark: SparkSession) -> str:
         """The query's id, which outlasts restarts and changes when batch numbers start over."""
         metadata = Files(spark, self.checkpoint).read_text(f"{self.checkpoint}/metadata")
@@ -123,11 +134,3 @@ def await_queries(queries: StreamingQuery | Sequence[StreamingQuery], run: Strea
     finally:
         for query in running:
             query.stop()
-
-
-def _query_settings(spark: SparkSession, mode: str) -> dict[str, str]:
-    """Settings that a query copies from its session as it starts."""
-    settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(ROCKSDB_STATE)
-    # Only in append mode can a batch without new data put anything out, by closing windows.
-    settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append").lower()
-    return settings

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # No result may depend on the session's zone; this one changes its clocks in the data's week.
+        # No result may depend on the session's zone; this one's clocks change within the data.
         "spark.sql.session.timeZone": "Europe/Paris",
     }
     session = build_session("tests", settings)

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pilotlight.schema import READING_FIELDS
+from pilotlight.schema import ALERT_LEVELS, READING_FIELDS
 
 INSTANT = pa.timestamp("us", "UTC")
 RECORD = [
@@ -145,11 +145,12 @@ def _reading_messages(rng):
 def _alert_line(rng, time):
     shifted = (time + timedelta(hours=1)).isoformat() + "+01:00"
     others = time.isoformat() + "Z", shifted, f" {time} ", "2001-01-01 00:00:03", "unknown", ""
+    code = rng.choice(["100", "100", "200", "300"])
     fields = [
         _now_and_then(rng, str(time), *others, "2024-02-30 08:00:00", f"{time:%d/%m/%Y %H:%M}"),
-        rng.choice([*["CRITICAL", "HIGH", "ELEVATED"] * 3, " Critical ", "\tCRITICAL", "", "élevé"]),
-        _now_and_then(rng, rng.choice(["100", "100", "200", "300"]), "100 ", "0100", "e1", "E1", ""),
-        rng.choice(["valve 7 stuck ", "VALVE  12 stuck", "low, still falling", 'mode ""É""', "", "%s"]),
+        rng.choice([*ALERT_LEVELS * 3, " Critical ", "\tCRITICAL", "", "élevé"]),
+        _now_and_then(rng, code, "100 ", "0100", "e1", "E1", ""),
+        rng.choice(["valve 7 stuck ", "VALVE  12 stuck", "low, falling", 'mode ""É""', "", "%s"]),
         "surplus",
     ][: _now_and_then(rng, 4, 1, 2, 3, 5)]
     line = _now_and_then(rng, ", ", ",").join(f'"{field}"' for field in fields)
@@ -266,7 +267,8 @@ def _meter_periods(rng):
 
 
 def _versions(rng, row):
-    return _now_and_then(rng, [row], [], [row, row], [_changed(rng, row)], [row, _changed(rng, row)])
+    changed = _changed(rng, row)
+    return _now_and_then(rng, [row], [], [row, row], [changed], [row, changed])
 
 
 def _changed(rng, row):

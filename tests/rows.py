@@ -83,7 +83,8 @@ def write_export(folder, name, *lines, header=DECLARED_HEADER):
 def periods(spark, rows):
     """The wide export from dicts that leave out what is null; row ids count from 1."""
     numbered = [{"row_id": row_id, **row} for row_id, row in enumerate(rows, start=1)]
-    return spark.createDataFrame(pa.Table.from_pylist(numbered, pa.schema(SCHEMAS["meter_periods"])))
+    layout = pa.schema(SCHEMAS["meter_periods"])
+    return spark.createDataFrame(pa.Table.from_pylist(numbered, layout))
 
 
 def daily(meter, volumes, first_day=0, **columns):

@@ -144,6 +144,7 @@ def test_report_compaction_leaves_nothing_more_to_remove(spark, replay):
     rows = [(1, "w", None, 9.0), (2, "w", None, None), (3, "w", None, None), (4, None, "a", 1.0)]
     schema = "id long, interval_timestamp string, pce string, total_volume double"
     report = replay.copy_of(frame(spark, rows, schema), "report")
-    assert tuples(totals.compact_volume_report(spark, report)) == [(*rows[2], 2, 1), (*rows[3], 0, 0)]
+    kept = totals.compact_volume_report(spark, report)
+    assert tuples(kept) == [(*rows[2], 2, 1), (*rows[3], 0, 0)]
     assert tuples(report.read(spark)) == rows[2:]
     assert totals.compact_volume_report(spark, report).where("removed_rows > 0").count() == 0

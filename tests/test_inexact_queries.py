@@ -69,8 +69,8 @@ def test_heavy_meters(spark, data_dir):
 
 
 def test_heavy_meters_among_more_keys_than_are_tracked(spark):
-    place = F.col("id") % 1000
-    key = F.when(place < 20, "heavy").when(place < 29, "light").otherwise(F.col("id").cast("string"))
+    place, unique = F.col("id") % 1000, F.col("id").cast("string")
+    key = F.when(place < 20, "heavy").when(place < 29, "light").otherwise(unique)
     given = spark.range(300_000).select(
         key.alias("msg_key"), F.timestamp_seconds(F.lit(0)).alias("received_at")
     )

@@ -135,8 +135,8 @@ def test_estimates_are_told_from_measurements(spark, data_root, scale):
             if row["gas_day"] >= period_queries.FIRST_CLASSIFIED_DAY
         ],
     )
-    recalls = [fmean(row[3] is label for row in found if row[2] is label) for label in (True, False)]
-    assert fmean(recalls) >= 0.85
+    hits = ([row[3] is label for row in found if row[2] is label] for label in (True, False))
+    assert fmean(map(fmean, hits)) >= 0.85
 
 
 def test_labels_of_judged_readings_do_not_reach_the_model(spark, recorded):
@@ -158,7 +158,8 @@ def test_estimates_with_one_label_or_none_to_learn_from(spark, quality, verdict)
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_levels_are_predicted_from_wording(spark, data_root, scale):
     found = tuples(alert_queries.alert_level_classifier(spark, str(data_root / scale)))
-    levels, live_from = ("CRITICAL", "HIGH", "ELEVATED"), alert_queries.LIVE_FROM.replace(tzinfo=None)
+    levels = "CRITICAL", "HIGH", "ELEVATED"
+    live_from = alert_queries.LIVE_FROM.replace(tzinfo=None)
     assert_same_rows(
         [row[:2] for row in found],
         [

@@ -151,7 +151,8 @@ def test_a_burst_must_fall_within_one_window(spark):
 
 def test_a_reading_without_both_volumes_adds_nothing(spark):
     payloads = [reading("a", 0, 1, 2), reading("a", 0, 5, None), reading("b", 0, None, 1), "?"]
-    totals = windows.volume_totals(messages.decode_readings(records(spark, payloads)), "received_at")
+    readings = messages.decode_readings(records(spark, payloads))
+    totals = windows.volume_totals(readings, "received_at")
     label = "2024-01-01 06:00:00 - 2024-01-01 06:00:05"
     expected = [(label, None, None), (label, "a", 3.0), (label, "b", None)]
     assert tuples(windows.volume_report(totals)) == expected

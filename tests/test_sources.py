@@ -18,11 +18,15 @@ LINES = "file_name string, line_no long, line_text string"
 
 def test_fields_bind_by_position_or_by_each_files_header(spark, tmp_path):
     write_export(tmp_path, "a.csv", export_line("0042"), "", "   ")
-    header = "﻿note;ENERGIE;x;x;x;x;x;x;Num_Pce;energie"
+    header = "\ufeffnote;ENERGIE;x;x;x;x;x;x;Num_Pce;energie"
     folder = write_export(tmp_path, "b é.csv", '"a;b";7;;;;;;; 43;8', "short", header=header)
 
     named = exports.read_named(spark, folder).select("file_name", "num_pce", "energie")
-    assert tuples(named) == [("a.csv", "0042", "30"), ("b é.csv", None, None), ("b é.csv", " 43", "7")]
+    assert tuples(named) == [
+        ("a.csv", "0042", "30"),
+        ("b é.csv", None, None),
+        ("b é.csv", " 43", "7"),
+    ]
     declared = exports.read_declared(spark, folder).select("num_pce", "energie")
     assert tuples(declared) == [("0042", "30"), ("a;b", None), ("short", None)]
 
@@ -30,7 +34,7 @@ def test_fields_bind_by_position_or_by_each_files_header(spark, tmp_path):
 def test_inference_loses_leading_zeros_and_the_declared_columns_keep_them(spark, tmp_path):
     folder = write_export(tmp_path, "a.csv", export_line("0042"))
     assert tuples(exports.read_inferred(spark, folder).select("num_pce", "energie")) == [(42, 30)]
-    assert tuples(exports.read_typed(spark, folder).select("num_pce", "energie")) == [("0042", 30.0)]
+    assert tuples(exports.read_typed(spark, folder).select("num_pce", "energie")) == [("0042", 30)]
 
 
 def test_lines_and_headers_are_right_when_files_are_split(spark, tmp_path):
@@ -74,8 +78,8 @@ def test_kafka_options():
 
 
 def test_kafka_rows_map_to_records_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    rows = frame(spark, [(b"42", b"a", "in", 3, 2, at()), (None, None, "in", 2, 3, at())], schema)
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    rows = frame(spark, [(b"42", b"a", 3, 2, at()), (None, None, 2, 3, at())], schema)
     found = from_kafka(rows)
     assert tuples(found) == [(131_075, 3, 2, at(), "42", b"a"), (196_610, 2, 3, at(), None, None)]
     assert tuples(to_kafka(found)) == [(None, None), ("42", b"a")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pilotlight.operators.messages import decode_notices
 from pilotlight.session import session_settings
-from pilotlight.sources.parquet import ParquetTable
+from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Rows
 from pilotlight.streaming import alerts, monitoring, readings, volumes
 from pilotlight.streaming.runner import StreamRun, await_queries
@@ -45,17 +45,14 @@ class Feed:
     def deliver_despite_crashes(self, *payloads, **details):
         """Deliver while the job crashes right after each of its writes, and is then restarted."""
         self.publish(*payloads, **details)
-        write, crashes = ParquetTable._write, 0
+        move, crashes = Files.move, 0
 
-        def write_and_crash(table, rows, batch, **options):
-            is_repeat = table.holds(rows.sparkSession, batch)
-            written = write(table, rows, batch, **options)
-            if not is_repeat:
-                raise RuntimeError("power cut")
-            return written
+        def commit_and_crash(files, source, target):
+            move(files, source, target)
+            raise RuntimeError("power cut")
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(ParquetTable, "_write", write_and_crash)
+            patch.setattr(Files, "move", commit_and_crash)
             while True:
                 try:
                     self.replay.catch_up(self.start)
@@ -111,6 +108,15 @@ def test_a_correction_replaces_its_period_whenever_it_comes(spark, replay):
     ]
 
 
+def test_placeholder_dates_do_not_stop_the_gas_day_totals(spark, replay):
+    totals, ordinary = replay.table("totals"), reading("a")
+    feed = Feed(replay, volumes.start_gas_day_totals, totals)
+    extremes = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59-12:00"
+    for _ in range(2):
+        feed.deliver(*(ordinary.replace("2024-01-01T06:00:00Z", start) for start in extremes))
+    assert tuples(totals.read(spark).select("period_count", "total_volume")) == [(1, 1.0)] * 2
+
+
 def test_the_threshold_notice_comes_once_and_ignores_resends(spark, replay):
     notices = replay.topic("notices")
     feed = Feed(replay, volumes.start_volume_threshold, notices)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pilotlight.sources import jdbc, parquet
+from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Batch, read_or_empty, write_counted
 from tests.compare import in_order, tuples
 from tests.rows import at, frame
@@ -86,27 +87,27 @@ def test_a_folder_refuses_other_columns_and_reads_before_writes(spark, replay):
         table.append(spark.range(1))
 
 
-def test_a_folder_folds_its_upserts_together(spark, replay, monkeypatch):
-    monkeypatch.setattr(parquet, "MIN_VERSIONS_TO_COMPACT", 3)
+def test_a_folder_merges_small_writes_without_reviving_deleted_rows(spark, replay, monkeypatch):
+    monkeypatch.setattr(parquet, "PARTS_TO_MERGE", 2)
     table = replay.table("report", partition_by=["slot"])
-    for number in range(4):
-        rows = [("a", "007", float(number), None), (str(number), None, 0.0, None)]
-        table.upsert(frame(spark, rows, SCHEMA), KEY, Batch("one", number))
+    for number in range(6):
+        rows = [("a", "007", float(number), None, False), ("b", None, 0.0, None, number == 5)]
+        table.upsert(frame(spark, rows, f"{SCHEMA}, is_deleted boolean"), KEY, Batch("one", number))
     current = table.read(spark)
-    assert {Path(path).parent.parent.name for path in current.inputFiles()} == {"table_version=4"}
-    assert tuples(current.where("slot = '007'")) == [("a", "007", 3.0, None)]
-    assert current.count() == 5 and table.holds(spark, Batch("one", 3))
+    assert len({Path(path).parent.parent for path in current.inputFiles()}) == 2
+    assert tuples(current) == [("a", "007", 5.0, None)]
+    assert table.holds(spark, Batch("one", 5))
 
 
 def test_a_folder_notices_a_second_writer(spark, replay, monkeypatch):
     table = replay.copy_of(frame(spark, FIRST, SCHEMA), "report")
-    move = parquet.Files.move
+    move = Files.move
 
     def overtaken(files, source, target):
         Path(urlparse(target).path, "part").mkdir(parents=True)
         move(files, source, target)
 
-    monkeypatch.setattr(parquet.Files, "move", overtaken)
+    monkeypatch.setattr(Files, "move", overtaken)
     with pytest.raises(RuntimeError, match="at the same time"):
         table.append(frame(spark, FIRST, SCHEMA))
 
