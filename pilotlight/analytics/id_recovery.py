@@ -7,6 +7,7 @@ may share such a junction, so rows are matched with junctions and never with eac
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pilotlight.functions.identifiers import is_mangled, names_one_meter
 from pilotlight.operators.components import connected_components
 from pilotlight.operators.dedup import last_per_key
 from pilotlight.operators.joins import keep_matching, salted_lookup, with_group_value
@@ -14,9 +15,6 @@ from pilotlight.operators.periods import CLOSING_INDEX, OPENING_INDEX, ROW_ID
 from pilotlight.schema import END, METER, START
 from pilotlight.workspace import checkpoint
 
-# What a spreadsheet leaves in a long id, as in 7,38150E+12.
-MANGLED_MARK = "E+"
-
 _SIDE = ["junction", "closes"]
 
 
@@ -25,12 +23,11 @@ def recover_mangled_ids(periods: DataFrame) -> DataFrame:
 
     A chain is recovered if the intact rows that it touches name exactly one meter.
     """
-    is_mangled = F.col(METER).contains(MANGLED_MARK)
-    ends = checkpoint(_period_ends(periods.where(is_mangled), ROW_ID))
+    ends = checkpoint(_period_ends(periods.where(is_mangled(F.col(METER))), ROW_ID))
     chains = checkpoint(_chains(ends))
 
     sought = ends.join(chains, ROW_ID).withColumn("closes", ~F.col("closes")).drop(ROW_ID).dropna()
-    intact = _period_ends(periods.where(~is_mangled & (F.col(METER) != "")), METER)
+    intact = _period_ends(periods.where(names_one_meter(F.col(METER))), METER)
     nearby = checkpoint(keep_matching(intact, ends, ["junction"]).distinct())
     candidates = _candidates(sought.distinct(), nearby)
 

@@ -36,22 +36,37 @@ def monthly_meter_energy(periods: DataFrame) -> DataFrame:
 
 def energy_rollup(periods: DataFrame) -> DataFrame:
     """The daily meters' volume, energy and share of estimates by day, by month and overall."""
-    readings = daily_readings(periods, ENERGY, QUALITY)
-    day, month = F.col("gas_day"), F.col("gas_month")
-    totals = (
-        readings.withColumn("gas_month", F.trunc(day, "month"))
-        .rollup("gas_month", "gas_day")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_distinct(METER).alias("meter_count"),
-            F.sum("volume").alias("total_volume"),
-            F.sum(ENERGY).alias("total_energy"),
-            (F.count_if(F.col(QUALITY) == ESTIMATED) / F.count("*")).alias("estimated_share"),
-        )
+    readings = daily_readings(periods, ENERGY, QUALITY).select(
+        METER,
+        "gas_day",
+        F.lit(1).alias("reading_count"),
+        F.col("volume").alias("total_volume"),
+        F.col(ENERGY).alias("total_energy"),
+        F.col(QUALITY).eqNullSafe(ESTIMATED).cast("int").alias("estimates"),
+    )
+    count, *sums = (F.sum(name).alias(name) for name in readings.columns[2:])
+
+    # A meter has one reading a day, so only the far fewer meter months need a distinct count.
+    days = readings.groupBy("gas_day").agg(count, F.count("*").alias("meter_count"), *sums)
+    longer = (
+        readings.groupBy(METER, F.trunc("gas_day", "month").alias("gas_month"))
+        .agg(count, *sums)
+        .rollup("gas_month")
+        .agg(count, F.count_distinct(METER).alias("meter_count"), *sums)
     )
+
+    day, month = F.col("gas_day"), F.col("gas_month")
     grain = F.when(day.isNotNull(), "day").when(month.isNotNull(), "month").otherwise("all")
     period = F.coalesce(day.cast("string"), F.date_format(month, "yyyy-MM"), F.lit("all"))
-    return totals.select(grain.alias("grain"), period.alias("period"), *totals.columns[2:])
+    return days.unionByName(longer, allowMissingColumns=True).select(
+        grain.alias("grain"),
+        period.alias("period"),
+        "reading_count",
+        "meter_count",
+        "total_volume",
+        "total_energy",
+        (F.col("estimates") / F.col("reading_count")).alias("estimated_share"),
+    )
 
 
 def top_consumers(periods: DataFrame, places: int = 10) -> DataFrame:

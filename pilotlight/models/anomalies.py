@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pilotlight.analytics.period_checks import ENERGY_TOLERANCE, INDEX_TOLERANCE, dial_advance
 from pilotlight.analytics.series import by_date, daily_series
+from pilotlight.functions.identifiers import names_one_meter
 from pilotlight.operators.joins import lookup
 from pilotlight.operators.periods import (
     CLOSING_INDEX,
@@ -30,13 +31,14 @@ def meter_signals(periods: DataFrame, min_readings: int = MIN_READINGS) -> DataF
     """Warning signs per daily meter, each zero or near it for a sound one.
 
     Volumes are set against the meter's own mean for that weekday and against what all meters did
-    on that day, so that neither size, kind of site nor weather counts as a sign.
+    on that day, so that neither size, kind of site nor weather counts as a sign. Empty and mangled
+    ids are left out: they mix the readings of many meters, and name none that could be visited.
     """
     volume = F.col("volume")
     checked = OPENING_INDEX, CLOSING_INDEX, ROLLED_OVER, ENERGY, CONVERSION_FACTOR, QUALITY
     usual = F.avg(volume).over(Window.partitionBy(METER, F.weekday("gas_day")))
     billed = volume * F.col(CONVERSION_FACTOR)
-    described = daily_series(periods, *checked).select(
+    described = daily_series(periods.where(names_one_meter(F.col(METER))), *checked).select(
         METER,
         "day_no",
         F.try_divide(volume, usual).alias("relative"),

@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The salted ones read ``rows`` twice, so checkpoint any input that could differ between readings.
+"""
 
 from collections.abc import Callable, Sequence
 

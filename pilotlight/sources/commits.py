@@ -19,6 +19,9 @@ from pilotlight.sources.tables import Batch
 COMMIT_NO = "commit_no"
 NOTE_FILE = "_commit.json"
 
+# Where to start looking under each path, which spares a stream a long listing in every batch.
+_newest_seen: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -42,15 +45,16 @@ def commit_folder(path: str, number: int) -> str:
 
 
 def last_commit(spark: SparkSession, path: str) -> Commit:
-    """The newest note under ``path``, found in growing strides to avoid listing a long history."""
-    files, number, stride = Files(spark, path), -1, 1
-    while stride:
-        if files.exists(commit_folder(path, number + stride)):
-            number, stride = number + stride, stride * 2
-        else:
-            stride //= 2
+    """The newest note under ``path``. Older commits may have been expired."""
+    files, number = Files(spark, path), _newest_seen.get(path, -1)
+    if not files.exists(commit_folder(path, number)):
+        names = files.matching_names(path, f"{COMMIT_NO}=*")
+        number = max((int(name.partition("=")[2]) for name in names), default=-1)
+    while files.exists(commit_folder(path, number + 1)):
+        number += 1
     if number < 0:
         return Commit()
+    _newest_seen[path] = number
     return Commit(**json.loads(files.read_text(f"{commit_folder(path, number)}/{NOTE_FILE}")))
 
 

@@ -7,12 +7,21 @@ class Files:
     """The Hadoop file system that holds ``path``. It moves metadata only, never table rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def matching_names(self, folder: str, pattern: str) -> list[str]:
+        """The names in ``folder`` that match a glob; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._system.listStatus(self._path(folder), wanted)
+        return [entry.getPath().getName() for entry in entries]
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -106,12 +106,13 @@ class FolderTopic:
 
     Each publication appears at once and exactly once. ``start_at`` applies to a stream's first
     start only. ``files_per_batch`` limits each micro-batch; the files of one publication then
-    come in no particular order.
+    come in no particular order. Files that vanish unread are skipped unless ``fail_on_lost_files``.
     """
 
     path: str
     start_at: str = "earliest"
     files_per_batch: int | None = None
+    fail_on_lost_files: bool = False
 
     def __post_init__(self):
         _require_start_position(self.start_at)
@@ -123,7 +124,9 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         Files(spark, self.path).make_folder(self.path)
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", True)
+        reader = spark.readStream.schema(RECORD_SCHEMA).options(
+            recursiveFileLookup=True, ignoreMissingFiles=not self.fail_on_lost_files
+        )
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         records = reader.parquet(self.path)

@@ -190,8 +190,10 @@ def test_faulty_meters_rank_first_whatever_their_size_and_the_weather(spark):
     sound = [row for size in range(1, 60) for row in daily(str(size), series(size**2))]
     bypassed = [volume * (1 if number < 35 else 0.6) for number, volume in enumerate(series(5))]
     stuck = [0 if 25 < number < 37 else volume for number, volume in enumerate(series(900))]
-    faulty = daily("bypassed", bypassed) + daily("stuck", stuck) + daily("brief", [0] * 13)
-    scores = dicts(anomalies.anomaly_scores(periods(spark, sound + faulty)).orderBy("place"))
+    faulty = daily("bypassed", bypassed) + daily("stuck", stuck)
+    unrated = daily("brief", [0] * 13) + daily("7,38150E+12", stuck)
+    given = periods(spark, sound + faulty + unrated)
+    scores = dicts(anomalies.anomaly_scores(given).orderBy("place"))
 
     assert [row["place"] for row in scores] == list(range(1, 62))
     leaders = {row["num_pce"]: row["main_signal"] for row in scores[:2]}

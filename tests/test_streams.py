@@ -1,6 +1,8 @@
 """Streams under late data, restarts, repeated batches and failures."""
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -185,6 +187,19 @@ def test_tailing_skips_the_backlog_on_the_first_start_only(spark, replay, backlo
     assert tuples(table.read(spark).select("msg_id")) == [(backlog,), (backlog + 1,)]
 
 
+def test_records_lost_while_the_job_was_down_do_not_stop_it(spark, replay, monkeypatch):
+    table = replay.table("alerts")
+    feed = Feed(replay, alerts.start_alert_landing, table)
+    feed.publish(alert(0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Files, "move")
+        replay.catch_up(feed.start)
+    (unread,) = feed.topic.read(spark).inputFiles()
+    Path(urlparse(unread).path).unlink()
+    feed.deliver(alert(1))
+    assert tuples(table.read(spark).select("msg_id")) == [(1,)]
+
+
 def test_late_alerts_join_and_extend_incidents(spark, replay):
     table = replay.table("incidents")
     feed = Feed(replay, alerts.start_incidents, table)

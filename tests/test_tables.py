@@ -1,5 +1,6 @@
 """Both kinds of table keep the same promises. The database is Derby, embedded in the process."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -79,6 +80,16 @@ def test_a_folder_read_keeps_showing_its_moment(spark, replay):
     assert tuples(before) == FIRST
 
 
+def test_a_folder_does_without_its_superseded_commits(spark, tmp_path):
+    table = parquet.ParquetTable(str(tmp_path / "all"))
+    for rows in (FIRST, FIRST[:1]):
+        table.overwrite(frame(spark, rows, SCHEMA))
+    shutil.copytree(table.path, tmp_path / "kept", ignore=shutil.ignore_patterns("commit_no=0"))
+    kept = parquet.ParquetTable(str(tmp_path / "kept"))
+    kept.append(frame(spark, FIRST[1:], SCHEMA))
+    assert tuples(kept.read(spark)) == FIRST
+
+
 def test_a_folder_refuses_other_columns_and_reads_before_writes(spark, replay):
     with pytest.raises(FileNotFoundError):
         replay.table("report").read(spark)
