@@ -1,39 +1,15 @@
-"""Consumption across the network: billing, rankings and peaks. Input is the wide export."""
+"""Consumption across the network: totals, rankings and peaks. Input is the wide export."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pilotlight.functions.numbers import hundredths
-from pilotlight.functions.times import DAY, gas_day, gas_day_start, seconds_between
-from pilotlight.operators.periods import (
-    ESTIMATED,
-    QUALITY,
-    current_versions,
-    daily_readings,
-    runs_forward,
-)
+from pilotlight.operators.periods import ESTIMATED, QUALITY, daily_readings
 from pilotlight.operators.running import sum_before, with_running
-from pilotlight.schema import END, ENERGY, METER, START
+from pilotlight.schema import ENERGY, METER
 from pilotlight.workspace import measured_checkpoint
 
 
-def monthly_meter_energy(periods: DataFrame) -> DataFrame:
-    """Energy per meter and gas month; a period that crosses a border is shared out by time."""
-    billed = current_versions(periods, ENERGY).where(runs_forward()).dropna(subset=[ENERGY])
-    first, last = (F.trunc(gas_day(bound), "month") for bound in (START, END))
-    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
-    overlap = seconds_between(
-        F.greatest(START, gas_day_start("gas_month")),
-        F.least(END, gas_day_start(F.add_months("gas_month", 1))),
-    )
-    shares = billed.withColumn("gas_month", F.explode(months)).where(overlap > 0)
-    return shares.groupBy(METER, "gas_month").agg(
-        F.sum(F.col(ENERGY) * (overlap / seconds_between(START, END))).alias("energy"),
-        F.count("*").alias("period_count"),
-        (F.sum(overlap) / DAY).alias("covered_days"),
-    )
-
-
 def energy_rollup(periods: DataFrame) -> DataFrame:
     """The daily meters' volume, energy and share of estimates by day, by month and overall."""
     readings = daily_readings(periods, ENERGY, QUALITY).select(

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ JOBS: dict[str, Callable] = {
     "archive-readings": archive.archive_readings,
     "volume-totals": volumes.start_volume_totals,
     "route-alerts": alerts.start_alert_routing,
+    "take-snapshot": history.take_snapshot,
     "convert-exports": history.convert_exports,
     "quarantine-lines": quarantine.quarantine_lines,
     "store-current-readings": history.store_current_readings,
@@ -82,12 +84,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="the folder of recorded Parquet tables")
     query.add_argument("--output", help="a new folder for the result; else its start is shown")
+    query.add_argument("--at", type=_instant, help="the query's cut-off day or time, if it has one")
     query.set_defaults(action=_query)
 
     commands.add_parser("list", help="describe all jobs and queries").set_defaults(action=_list)
     return parser
 
 
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it has an offset."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _run(given: argparse.Namespace) -> None:
     config = read_config(given.config)
     try:
@@ -98,7 +107,13 @@ def _run(given: argparse.Namespace) -> None:
 
 
 def _query(given: argparse.Namespace) -> None:
-    result = all_queries()[given.name](build_session(given.name), given.data_dir)
+    query, cut_off = all_queries()[given.name], []
+    if given.at:
+        optional = list(inspect.signature(query).parameters.values())[2:]
+        if not optional:
+            raise ConfigError(f"{given.name} has no cut-off to set")
+        cut_off = [given.at.date() if optional[0].annotation is date else given.at]
+    result = query(build_session(given.name), given.data_dir, *cut_off)
     if given.output:
         result.write.parquet(given.output)
     else:

@@ -16,6 +16,7 @@ from pilotlight.sources.jdbc import JdbcTable
 from pilotlight.sources.parquet import ParquetTable
 from pilotlight.sources.recordings import Recording
 from pilotlight.sources.topics import FolderTopic, KafkaTopic
+from pilotlight.sources.wide_export import WideExport
 from pilotlight.streaming.runner import StreamRun
 
 ENDPOINT_TYPES = {
@@ -25,6 +26,7 @@ ENDPOINT_TYPES = {
     "parquet": ParquetTable,
     "recording": Recording,
     "export_lines": ExportLines,
+    "wide_export": WideExport,
 }
 
 

@@ -21,6 +21,13 @@ log = logging.getLogger(__name__)
 TRACKED_VALUES = (RAW_VOLUME, ENERGY, STATUS)
 
 
+def take_snapshot(spark: SparkSession, source: Source, target: Table) -> int:
+    """Replace ``target`` by the rows that ``source`` holds now, to analyse or replay them later."""
+    count = write_counted(target.overwrite, source.read(spark))
+    log.info("stored %d rows", count)
+    return count
+
+
 def convert_exports(spark: SparkSession, source: str, history: Table) -> int:
     """Append the typed readings of the exports that ``history`` does not have yet; count them.
 
@@ -70,7 +77,7 @@ def version_history(periods: DataFrame) -> DataFrame:
 
 
 def store_version_history(spark: SparkSession, periods: Source, target: Table) -> int:
-    """Replace ``target`` by the :func:`version_history` of the wide export."""
+    """Replace ``target`` by the history of versions in the wide export."""
     count = write_counted(target.overwrite, version_history(periods.read(spark)))
     log.info("stored %d versions", count)
     return count

@@ -63,7 +63,7 @@ def newest_per_key(records: DataFrame) -> DataFrame:
 
 
 def compact_topic(spark: SparkSession, source: Source, target: Topic) -> DataFrame:
-    """Publish the :func:`newest_per_key` records of ``source`` to ``target``, and return them."""
+    """Publish the newest record per key of ``source`` to ``target``, and return those records."""
     kept, counts = measured_checkpoint(newest_per_key(source.read(spark)), kept=F.count("*"))
     target.publish(kept)
     log.info("compacted the topic to %d records", counts["kept"])

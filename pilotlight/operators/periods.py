@@ -14,6 +14,7 @@ OPENING_INDEX = "ard_index_brut_valeur_index"
 CLOSING_INDEX = "arf_index_brut_valeur_index"
 ROLLED_OVER = "flag_retour_zero"
 QUALITY = "arf_qualite_releve"
+REMARK = "arf_libelle_raison_releve"
 PRESSURE_FACTOR = "coef_pta"
 CALORIFIC_VALUE = "valeur_pcs"
 CONVERSION_FACTOR = "coef_conversion"

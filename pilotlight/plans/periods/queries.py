@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.analytics import id_recovery, network, period_checks, series, sketches
+from pilotlight.analytics import billing, id_recovery, network, period_checks, series, sketches
 from pilotlight.jobs import history, totals
 from pilotlight.models import anomalies, classifiers, factors, forecast
 from pilotlight.operators.periods import DELIVERED_AT
@@ -83,7 +83,12 @@ def recover_mangled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's energy per gas month, for billing."""
-    return network.monthly_meter_energy(meter_periods(spark, data_dir))
+    return billing.monthly_meter_energy(meter_periods(spark, data_dir))
+
+
+def billing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter months whose energy changed through readings delivered after billing."""
+    return billing.restatements(meter_periods(spark, data_dir))
 
 
 def network_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

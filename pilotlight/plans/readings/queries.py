@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.analytics import feeds, sketches
+from pilotlight.analytics import feeds, repairs, sketches
 from pilotlight.jobs import publish
 from pilotlight.models import profiles
 from pilotlight.operators.messages import decode_notices
@@ -162,6 +162,17 @@ def reading_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.schema_drift(reading_messages(spark, data_dir))
 
 
+def mistyped_reading_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with quoted numbers or day-first times, with those values recovered."""
+    return repairs.repaired_readings(reading_messages(spark, data_dir))
+
+
+def meter_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged meter ids on the topic, with the loaded meter that each stands for."""
+    loaded = read_table(spark, data_dir, "conso")
+    return repairs.meter_id_repairs(reading_messages(spark, data_dir), loaded)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that the two topics have lost."""
     tables = {"readings": "reading_messages", "alerts": "alert_messages"}

@@ -85,19 +85,20 @@ class _Transfer:
     columns: Mapping[str, str]
     values: Mapping[str, str]
 
-    def insert(self) -> list[str]:
+    def insert(self, condition: str = "1 = 1") -> list[str]:
         columns, values = ", ".join(self.columns.values()), ", ".join(self.values.values())
-        return [f"INSERT INTO {self.target} ({columns}) SELECT {values} FROM {self.staging} s"]
+        selection = f"SELECT {values} FROM {self.staging} s WHERE {condition}"
+        return [f"INSERT INTO {self.target} ({columns}) {selection}"]
 
     def replace(self) -> list[str]:
         return [f"DELETE FROM {self.target}", *self.insert()]
 
     def merge(self, key: Sequence[str]) -> list[str]:
-        """One MERGE for each pattern of nulls in the key, so that each can use the key's index."""
-        patterns = product((False, True), repeat=len(key))
-        return [self._merge(dict(zip(key, nulls))) for nulls in patterns]
+        """Statements for each pattern of nulls in the key, so that all can use the key's index."""
+        patterns = (dict(zip(key, nulls)) for nulls in product((False, True), repeat=len(key)))
+        return [statement for is_null in patterns for statement in self._merge(is_null)]
 
-    def _merge(self, is_null: Mapping[str, bool]) -> str:
+    def _merge(self, is_null: Mapping[str, bool]) -> list[str]:
         staged = " AND ".join(
             f"s.{_quote(name)} IS {'NULL' if null else 'NOT NULL'}"
             for name, null in is_null.items()
@@ -109,14 +110,14 @@ class _Transfer:
         changed = [name for name in self.columns if name not in is_null] or self.columns
         updates = ", ".join(f"{self.columns[name]} = {self.values[name]}" for name in changed)
         deleted = f"s.{_quote(DELETED)}"
-        return (
+        change_stored = (
             f"MERGE INTO {self.target} t USING {self.staging} s ON {same_key} AND {staged}"
             f" WHEN MATCHED AND {deleted} = 1 THEN DELETE"
             f" WHEN MATCHED THEN UPDATE SET {updates}"
-            f" WHEN NOT MATCHED AND {deleted} = 0 AND {staged} THEN"
-            f" INSERT ({', '.join(self.columns.values())})"
-            f" VALUES ({', '.join(self.values.values())})"
         )
+        # New rows get their own statement: Derby lets those of a MERGE slip past CHECK constraints.
+        is_new = f"NOT EXISTS (SELECT 1 FROM {self.target} t WHERE {same_key})"
+        return [change_stored, *self.insert(f"{deleted} = 0 AND {staged} AND {is_new}")]
 
 
 @dataclass(frozen=True)

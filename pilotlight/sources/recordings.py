@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pilotlight.functions.numbers import finite
 from pilotlight.sources.files import Files
+from pilotlight.sources.parquet import ParquetTable
 
 # Decoding this much compressed text takes longer than moving it to another core.
 BYTES_WORTH_A_TASK = 256 * 1024
@@ -16,12 +17,13 @@ ROW_GROUP_BYTES = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Recording:
-    """A plain Parquet file or folder as a read-only source. NaN and infinity are read as null."""
+    """A Parquet file, folder or table as a read-only source. NaN and infinity are read as null."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.path)
+        table = ParquetTable(self.path)
+        rows = table.read(spark) if table.exists(spark) else spark.read.parquet(self.path)
         doubles = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
         return rows.withColumns(doubles) if doubles else rows
 

@@ -9,9 +9,11 @@ import pytest
 from pilotlight import cli
 from pilotlight.config import read_config
 from pilotlight.sources.parquet import ParquetTable
+from pilotlight.sources.recordings import meter_periods
 from pilotlight.sources.topics import FolderTopic
 from tests.compare import tuples
-from tests.rows import alert, export_line, records, write_export
+from tests.odd_tables import SCHEMAS
+from tests.rows import alert, day, export_line, periods, records, write_export
 
 EXAMPLES = sorted(Path(__file__).parent.parent.glob("examples/*.json"))
 
@@ -86,9 +88,32 @@ def test_example_configs_fit_their_jobs_and_hide_secrets(path, monkeypatch):
     assert "made-up-secret" not in repr(config)
 
 
-def test_a_query_writes_its_result(spark, run, recorded, tmp_path):
-    cli.main(["query", "wide_export_profile", recorded, "--output", str(tmp_path / "profile")])
-    assert spark.read.parquet(str(tmp_path / "profile")).count() == 21
+def test_from_wide_export_files_to_a_query(spark, run, tmp_path):
+    values = dict.fromkeys([name for name, _ in SCHEMAS["meter_periods"][1:]] + ["unused"], "") | {
+        "num_pce": "0042",
+        "date_debut_consommation": "2024-01-01T06:00:00.000+0000",
+        "date_fin_consommation": "2024-01-02T06:00:00.000+0000",
+        "journee_gaziere": "2024-01-01T00:00:00.000+0000",
+        "flag_retour_zero": "perhaps",
+        "volume_brut": "12.5",
+    }
+    line, header = ";".join(values.values()), ";".join(values)
+    source = endpoint("wide_export", write_export(tmp_path / "in", "a.csv", line, header=header))
+    for _ in range(2):
+        target = endpoint("parquet", tmp_path / "meter_periods.parquet")
+        run("take-snapshot", source=source, target=target)
+    stored = meter_periods(spark, str(tmp_path))
+    assert stored.count() == 1 and dict(stored.dtypes) == dict(periods(spark, []).dtypes)
+
+    cli.main(["query", "top_consumers", str(tmp_path), "--output", str(tmp_path / "top")])
+    assert tuples(spark.read.parquet(str(tmp_path / "top"))) == [(day(0), 1, "0042", 12.5, 1.0)]
+
+
+def test_a_querys_cut_off_can_be_moved(run, recorded, capsys):
+    cli.main(["query", "volume_forecast", recorded, "--at", "2024-04-01"])
+    assert "2024-04-07" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["query", "top_consumers", recorded, "--at", "2024-04-01"])
 
 
 def test_listing_describes_every_job_and_query(capsys):

@@ -121,6 +121,12 @@ def test_meter_key_is_measured_in_characters(spark):
     assert_gives(spark, identifiers.fits_meter_key, expected)
 
 
+def test_damaged_ids_share_their_bare_digits(spark):
+    spellings = dict.fromkeys(["0042", " 42 ", "-042", "pce0042", "００４２", "42.0"], "42")
+    others = dict.fromkeys(["42.5", "4,2E+1", "0000", "INCONNU", "", None])
+    assert_gives(spark, identifiers.bare_digits, {**spellings, **others})
+
+
 def test_quotes_protect_separators(spark):
     def fields(text):
         return F.transform(delimited.split_fields(text, ";"), delimited.unquote)

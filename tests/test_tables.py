@@ -1,6 +1,7 @@
 """Both kinds of table keep the same promises. The database is Derby, embedded in the process."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -136,6 +137,16 @@ def test_a_database_table_keeps_its_own_definition(spark, database):
     assert tuples(database.read(spark)) == [(1, "0042", "seen")]
 
 
+@pytest.mark.parametrize("totals", [(1.0, 99.0), (99.0, 1.0)])
+def test_an_upsert_obeys_check_constraints_in_any_row_order(spark, database, totals):
+    layout = "meter VARCHAR(5) PRIMARY KEY, total DOUBLE CHECK (total < 10)"
+    database.execute(spark, f"CREATE TABLE {database.name} ({layout})")
+    rows = frame(spark, zip("ab", totals), "meter string, total double")
+    with pytest.raises(Exception, match="check constraint"):
+        replace(database, writers=1).upsert(rows, ["meter"])
+    assert tuples(database.read(spark)) == []
+
+
 def test_rows_staged_twice_never_reach_the_database_table(spark, database, monkeypatch):
     fill = jdbc._fill
 
