@@ -1,6 +1,6 @@
 """Daily volume per meter for the days ahead."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,33 +20,27 @@ def volume_forecast(periods: DataFrame, first_day: date, days: int = 7) -> DataF
     stuck dial shows within a week. ``baseline`` is the meter's plain mean, and ``actual`` the
     reading, if there is one already; both serve to judge the forecast.
     """
-    readings = daily_readings(periods).select(METER, "gas_day", "volume")
-    is_training = F.col("gas_day") < F.lit(first_day)
-    meter = Window.partitionBy(METER)
-
-    # Future days join the series as rows of their own, so all steps share one shuffle by meter.
-    ahead = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
-    known = readings.where(F.col("gas_day") <= F.array_max(ahead)).select(
-        "*", F.row_number().over(meter.orderBy(~is_training, F.desc("gas_day"))).alias("age")
+    readings, day, volume = daily_readings(periods), F.col("gas_day"), F.col("volume")
+    last_day, weekday = first_day + timedelta(days=days - 1), F.weekday(day)
+    training = readings.where(day < first_day).withColumns(
+        {
+            "age": F.row_number().over(Window.partitionBy(METER).orderBy(day.desc())),
+            "usual": F.median(volume).over(Window.partitionBy(METER, weekday)),
+        }
     )
-    own_day = F.array("gas_day")
-    listed = F.when(F.col("age") == 1, F.concat(own_day, ahead)).otherwise(own_day)
-    series = known.select(METER, "volume", "age", F.posexplode(listed).alias("step", "gas_day"))
-    series = series.withColumn("volume", F.when(F.col("step") == 0, F.col("volume")))
-
-    trained = F.when(is_training, F.col("volume"))
-    same_weekday = Window.partitionBy(METER, F.weekday("gas_day"))
-    usual = F.zeroifnull(F.median(trained).over(same_weekday))
-    recent = F.when(F.col("age") <= LEVEL_READINGS, F.try_divide(trained, F.col("usual")))
-    fitted = series.withColumn("usual", usual).select(
-        "*",
-        F.coalesce(F.median(recent).over(meter), F.lit(1.0)).alias("level"),
-        F.avg(trained).over(meter).alias("baseline"),
-        F.count(trained).over(meter).alias("training_count"),
+    recent = F.when(F.col("age") <= LEVEL_READINGS, F.try_divide(volume, "usual"))
+    week = (F.zeroifnull(F.max(F.when(weekday == each, F.col("usual")))) for each in range(7))
+    fitted = training.groupBy(METER).agg(
+        F.array(*week).alias("usual_week"),
+        F.coalesce(F.median(recent), F.lit(1.0)).alias("level"),
+        F.avg(volume).alias("baseline"),
+        F.count("*").alias("training_count"),
     )
-    wanted = fitted.where(~is_training & (F.col("training_count") >= MIN_TRAINING_READINGS))
-    return wanted.groupBy(METER, "gas_day").agg(
-        F.max(F.col("usual") * F.col("level")).alias("forecast"),
-        F.max("baseline").alias("baseline"),
-        F.max("volume").alias("actual"),
+
+    ahead = fitted.where(F.col("training_count") >= MIN_TRAINING_READINGS).withColumn(
+        "gas_day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
     )
+    forecast = F.col("usual_week")[weekday] * F.col("level")
+    return ahead.join(
+        readings.where(day.between(first_day, last_day)), [METER, "gas_day"], "left"
+    ).select(METER, day, forecast.alias("forecast"), "baseline", volume.alias("actual"))

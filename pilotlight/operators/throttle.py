@@ -6,6 +6,9 @@ a key's events in one task. Instead, time is cut into blocks that are worked on
 1. Each block works out, for every event at which the walk could enter it, where it would leave.
 2. Each key follows only those few routes, from block to block, to find the true entries.
 3. Each block walks from its true entry and returns the events that pass.
+
+Events at the same instant come as one row, so the clock's resolution limits what a block holds
+however many events a key has.
 """
 
 from pyspark.sql import Column, DataFrame, Window

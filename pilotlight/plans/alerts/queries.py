@@ -19,46 +19,44 @@ RESTART_TIME = datetime(2024, 3, 28, 12, tzinfo=timezone.utc)
 LIVE_FROM = datetime(2024, 3, 30, tzinfo=timezone.utc)
 
 
-def route_alerts(replay: Replay, records: DataFrame, **options) -> DataFrame:
-    """Deliver ``records`` together, run both routes, and return all that they have ever sent."""
-    source, routes = replay.topic("alerts"), ("critical", "highvolume")
-    outputs = [replay.topic(route) for route in routes]
-    job = partial(streams.start_alert_routing, replay.spark, source, *outputs, **options)
-    replay.feed({source: records}, job, parts=1)
+def route_alerts(spark: SparkSession, *deliveries: DataFrame, **options) -> list[DataFrame]:
+    """Run both routes once per delivery, and return after each run all they have sent so far."""
+    replay, sent = Replay(spark), []
+    outputs = {route: replay.topic(route) for route in ("critical", "highvolume")}
     value = F.col("payload").cast("string").alias("value")
-    one, other = (
-        topic.read(replay.spark).select(F.lit(route).alias("route"), value)
-        for route, topic in zip(routes, outputs)
-    )
-    return one.unionByName(other)
+    with replay.input_topic() as source:
+        job = partial(streams.start_alert_routing, spark, source, *outputs.values(), **options)
+        for records in deliveries:
+            replay.feed({source: records}, job, parts=1)
+            critical, high_volume = (
+                topic.read(spark).select(F.lit(route).alias("route"), value)
+                for route, topic in outputs.items()
+            )
+            sent.append(critical.unionByName(high_volume))
+    return sent
 
 
 def alert_routing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages on the critical and the high-volume route."""
-    return route_alerts(Replay(spark), alert_messages(spark, data_dir))
+    return route_alerts(spark, alert_messages(spark, data_dir))[0]
 
 
 def alert_routing_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = RESTART_TIME
 ) -> DataFrame:
     """The messages that the routes send before a stop, and those they send after resuming."""
-    replay, records = Replay(spark), alert_messages(spark, data_dir)
-    is_early = F.col("received_at") < stop_at
-    first = route_alerts(replay, records.where(is_early))
-    second = route_alerts(replay, records.where(~is_early)).exceptAll(first)
-    both = first.withColumn("run_no", F.lit(1)).unionByName(second.withColumn("run_no", F.lit(2)))
-    return both.select("run_no", *first.columns)
+    records, is_early = alert_messages(spark, data_dir), F.col("received_at") < stop_at
+    first, both = route_alerts(spark, records.where(is_early), records.where(~is_early))
+    second = both.exceptAll(first).withColumn("run_no", F.lit(2))
+    return first.select(F.lit(1).alias("run_no"), "*").unionByName(second)
 
 
 def alert_tail_stream(
     spark: SparkSession, data_dir: str, first_start: datetime = LIVE_FROM
 ) -> DataFrame:
     """The decoded alerts landed by a job that skipped the backlog it found at ``first_start``."""
-    replay = Replay(spark)
-    topic, table = replay.topic("alerts", start_at="latest"), replay.table("alerts")
-    job = partial(streams.start_alert_landing, spark, topic, table)
-    replay.feed_around(first_start, topic, alert_messages(spark, data_dir), job)
-    return table.read(spark)
+    records = alert_messages(spark, data_dir)
+    return Replay(spark).tail_into_table(records, streams.start_alert_landing, first_start)
 
 
 def alert_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +73,8 @@ def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices on critical alerts, at most one per code in five minutes."""
     replay = Replay(spark)
-    topic, notices = replay.topic("alerts"), replay.topic("notices")
-    job = partial(streams.start_critical_throttle, spark, topic, notices)
-    replay.feed({topic: alert_messages(spark, data_dir)}, job)
+    notices = replay.topic("notices")
+    replay.stream(alert_messages(spark, data_dir), streams.start_critical_throttle, notices)
     return decode_notices(notices.read(spark), streams.THROTTLE_NOTICE)
 
 

@@ -9,6 +9,7 @@ from pilotlight.plans.alerts.queries import route_alerts
 from pilotlight.plans.replay import Replay
 from pilotlight.schema import ALERT_FIELDS, CRITICAL, HIGH
 from pilotlight.sources.recordings import alert_messages, read_table
+from pilotlight.sources.topics import Topic
 from pilotlight.streaming.alerts import start_closed_windows
 from pilotlight.streaming.runner import StreamRun
 
@@ -53,13 +54,8 @@ def format_burst_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyless messages that a stream of critical alerts leaves on its output topic."""
     replay = Replay(spark)
-    source, target = replay.topic("alerts"), replay.topic("critical")
-
-    def start(run: StreamRun) -> StreamingQuery:
-        critical = alerts.keep_levels(alerts.decode_alerts(source.stream(spark, run.checkpoint)))
-        return run.to_topic(alerts.critical_lines(critical), target)
-
-    replay.feed({source: alert_messages(spark, data_dir)}, start)
+    target = replay.topic("critical")
+    replay.stream(alert_messages(spark, data_dir), _start_critical_route, target)
     return target.read(spark).select("msg_key", F.col("payload").cast("string"))
 
 
@@ -71,4 +67,11 @@ def stream_watermark_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both routes, set to pass high alerts too and to print times for people."""
     records = alert_messages(spark, data_dir)
-    return route_alerts(Replay(spark), records, levels=[CRITICAL, HIGH], readable_times=True)
+    return route_alerts(spark, records, levels=[CRITICAL, HIGH], readable_times=True)[0]
+
+
+def _start_critical_route(
+    spark: SparkSession, source: Topic, target: Topic, run: StreamRun
+) -> StreamingQuery:
+    critical = alerts.keep_levels(alerts.decode_alerts(source.stream(spark, run.checkpoint)))
+    return run.to_topic(alerts.critical_lines(critical), target)

@@ -1,5 +1,6 @@
 """Loads, backfills and quality reports over the recorded CSV exports."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pilotlight.operators.windows import REPORT_KEY
 from pilotlight.plans.replay import Replay
 from pilotlight.schema import METER, READING_FIELDS
 from pilotlight.sources.recordings import export_lines, read_table
-from pilotlight.sources.tables import Rows, read_or_empty
+from pilotlight.sources.tables import Rows, Table, read_or_empty
 from pilotlight.streaming import volumes
 
 CLEANING_CHAINS = {
@@ -26,17 +27,11 @@ CLEANING_CHAINS = {
 }
 
 
-def replay_exports(spark: SparkSession, data_dir: str) -> tuple[Replay, str]:
-    """A replay, and its folder of the recorded CSV files."""
-    replay = Replay(spark)
-    return replay, replay.export_folder(read_table(spark, data_dir, "export_lines"))
-
-
 def reading_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into an empty table of one typed reading per meter, the latest."""
-    replay, folder = replay_exports(spark, data_dir)
+    replay = Replay(spark)
     target = replay.table("conso")
-    load.load_readings(spark, folder, target, replay.table("set_aside"))
+    replay_load(replay, data_dir, target)
     return target.read(spark)
 
 
@@ -55,46 +50,46 @@ def reading_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a reading topic from the exports, and decode what it then holds."""
-    replay, folder = replay_exports(spark, data_dir)
+    replay = Replay(spark)
     topic = replay.topic("readings")
-    publish.publish_readings(spark, folder, topic, replay.table("odd_headers"))
+    with recorded_files(replay, data_dir) as folder:
+        publish.publish_readings(spark, folder, topic, replay.table("odd_headers"))
     messages = topic.read(spark).select("msg_key", F.col("payload").cast("string"))
     return decode_readings(messages)
 
 
 def reading_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a copy of the archive by the exported readings, and decode what it then holds."""
-    replay, folder = replay_exports(spark, data_dir)
+    replay = Replay(spark)
     table = replay.copy_of(read_table(spark, data_dir, "conso_json"), "conso_json")
-    archive.archive_readings(spark, folder, table)
-    return decode_readings(table.read(spark), READING_FIELDS[1:], archive.DOCUMENT)
+    return replay_archiving(replay, data_dir, table)
 
 
 def export_to_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the exports through a topic to a report of each meter's volume per day."""
-    replay, folder = replay_exports(spark, data_dir)
-    topic, report = replay.topic("readings"), replay.table("report")
-    publish.publish_readings(spark, folder, topic)
-    columns = [*REPORT_KEY, "record_count", "total_volume"]
-    job = partial(volumes.start_volume_totals, spark, topic, report, clock="event")
-    replay.catch_up(partial(job, window="1 day", columns=columns))
+    replay = Replay(spark)
+    report, columns = replay.table("report"), [*REPORT_KEY, "record_count", "total_volume"]
+    job = partial(volumes.start_volume_totals, clock="event", window="1 day", columns=columns)
+    with recorded_files(replay, data_dir) as folder, replay.input_topic() as topic:
+        publish.publish_readings(spark, folder, topic)
+        replay.catch_up(partial(job, spark, topic, report))
     return report.read(spark).withColumnRenamed("record_count", "reading_count")
 
 
 def export_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep totals per gas day up to date while the export files arrive in a watched folder."""
     replay = Replay(spark)
-    inbox, totals = f"{replay.folder}/inbox", replay.table("totals")
-    job = partial(volumes.start_export_totals, spark, inbox, totals)
-    replay.feed_files(read_table(spark, data_dir, "export_lines"), inbox, job)
+    lines, totals = read_table(spark, data_dir, "export_lines"), replay.table("totals")
+    replay.watch_folder(lines, volumes.start_export_totals, totals)
     return read_or_empty(spark, totals, volumes.EXPORT_TOTALS)
 
 
 def export_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the exports into a typed table of every reading, stored by gas month."""
-    replay, folder = replay_exports(spark, data_dir)
+    replay = Replay(spark)
     table = replay.table("history", partition_by=["gas_month"])
-    history.convert_exports(spark, folder, table)
+    with recorded_files(replay, data_dir) as folder:
+        history.convert_exports(spark, folder, table)
     return table.read(spark)
 
 
@@ -139,10 +134,30 @@ def meter_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.source_coverage(*(read_table(spark, data_dir, name) for name in names))
 
 
+def recorded_files(replay: Replay, data_dir: str) -> AbstractContextManager[str]:
+    """For the length of a block, the folder of the recorded CSV files."""
+    return replay.export_folder(read_table(replay.spark, data_dir, "export_lines"))
+
+
+def replay_load(
+    replay: Replay, data_dir: str, target: Table, update: bool = False
+) -> load.LoadResult:
+    """Load the recorded exports into ``target``."""
+    with recorded_files(replay, data_dir) as folder:
+        return load.load_readings(replay.spark, folder, target, replay.table("set_aside"), update)
+
+
+def replay_archiving(replay: Replay, data_dir: str, table: Table) -> DataFrame:
+    """Archive the recorded exports in ``table``, and decode what it then holds."""
+    with recorded_files(replay, data_dir) as folder:
+        archive.archive_readings(replay.spark, folder, table)
+    return decode_readings(table.read(replay.spark), READING_FIELDS[1:], archive.DOCUMENT)
+
+
 def _load_into_filled_table(
     spark: SparkSession, data_dir: str, outcome: Column, update: bool
 ) -> DataFrame:
-    replay, folder = replay_exports(spark, data_dir)
+    replay = Replay(spark)
     target = replay.copy_of(read_table(spark, data_dir, "conso"), "conso")
-    result = load.load_readings(spark, folder, target, replay.table("set_aside"), update)
-    return target.read(spark).join(result.outcomes, METER, "left").withColumn("outcome", outcome)
+    outcomes = replay_load(replay, data_dir, target, update).outcomes
+    return target.read(spark).join(outcomes, METER, "left").withColumn("outcome", outcome)

@@ -14,7 +14,7 @@ from pilotlight.jobs import publish
 from pilotlight.models import profiles
 from pilotlight.operators.messages import decode_notices
 from pilotlight.operators.windows import REPORT_KEY
-from pilotlight.plans.replay import Replay, TopicToTable
+from pilotlight.plans.replay import Replay, StreamJob
 from pilotlight.schema import READING_FIELDS, READING_TYPE
 from pilotlight.sources.recordings import (
     alert_messages,
@@ -29,12 +29,13 @@ RESTART_TIME = datetime(2024, 3, 28, 12, tzinfo=timezone.utc)
 
 # A replay delivers in order of arrival, so on that clock any allowance loses nothing.
 ARRIVAL_LATENESS = "1 minute"
+BY_ARRIVAL = partial(volumes.start_volume_totals, clock="arrival", lateness=ARRIVAL_LATENESS)
 
 COUNTED_REPORT = (*REPORT_KEY, "window_start", "record_count", "total_volume")
 
 
 def replay_into_table(
-    spark: SparkSession, data_dir: str, job: TopicToTable, parts: int = 2
+    spark: SparkSession, data_dir: str, job: StreamJob, parts: int = 2
 ) -> DataFrame:
     """The table that ``job`` makes of the recorded reading topic."""
     return Replay(spark).into_table(reading_messages(spark, data_dir), job, parts)
@@ -48,8 +49,7 @@ def sum_per_meter(report: DataFrame) -> DataFrame:
 
 def volume_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of total volume per meter and 5-second window of arrival."""
-    job = partial(volumes.start_volume_totals, clock="arrival", lateness=ARRIVAL_LATENESS)
-    return replay_into_table(spark, data_dir, job)
+    return replay_into_table(spark, data_dir, BY_ARRIVAL)
 
 
 def volume_totals_restart(
@@ -57,18 +57,15 @@ def volume_totals_restart(
 ) -> DataFrame:
     """The daily volume report at a stop in mid-window, and again after resuming."""
     replay, records = Replay(spark), reading_messages(spark, data_dir)
-    topic, report = replay.topic("readings"), replay.table("report")
-    job = partial(volumes.start_volume_totals, spark, topic, report, clock="arrival")
-    job = partial(job, window="1 day", lateness=ARRIVAL_LATENESS, columns=COUNTED_REPORT)
-
-    def stage(name: str, arrived: DataFrame) -> DataFrame:
-        replay.feed({topic: arrived}, job, parts=1)
-        columns = "window_start", "pce", "record_count", "total_volume"
-        return report.read(spark).select(F.lit(name).alias("stage"), *columns)
-
-    is_early = F.col("received_at") < stop_at
-    stopped = stage("stopped", records.where(is_early))
-    return stopped.unionByName(stage("resumed", records.where(~is_early)))
+    report, is_early = replay.table("report"), F.col("received_at") < stop_at
+    job = partial(BY_ARRIVAL, window="1 day", columns=COUNTED_REPORT)
+    stages = []
+    with replay.input_topic() as topic:
+        for stage, is_due in (("stopped", is_early), ("resumed", ~is_early)):
+            replay.feed({topic: records.where(is_due)}, partial(job, spark, topic, report), parts=1)
+            stages.append(report.read(spark).withColumn("stage", F.lit(stage)))
+    both = stages[0].unionByName(stages[1])
+    return both.select("stage", "window_start", "pce", "record_count", "total_volume")
 
 
 def volume_totals_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,18 +87,16 @@ def sliding_network_volume_stream(spark: SparkSession, data_dir: str) -> DataFra
 def volume_threshold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices for meters that pass 500 cubic metres within a gas day."""
     replay = Replay(spark)
-    topic, notices = replay.topic("readings"), replay.topic("notices")
-    job = partial(volumes.start_volume_threshold, spark, topic, notices)
-    replay.feed({topic: reading_messages(spark, data_dir)}, job)
+    notices = replay.topic("notices")
+    replay.stream(reading_messages(spark, data_dir), volumes.start_volume_threshold, notices)
     return decode_notices(notices.read(spark), volumes.THRESHOLD_NOTICE)
 
 
 def reading_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as it landed, in the typed table or among the dead letters."""
     replay = Replay(spark)
-    topic, landed, dead = replay.topic("readings"), replay.table("landed"), replay.table("dead")
-    job = partial(readings.start_reading_landing, spark, topic, landed, dead)
-    replay.feed({topic: reading_messages(spark, data_dir)}, job)
+    landed, dead = replay.table("landed"), replay.table("dead_letters")
+    replay.stream(reading_messages(spark, data_dir), readings.start_reading_landing, landed, dead)
     columns = "msg_id", "status", *READING_FIELDS
     usable = landed.read(spark).withColumn("status", F.lit("ok"))
     return usable.select(*columns).unionByName(dead.read(spark).select(*columns))
@@ -116,18 +111,16 @@ def latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the table of one reading per meter, kept current from the topic."""
     replay = Replay(spark)
     stored = read_table(spark, data_dir, "conso").withColumn("msg_id", F.lit(None).cast("bigint"))
-    topic, target = replay.topic("readings"), replay.copy_of(stored, "conso")
-    job = partial(readings.start_latest_readings, spark, topic, target)
-    replay.feed({topic: reading_messages(spark, data_dir)}, job)
+    target = replay.copy_of(stored, "conso")
+    replay.stream(reading_messages(spark, data_dir), readings.start_latest_readings, target)
     return target.read(spark).drop(READING_TYPE)
 
 
 def unknown_meters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters that send readings but are missing from the loaded table."""
     replay, known = Replay(spark), Rows(read_table(spark, data_dir, "conso"))
-    topic, unknown = replay.topic("readings"), replay.table("unknown")
-    job = partial(monitoring.start_unknown_meters, spark, topic, known, unknown)
-    replay.feed({topic: reading_messages(spark, data_dir)}, job)
+    records, unknown = reading_messages(spark, data_dir), replay.table("unknown")
+    replay.stream(records, monitoring.start_unknown_meters, known, unknown)
     return unknown.read(spark)
 
 
@@ -139,13 +132,11 @@ def silent_meters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both topics' counts side by side, minute by minute."""
     replay = Replay(spark)
-    topics = {
-        replay.topic("readings"): reading_messages(spark, data_dir),
-        replay.topic("alerts"): alert_messages(spark, data_dir),
-    }
     health = replay.table("health")
-    job = partial(monitoring.start_feed_health, spark, *topics, health, lateness=ARRIVAL_LATENESS)
-    replay.feed(topics, job)
+    job = partial(monitoring.start_feed_health, lateness=ARRIVAL_LATENESS)
+    with replay.input_topic() as one, replay.input_topic() as other:
+        topics = {one: reading_messages(spark, data_dir), other: alert_messages(spark, data_dir)}
+        replay.feed(topics, partial(job, spark, one, other, health))
     return health.read(spark)
 
 

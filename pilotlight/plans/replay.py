@@ -1,6 +1,7 @@
 """Running a job on recorded data, with topics and tables of its own in the shared folder."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 from itertools import pairwise
@@ -23,12 +24,13 @@ DATABASE_SETTING = "spark.pilotlight.replay.jdbcUrl"
 
 INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
+# One of the functions in ``streaming``; and such a function with all but its run filled in.
+StreamJob = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 StartJob = Callable[[StreamRun], StreamingQuery | Sequence[StreamingQuery]]
-TopicToTable = Callable[[SparkSession, FolderTopic, ParquetTable, StreamRun], StreamingQuery]
 
 
 class Replay:
-    """The inputs, outputs and progress of one replay. No two replays share any."""
+    """One replay's own folder. Copies of the input last only as long as the job; outputs stay."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -56,11 +58,18 @@ class Replay:
         url = self.spark.conf.get(DATABASE_SETTING, None) or self._embedded_database()
         return JdbcTable(url, f"{name}_{self.folder[-12:]}", split_by=split_by)
 
-    def export_folder(self, lines: DataFrame) -> str:
-        """A folder of the CSV files that ``lines`` were recorded from."""
-        folder = f"{self.folder}/exports"
-        exports.write_files(lines, folder)
-        return folder
+    @contextmanager
+    def export_folder(self, lines: DataFrame, *subfolders: str) -> Iterator[str]:
+        """For the length of a block, a folder of the CSV files that ``lines`` came from."""
+        with self.files.temporary_folder(self.folder) as folder:
+            exports.write_files(lines, f"{folder}/exports", *subfolders)
+            yield f"{folder}/exports"
+
+    @contextmanager
+    def input_topic(self, **options) -> Iterator[FolderTopic]:
+        """For the length of a block, an empty topic on which to deliver recorded records."""
+        with self.files.temporary_folder(self.folder) as folder:
+            yield FolderTopic(folder, **options)
 
     def catch_up(self, start: StartJob) -> None:
         """Start or resume the job, let it work off all that has arrived, and stop it."""
@@ -76,29 +85,34 @@ class Replay:
                 topic.publish(records.where(is_due))
             self.catch_up(start)
 
-    def feed_around(
-        self, instant: datetime, topic: FolderTopic, records: DataFrame, start: StartJob
-    ) -> None:
-        """Start the job when the records before ``instant`` are there, and resume for the rest."""
-        for is_due in (F.col("received_at") < instant, F.col("received_at") >= instant):
-            self.feed({topic: records.where(is_due)}, start, parts=1)
+    def stream(self, records: DataFrame, job: StreamJob, *arguments, parts: int = 2) -> None:
+        """Feed ``records`` to ``job(spark, topic, *arguments, run)``."""
+        with self.input_topic() as topic:
+            self.feed({topic: records}, partial(job, self.spark, topic, *arguments), parts)
 
-    def into_table(self, records: DataFrame, job: TopicToTable, parts: int = 2) -> DataFrame:
+    def into_table(self, records: DataFrame, job: StreamJob, parts: int = 2) -> DataFrame:
         """Feed a job that turns one topic into one table, and read that table."""
-        topic, table = self.topic("input"), self.table("output")
-        self.feed({topic: records}, partial(job, self.spark, topic, table), parts)
+        table = self.table("output")
+        self.stream(records, job, table, parts=parts)
         return table.read(self.spark)
 
-    def feed_files(self, lines: DataFrame, folder: str, start: StartJob, parts: int = 3) -> None:
-        """Move whole CSV files into ``folder`` in ``parts``, catching up after each part."""
-        outbox = f"{self.folder}/outbox"
-        delivery = F.pmod(F.xxhash64("file_name"), F.lit(parts))
-        exports.write_files(lines.withColumn("delivery", delivery), outbox, "delivery")
-        self.files.make_folder(folder)
-        for name in (f"delivery={number}" for number in range(parts)):
-            if self.files.exists(f"{outbox}/{name}"):
-                self.files.move(f"{outbox}/{name}", f"{folder}/{name}")
-            self.catch_up(start)
+    def tail_into_table(self, records: DataFrame, job: StreamJob, start: datetime) -> DataFrame:
+        """Like :meth:`into_table`, for a job that first starts at the topic's end, at ``start``."""
+        table, is_backlog = self.table("output"), F.col("received_at") < start
+        with self.input_topic(start_at="latest") as topic:
+            for arrived in (records.where(is_backlog), records.where(~is_backlog)):
+                self.feed({topic: arrived}, partial(job, self.spark, topic, table), parts=1)
+        return table.read(self.spark)
+
+    def watch_folder(self, lines: DataFrame, job: StreamJob, *arguments, parts: int = 3) -> None:
+        """Deliver whole CSV files in ``parts`` to ``job(spark, folder, *arguments, run)``."""
+        assigned = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), parts))
+        with self.export_folder(assigned, "delivery") as outbox:
+            inbox = f"{outbox}/inbox"
+            self.files.make_folder(inbox)
+            for name in sorted(self.files.matching_names(outbox, "delivery=*")):
+                self.files.move(f"{outbox}/{name}", f"{inbox}/{name}")
+                self.catch_up(partial(job, self.spark, inbox, *arguments))
 
     def _stream_partitions(self) -> int:
         """The session's shuffle partitions, or fewer if the input is too small to fill them."""

@@ -80,15 +80,19 @@ def read_named(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and the reading's fields as text, wherever each file's header names them."""
     places = export_lines.field_places(F.col("header")).alias("places")
     declared = F.lit(list(range(len(READING_FIELDS))))
-    # Most files keep the declared order, so only the others need looking up.
-    layouts = read_headers(spark, path).select("file_path", places)
-    unusual, measured = measured_checkpoint(
-        layouts.where(F.col("places") != declared), last=F.max(F.array_max("places"))
-    )
+    columns, width = [], len(READING_FIELDS)
+    while len(columns) < width:
+        # Listing the lines before the headers leaves no newly arrived file without its header.
+        columns = [f"_{place}" for place in range(width)]
+        schema = ", ".join(f"{name} string" for name in columns)
+        lines = spark.read.options(**CSV_OPTIONS).csv(path, schema=schema)
+        # Most files keep the declared order, so only the others need looking up.
+        layouts = read_headers(spark, path).select("file_path", places)
+        unusual, measured = measured_checkpoint(
+            layouts.where(F.col("places") != declared), width=F.max(F.array_max("places")) + 1
+        )
+        width = measured["width"] or 0
 
-    columns = [f"_{i}" for i in range(max(len(READING_FIELDS), (measured["last"] or 0) + 1))]
-    schema = ", ".join(f"{name} string" for name in columns)
-    lines = spark.read.options(**CSV_OPTIONS).csv(path, schema=schema)
     lines = lookup(lines.select("_metadata.file_path", *columns), unusual, ["file_path"])
     values = (
         F.get(F.array(*columns), F.coalesce(F.col("places")[i], F.lit(i))).alias(name)

@@ -1,5 +1,9 @@
 """Small file operations on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +33,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, randomly named folder inside ``parent``, and remove it after the block."""
+        own_folder = self._path(f"{parent}/temporary-{uuid.uuid4().hex}")
+        self._system.mkdirs(own_folder)
+        try:
+            yield own_folder.toString()
+        finally:
+            self._system.delete(own_folder, True)
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -30,22 +30,22 @@ class Recording:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The recorded table ``name``."""
-    return Recording(f"{data_dir}/{name}.parquet").read(spark)
+    return Recording(_table_path(data_dir, name)).read(spark)
 
 
 def reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the reading topic, ready for decoding."""
-    return _spread(read_table(spark, data_dir, "reading_messages"), "msg_id")
+    return _read_spread(spark, data_dir, "reading_messages", "msg_id")
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the alert topic, ready for decoding."""
-    return _spread(read_table(spark, data_dir, "alert_messages"), "msg_id")
+    return _read_spread(spark, data_dir, "alert_messages", "msg_id")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV exports, ready for parsing."""
-    return _spread(read_table(spark, data_dir, "export_lines"), "file_name", "line_no")
+    return _read_spread(spark, data_dir, "export_lines", "file_name", "line_no")
 
 
 def meter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,17 @@ def meter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_periods")
 
 
-def _spread(rows: DataFrame, *identity: str) -> DataFrame:
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def _read_spread(spark: SparkSession, data_dir: str, name: str, *identity: str) -> DataFrame:
     """Share out a table that is too small to split by itself; a large one is left alone."""
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores:
+    rows, path = read_table(spark, data_dir, name), _table_path(data_dir, name)
+    cores, file_count = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
+    if file_count >= cores:
         return rows
-    size = sum(Files(spark, path).size(path) for path in paths)
+    size = Files(spark, path).size(path)
     tasks = min(cores, size // BYTES_WORTH_A_TASK)
     splits_by_itself = size >= cores * ROW_GROUP_BYTES
-    return rows if tasks <= len(paths) or splits_by_itself else rows.repartition(tasks, *identity)
+    return rows if tasks <= file_count or splits_by_itself else rows.repartition(tasks, *identity)

@@ -1,6 +1,7 @@
 """Queries whose result is not fixed to the last digit, against exact counts and their bounds."""
 
 import json
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, time, timedelta
@@ -155,3 +156,17 @@ def test_json_documents_hold_exactly_the_exported_lines(spark, data_dir, name):
 def test_inferring_types_keeps_every_line(spark, recorded):
     found = tuples(QUERIES["csv_scan_inferred"](spark, recorded).select("num_pce"))
     assert found == tuples(expected_table(recorded, "csv_scan_declared").select(["num_pce"]))
+
+
+def test_every_document_gets_an_id_of_its_own(spark, data_dir):
+    found = tuples(QUERIES["assign_hex_ids"](spark, data_dir))
+    documents = tuples(pq.read_table(f"{data_dir}/conso_json.parquet"))
+    assert_same_rows([row[1:] for row in found], documents)
+    assert len({row[0] for row in found}) == len(documents)
+
+
+def test_anomaly_places_follow_finite_scores(spark, data_dir):
+    ranking = tuples(QUERIES["meter_anomaly_scores"](spark, data_dir).select("place", "score"))
+    places, scores = zip(*ranking)
+    assert list(places) == list(range(1, len(ranking) + 1))
+    assert list(scores) == sorted(scores, reverse=True) and all(map(math.isfinite, scores))

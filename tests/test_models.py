@@ -29,9 +29,9 @@ def assert_sums_agree(fitted):
         assert expected == pytest.approx(real, rel=1e-8)
 
 
-def test_factors_reproduce_every_meters_and_every_days_volume(spark, recorded):
-    fitted = dicts(period_queries.meter_day_factors(spark, recorded))
-    readings = dicts(expected_table(recorded, "daily_readings"))
+def test_factors_reproduce_every_meters_and_every_days_volume(spark, data_dir):
+    fitted = dicts(period_queries.meter_day_factors(spark, data_dir))
+    readings = dicts(expected_table(data_dir, "daily_readings"))
     assert len(fitted) == sum(row["volume"] > 0 for row in readings)
     assert_sums_agree(fitted)
 

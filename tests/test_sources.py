@@ -8,6 +8,7 @@ from pilotlight import workspace
 from pilotlight.operators.export_lines import DECLARED_HEADER
 from pilotlight.session import session_settings
 from pilotlight.sources import exports
+from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Batch
 from pilotlight.sources.topics import KafkaTopic, from_kafka, to_kafka
 from tests.compare import in_order, tuples
@@ -50,10 +51,18 @@ def test_a_long_export_is_written_in_parts_that_read_back_as_one(spark, replay,
     monkeypatch.setattr(exports, "MIN_PART_LINES", 10)
     name, meters = "100% a/b.csv", [str(number) for number in range(200)]
     lines = enumerate(["energie;num_pce", *(f"1;{meter}" for meter in meters)], start=1)
-    folder = replay.export_folder(frame(spark, ((name, *line) for line in lines), LINES))
-    found = exports.read_named(spark, folder).select("file_name", "num_pce")
-    assert tuples(found) == in_order((name, meter) for meter in meters)
-    assert exports.read_headers(spark, folder).count() == 8
+    with replay.export_folder(frame(spark, ((name, *line) for line in lines), LINES)) as folder:
+        found = exports.read_named(spark, folder).select("file_name", "num_pce")
+        assert tuples(found) == in_order((name, meter) for meter in meters)
+        assert exports.read_headers(spark, folder).count() == 8
+
+
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    files, parent = Files(spark, str(tmp_path)), write_export(tmp_path, "kept.csv")
+    with pytest.raises(KeyError), files.temporary_folder(parent) as folder:
+        files.create_text(f"{folder}/draft.txt", "text")
+        raise KeyError
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.csv"]
 
 
 def test_folder_topic_stamps_new_messages_and_ignores_a_repeated_batch(spark, replay):

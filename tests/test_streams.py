@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pilotlight.operators.messages import decode_notices
 from pilotlight.session import session_settings
 from pilotlight.sources.files import Files
+from pilotlight.sources.recordings import read_table
 from pilotlight.sources.tables import Rows
 from pilotlight.streaming import alerts, monitoring, readings, volumes
 from pilotlight.streaming.runner import StreamRun, await_queries
-from tests.compare import tuples
+from tests.compare import assert_matches_statement, tuples
+from tests.odd_tables import write_tables
 from tests.rows import alert, at, day, export_line, frame, reading, records, write_export
 
 
@@ -279,6 +281,23 @@ def test_a_silence_is_reported_before_the_meter_returns(spark, replay):
     assert tuples(table.read(spark)) == [("a", at(), back)]
 
 
+@pytest.mark.parametrize(
+    "name, recording, job",
+    [
+        ("volume_totals_stream", "reading", partial(volumes.start_volume_totals, clock="arrival")),
+        ("gas_day_totals_stream", "reading", volumes.start_gas_day_totals),
+        ("alert_incidents_stream", "alert", alerts.start_incidents),
+    ],
+    ids=["volume totals", "gas day totals", "incidents"],
+)
+def test_the_order_of_delivery_does_not_matter(spark, replay, tmp_path, name, recording, job):
+    data_dir = write_tables(tmp_path, seed=1)
+    topic, table = replay.topic("input"), replay.table("output")
+    for part in read_table(spark, data_dir, f"{recording}_messages").randomSplit([1.0] * 3, seed=1):
+        replay.feed({topic: part}, partial(job, spark, topic, table), parts=1)
+    assert_matches_statement(table.read(spark).toArrow(), data_dir, name)
+
+
 def test_feed_health_waits_for_a_lagging_topic(spark, replay):
     alert_topic, health = replay.topic("alerts"), replay.table("health")
     feed = Feed(replay, monitoring.start_feed_health, alert_topic, health, lateness="1 minute")
