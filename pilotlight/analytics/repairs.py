@@ -9,6 +9,7 @@ from pilotlight.functions.times import parse_time
 from pilotlight.operators.joins import salted_lookup
 from pilotlight.operators.messages import decode_readings, with_json_object
 from pilotlight.schema import METER, PERIOD, READING_FIELDS
+from pilotlight.workspace import checkpoint
 
 
 def repaired_readings(records: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def meter_id_repairs(records: DataFrame, loaded: DataFrame) -> DataFrame:
         F.count("*").alias("candidate_count"), F.min(METER).alias("candidate")
     )
     sent = decode_readings(records, [METER]).groupBy(METER).agg(F.count("*").alias("record_count"))
-    unknown = sent.join(loaded, METER, "left_anti").select("*", digits).dropna()
+    unknown = checkpoint(sent.join(loaded, METER, "left_anti").select("*", digits).dropna())
     repaired = F.when(F.col("candidate_count") == 1, F.col("candidate")).alias("repaired_pce")
     matched = salted_lookup(unknown, candidates, ["digits"]).dropna()
     return matched.select(METER, "record_count", "candidate_count", repaired)

@@ -30,7 +30,7 @@ CSV_OPTIONS = {
 DECLARED_SCHEMA = ", ".join(f"{name} string" for name in READING_FIELDS)
 
 # Bounds on the lines in one part of a written export.
-MIN_PART_LINES = 10_000
+MIN_PART_LINES = 4_000
 MAX_PART_LINES = 2_000_000
 
 
@@ -123,27 +123,29 @@ class ExportLines:
 def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     """Write a table of lines out as CSV exports, under partition columns ``subfolders``.
 
-    Long files are written in parts, so that no task has to write a large share of the lines.
+    Long files are written in parts about as long as an average file. No task then writes a large
+    share of the lines, and none reads one either when Spark packs the longest files together.
     """
     file_key, tasks = [*subfolders, "file_name"], shuffle_partitions(lines.sparkSession)
-    part_lines = min(max(lines.count() // (4 * tasks), MIN_PART_LINES), MAX_PART_LINES)
-    task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / part_lines), tasks)
-    assigned, text = lines.withColumn("task", task.cast("int")), F.col("line_text")
+    line_count, file_count = lines.agg(F.count("*"), F.count_distinct("file_name")).first()
+    part_lines = min(max(line_count // max(file_count, tasks), MIN_PART_LINES), MAX_PART_LINES)
+    parted = lines.withColumn("part", F.floor(F.col("line_no") / part_lines))
+    part_key, text = [*file_key, "part"], F.col("line_text")
 
     # Readers take a file's first line as its header; a lone separator is one that names nothing.
     own_header = F.max(F.when(export_lines.is_header(), text))
     header = F.max(own_header).over(Window.partitionBy(*file_key))
-    headers = assigned.groupBy(*file_key, "task").agg(
+    headers = parted.groupBy(*part_key).agg(
         F.coalesce(header, F.lit(export_lines.SEPARATOR)).alias("line_text")
     )
-    content = headers.unionByName(assigned.where(export_lines.is_data()), allowMissingColumns=True)
+    content = headers.unionByName(parted.where(export_lines.is_data()), allowMissingColumns=True)
     # In quotes, a line of nothing but tabs keeps its value and is not taken for a blank one.
     readable = F.when(_has_content(), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
     (
-        content.repartitionById(tasks, "task")
-        .sortWithinPartitions(*file_key, "line_no")
-        .select(*file_key, readable)
-        .write.partitionBy(*file_key)
+        content.repartition(tasks, *part_key)
+        .sortWithinPartitions(*part_key, "line_no")
+        .select(*part_key, readable)
+        .write.partitionBy(*part_key)
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )

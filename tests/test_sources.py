@@ -54,7 +54,7 @@ def test_a_long_export_is_written_in_parts_that_read_back_as_one(spark, replay,
     with replay.export_folder(frame(spark, ((name, *line) for line in lines), LINES)) as folder:
         found = exports.read_named(spark, folder).select("file_name", "num_pce")
         assert tuples(found) == in_order((name, meter) for meter in meters)
-        assert exports.read_headers(spark, folder).count() == 8
+        assert exports.read_headers(spark, folder).count() == 9
 
 
 def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
