@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pilotlight.functions.times import window_label
+from pilotlight.functions.times import DAY, plus_seconds, window_label
 from pilotlight.schema import CONVERTED_VOLUME, METER, RAW_VOLUME
 
 # Volumes are reported every five seconds. A code is in a burst above two alerts in ten seconds.
@@ -21,6 +21,9 @@ BURST_THRESHOLD = 2
 REPORT_KEY = ("interval_timestamp", "pce")
 REPORT_COLUMNS = (*REPORT_KEY, "total_volume")
 
+# Exactly 2000 years, which keeps the date and the alignment of any window that divides a week.
+_WATERMARK_SHIFT = 730_485 * DAY
+
 
 def combined_volume() -> Column:
     """Raw plus converted volume. A reading that lacks either has none, and adds to no total."""
@@ -50,6 +53,21 @@ def alert_counts(alerts: DataFrame, window: str = BURST_WINDOW) -> DataFrame:
     return per_window.agg(F.count("*").alias("alert_count"))
 
 
+def closed_alert_counts(alerts: DataFrame, window: str, lateness: str) -> DataFrame:
+    """:func:`alert_counts` of a stream, each final once an alert comes ``lateness`` past its end.
+
+    Spark's watermark starts at 1970 and would drop older alerts even when they are not late. The
+    count therefore runs 2000 years ahead, which shows in a query's progress but not in its rows.
+    """
+    shifted = alerts.withColumn("alert_time", plus_seconds("alert_time", _WATERMARK_SHIFT))
+    counts = alert_counts(shifted.withWatermark("alert_time", lateness), window)
+    bounds = (
+        plus_seconds(f"window.{bound}", -_WATERMARK_SHIFT).alias(bound)
+        for bound in ("start", "end")
+    )
+    return counts.withColumn("window", F.struct(*bounds))
+
+
 def keep_bursts(counts: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
     """The counts that lie strictly above ``threshold``."""
     return counts.where(F.col("alert_count") > threshold)

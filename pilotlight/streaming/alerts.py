@@ -52,7 +52,7 @@ def start_alert_routing(
     """
     alerts = alert_ops.decode_alerts(source.stream(spark, run.checkpoint))
     severe = alert_ops.critical_lines(alert_ops.keep_levels(alerts, levels), readable_times)
-    counts = windows.alert_counts(alerts.withWatermark("alert_time", lateness), window)
+    counts = windows.closed_alert_counts(alerts, window, lateness)
     bursts = alert_ops.burst_lines(windows.keep_bursts(counts, threshold), readable_times)
     return run.fan_out({"critical": (severe, critical), "highvolume": (bursts, high_volume)})
 
@@ -76,7 +76,7 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window's count per code once, when it closes, and then forget the window."""
     alerts = alert_ops.decode_alerts(source.stream(spark, run.checkpoint))
-    counts = windows.alert_counts(alerts.withWatermark("alert_time", lateness), window)
+    counts = windows.closed_alert_counts(alerts, window, lateness)
     return run.append_to(windows.flatten_window(counts).drop("window_end"), target)
 
 

@@ -1,4 +1,7 @@
-"""What the batch jobs write and report, also when they are run again or fail."""
+"""What the batch jobs write and report, also when they are run again or fail.
+
+The faulty export lines are made up for the tests.
+"""
 
 import re
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Column expressions on values that are easy to get wrong."""
+"""Column expressions on values that are easy to get wrong, all made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal

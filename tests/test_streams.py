@@ -1,4 +1,7 @@
-"""Streams under late data, restarts, repeated batches and failures."""
+"""Streams under late data, restarts, repeated batches and failures.
+
+The broken payloads and the power cuts are made up for the tests.
+"""
 
 from functools import partial
 from pathlib import Path
@@ -94,6 +97,14 @@ def test_volume_totals_take_limited_batches_and_forget_old_windows(spark, replay
     assert feed.state_rows() == 2 and report.read(spark).count() == 4
 
 
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, replay):
+    settings = spark.conf.getAll
+    feed = Feed(replay, volumes.start_volume_totals, replay.table("report"))
+    feed.deliver(reading("a"))
+    assert "rocksdbPutCount" in feed.queries.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == settings
+
+
 def test_volume_totals_refuse_an_unknown_clock(replay):
     with pytest.raises(ValueError, match="clock"):
         Feed(replay, volumes.start_volume_totals, replay.table("report"), clock="sundial").deliver()
@@ -151,6 +162,13 @@ def test_routes_keep_open_windows_and_send_nothing_twice(spark, replay):
     assert [line[:10] for line in payloads(spark, critical)] == ["1704088803", "1704088804"]
 
 
+def test_a_clock_reset_to_before_the_epoch_still_counts_in_the_first_batch(spark, replay):
+    high_volume = replay.topic("high_volume")
+    feed = Feed(replay, alerts.start_alert_routing, replay.topic("critical"), high_volume)
+    feed.deliver(*["1969-12-31 23:59:51,HIGH,7"] * 3, alert(0))
+    assert payloads(spark, high_volume) == ["-10000000,7,3"]
+
+
 def test_the_routing_job_ends_when_either_route_ends(replay):
     feed = Feed(replay, alerts.start_alert_routing, replay.topic("one"), replay.topic("other"))
     run = StreamRun(f"{replay.folder}/progress", interval="1 second")
