@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pilotlight.functions.delimited import null_if_empty, unquote
 from pilotlight.functions.numbers import is_integer, is_number
 from pilotlight.operators import export_lines
 from pilotlight.operators.cleaning import Step, clean, parse_numbers, parse_periods
+from pilotlight.operators.joins import keep_matching
 from pilotlight.schema import END, ENERGY, MEASURES, METER, PERIOD, START
 from pilotlight.workspace import checkpoint
 
@@ -70,18 +72,27 @@ def file_audit(lines: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(lines: DataFrame) -> DataFrame:
-    """The meter periods for which the exports give more than one set of measures."""
-    period, measures = [METER, *PERIOD], F.struct(*MEASURES)
-    readings = parse_numbers(parse_periods(export_lines.by_header(lines)), MEASURES)
-    per_period = readings.dropna(subset=period).groupBy(*period)
-    variants = per_period.agg(
+    """The meter periods for which the exports give more than one set of measures.
+
+    Distinct counts multiply the rows that are shuffled, so a plain aggregation first finds the few
+    periods in which any measure varies.
+    """
+    period = [METER, *PERIOD]
+    typed = parse_numbers(parse_periods(export_lines.by_header(lines)), MEASURES)
+    readings = checkpoint(typed.select("file_name", *period, *MEASURES)).dropna(subset=period)
+    varies = (
+        (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+        for name in MEASURES
+    )
+    judged = readings.groupBy(*period).agg(reduce(or_, varies).alias("is_disputed"))
+    disputed = keep_matching(readings, judged.where("is_disputed"), period)
+    return disputed.groupBy(*period).agg(
         F.count("*").alias("line_count"),
-        F.count_distinct(measures).alias("variant_count"),
+        F.count_distinct(F.struct(*MEASURES)).alias("variant_count"),
         F.count_distinct("file_name").alias("file_count"),
         F.min(ENERGY).alias("min_energy"),
         F.max(ENERGY).alias("max_energy"),
     )
-    return variants.where(F.col("variant_count") > 1)
 
 
 def compare_chains(readings: DataFrame, chains: Mapping[str, Sequence[str | Step]]) -> DataFrame:

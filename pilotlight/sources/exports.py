@@ -33,6 +33,9 @@ DECLARED_SCHEMA = ", ".join(f"{name} string" for name in READING_FIELDS)
 MIN_PART_LINES = 4_000
 MAX_PART_LINES = 2_000_000
 
+# What Spark writes in a folder name for the empty text.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_declared(spark: SparkSession, path: str) -> DataFrame:
     """The reading's fields as text, bound by position whatever a header says."""
@@ -169,7 +172,8 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
 def _export_name(file_path: Column) -> Column:
     """The export to which a file belongs: its ``file_name=`` folder, or else its own name."""
     folder = F.substring_index(F.substring_index(file_path, "/file_name=", -1), "/", 1)
-    in_parts = F.when(file_path.contains("/file_name="), _unescape(_unescape(folder)))
+    name = F.when(folder == _EMPTY_PARTITION, "").otherwise(_unescape(_unescape(folder)))
+    in_parts = F.when(file_path.contains("/file_name="), name)
     return in_parts.otherwise(_unescape(F.substring_index(file_path, "/", -1)))
 
 

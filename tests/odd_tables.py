@@ -203,6 +203,7 @@ def _export_lines(rng):
         "office/a=b:wide.csv": ["commentaire", "", *reversed(declared), "num_pce"],
         "007": declared[:4],
         "nameless.csv.gz": ["a", "b"],
+        "": declared,
     }
     for name, names in headers.items():
         yield name, 1, ";".join(names)
