@@ -72,7 +72,7 @@ def with_running(
 
     layout = ArrayType(rows.select(*key, *order).schema)
     cuts = F.sort_array(constant(cut_list, layout))
-    sliced = _with_slice(rows, F.struct(*key, *order), cuts, len(cut_list))
+    sliced = with_slice(rows, _SLICE, F.struct(*key, *order), cuts, len(cut_list))
     own = _windowed(sliced, [*key, _SLICE], order, columns).alias("own")
     other = _other_slices(sliced, key, cuts, columns).alias("other")
     same = (F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in [*key, _SLICE])
@@ -85,6 +85,19 @@ def with_running(
     return joined.select(*(f"own.{name}" for name in rows.columns), *combined)
 
 
+def with_slice(
+    rows: DataFrame, name: str, position: Column, cuts: Column, cut_count: int
+) -> DataFrame:
+    """Add ``name``: how many of the sorted ``cuts`` lie below ``position``, by binary search."""
+    found = F.col(name)
+    searched = rows.withColumns({"_position": position, name: F.lit(0)})
+    # One projection per step stays in generated code, where a loop over an array would not.
+    for step in reversed(range(cut_count.bit_length())):
+        is_below = F.try_element_at(cuts, found + 2**step) < F.col("_position")
+        searched = searched.withColumn(name, found + F.when(is_below, 2**step).otherwise(0))
+    return with_columns_once(searched.drop("_position"), **{name: found})
+
+
 def _windowed(
     rows: DataFrame, partition: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
@@ -108,17 +121,6 @@ def _cut_points(
     return json.loads(probes.agg(cuts).first()[0])
 
 
-def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Number each row's slice by a binary search for its ``position`` among the ``cuts``."""
-    found = F.col(_SLICE)
-    searched = rows.withColumns({"_position": position, _SLICE: F.lit(0)})
-    # One projection per step stays in generated code, where a loop over an array would not.
-    for step in reversed(range(cut_count.bit_length())):
-        is_below = F.try_element_at(cuts, found + 2**step) < F.col("_position")
-        searched = searched.withColumn(_SLICE, found + F.when(is_below, 2**step).otherwise(0))
-    return with_columns_once(searched.drop("_position"), **{_SLICE: found})
-
-
 def _other_slices(
     sliced: DataFrame, key: Sequence[str], cuts: Column, columns: dict[str, Running]
 ) -> DataFrame:

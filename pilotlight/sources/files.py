@@ -43,6 +43,13 @@ class Files:
         finally:
             self._system.delete(own_folder, True)
 
+    def session_folder(self, parent: str) -> str:
+        """Make a new, randomly named folder inside ``parent`` that goes when the JVM exits."""
+        own_folder = self._path(f"{parent}/session-{uuid.uuid4().hex}")
+        self._system.mkdirs(own_folder)
+        self._system.deleteOnExit(own_folder)
+        return own_folder.toString()
+
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,21 +9,32 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pilotlight.session import session_settings
+from pilotlight.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ONE_PROCESS = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own JVM, and so see its files and memory."""
+    return _ONE_PROCESS.fullmatch(spark.sparkContext.master) is not None
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on the storage that every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a session on a single machine may leave that
-    unset, and then gets a temporary folder.
+    It lies under ``spark.checkpoint.dir``. Only a session in a single process may leave that
+    unset, and then gets a temporary folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not is_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pilotlight-"))
+        context.setCheckpointDir(folder or _session_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -44,6 +56,19 @@ def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet, for the length of the application.
+
+    For a large result this beats :func:`checkpoint`: the copy is smaller, later steps read only
+    the columns they need, and the shuffle files behind it are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = _session_folder(spark, shared_folder(spark))
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, mode="append", compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed."""
@@ -63,3 +88,7 @@ def computed(rows: DataFrame) -> Iterator[DataFrame]:
     with cached(rows):
         rows.count()
         yield rows
+
+
+def _session_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark, parent).session_folder(parent)
