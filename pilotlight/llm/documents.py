@@ -1,6 +1,8 @@
-"""Column expressions that several corpus operators share."""
+"""Identifying documents and their words, in a way that all corpus operators share."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,6 +21,21 @@ def key_columns(*content: Column | str) -> list[Column]:
     return [order.alias(KEY[0]), F.xxhash64("doc_id", *content).alias(KEY[1])]
 
 
+def one_row_each(
+    docs: DataFrame, wanted: DataFrame, *carried: Column | str, content: Sequence[str] = ("text",)
+) -> DataFrame:
+    """One whole row of ``docs`` per ``KEY`` in ``wanted``, plus the ``carried`` columns of that.
+
+    The row travels as a struct, so no name in it can clash. Wholly repeated rows shrink to one per
+    task before the shuffle, and other columns break ties, so that a rerun picks the same row.
+    """
+    whole = docs.select(*key_columns(*content), F.struct("*").alias("row"))
+    others = F.to_json(F.col("row").dropFields(*content))
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy(others))
+    single = whole.withColumn("place", place).where(F.col("place") == 1)
+    return single.join(wanted, list(KEY)).select("row.*", *carried)
+
+
 def words(text: Column | str) -> Column:
     """The runs of anything but ASCII white space; a null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)

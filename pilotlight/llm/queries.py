@@ -7,14 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.llm.language import fit_languages, identify_languages
+from pilotlight.llm.mixing import Census, Mix, take_census, weights_in_turn, words_taken
+from pilotlight.llm.near_dedup import near_duplicate_classes
+from pilotlight.llm.packing import pack
 from pilotlight.llm.quality import fit_quality, quality_score, text_statistics
+from pilotlight.llm.range_join import link_embeddings
+from pilotlight.llm.secret_examples import starter_findings
+from pilotlight.llm.secret_scan import find_secrets, fit_secret_model
 from pilotlight.llm.substring_dedup import remove_repeated_passages
 from pilotlight.llm.suffix_dedup import remove_repeated_bytes
+from pilotlight.llm.tokens import token_pieces, tokenizer_path
 from pilotlight.workspace import staged
 
 # Losing a good document costs more than keeping a bad one, so the bar lies below one half.
 GOOD_ENOUGH = 0.3
 
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the folder's tables."""
@@ -56,6 +66,44 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return packing_plan(read_table(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the standard mix takes from each document."""
+    census = take_census(read_table(spark, data_dir))
+    return words_taken(census, standard_mix(census))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place and verdict of every candidate. The report repeats no text, so it leaks nothing."""
+    found = find_secrets(read_table(spark, data_dir), fit_secret_model(starter_findings(spark)))
+    return found.select("doc_id", "start", "length", "score", "is_secret")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to those of its label with a cosine of 0.93 or more."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Pack documents with the standard tokenizer, giving a checksum in place of a piece's ids."""
+    pieces = token_pieces(docs, tokenizer_path(TOKENIZER), SEQUENCE_TOKENS, word_by_word=True)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def standard_mix(census: Census) -> Mix:
+    """Sources weigh 3, 1 and 2 in turn and share 150% of all words, none used more than twice."""
+    return Mix(weights_in_turn(census, 3, 1, 2), share=1.5, max_repeats=2)
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept from training, by its id's checksum. One without an id is not."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
