@@ -57,6 +57,13 @@ def with_declared_fields(lines: DataFrame) -> DataFrame:
     return with_fields(lines).withColumns(values).drop("fields")
 
 
+def with_placed_fields(lines: DataFrame) -> DataFrame:
+    """Add the reading's fields from the ``places`` that each row names, and its ``field_count``."""
+    values = {name: field_at(F.col("places")[i]) for i, name in enumerate(READING_FIELDS)}
+    values["field_count"] = F.size("fields")
+    return with_fields(lines).withColumns(values).drop("fields", "places")
+
+
 def by_position(lines: DataFrame) -> DataFrame:
     """The data lines with the reading's fields in declared order, whatever the header says."""
     return with_declared_fields(lines.where(is_data()))
@@ -72,6 +79,4 @@ def by_header(lines: DataFrame) -> DataFrame:
         field_places(F.col("line_text")).alias("places"),
         F.size(header_names(F.col("line_text"))).alias("header_width"),
     )
-    values = {name: field_at(F.col("places")[i]) for i, name in enumerate(READING_FIELDS)}
-    placed = with_fields(lookup(lines.where(is_data()), layouts, ["file_name"]))
-    return placed.withColumns({**values, "field_count": F.size("fields")}).drop("fields", "places")
+    return with_placed_fields(lookup(lines.where(is_data()), layouts, ["file_name"]))

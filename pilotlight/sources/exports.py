@@ -4,10 +4,11 @@ A path may be a file, a folder or a glob. A large export may come in parts, each
 inside a folder ``file_name=<name>``; its readings then bear that name.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pilotlight.operators import export_lines
@@ -15,19 +16,24 @@ from pilotlight.operators.cleaning import parse_numbers, parse_periods
 from pilotlight.operators.joins import lookup
 from pilotlight.schema import READING_FIELDS
 from pilotlight.session import shuffle_partitions
-from pilotlight.workspace import checkpoint, measured_checkpoint
+from pilotlight.sources import text_files
+from pilotlight.sources.tables import no_rows
+from pilotlight.workspace import checkpoint
 
-CSV_OPTIONS = {
+CSV_FORMAT = {
     "sep": export_lines.SEPARATOR,
-    "header": "true",
     "escape": '"',
-    "recursiveFileLookup": "true",
-    # A line with more fields than this fails the read, and the default is only 20480.
-    "maxColumns": "262144",
+    "header": True,
+    "recursiveFileLookup": True,
 }
 
-# Fields are declared as text: the cleaning steps parse them more strictly than the CSV reader.
-DECLARED_SCHEMA = ", ".join(f"{name} string" for name in READING_FIELDS)
+# Spark's CSV reader fails on a line with too many fields. Given a separator that no text holds,
+# it only skips headers and blank lines, and the fields are split off afterwards.
+_NONCHARACTERS = "\uffff\ufffe\ufdd0"
+_WHOLE_LINES = CSV_FORMAT | {"sep": _NONCHARACTERS, "quote": ""}
+_LINE_SCHEMA = "line_text string"
+
+_NUMBER_TYPES = ("int", "bigint", "decimal", "double")
 
 # Bounds on the lines in one part of a written export.
 MIN_PART_LINES = 4_000
@@ -39,7 +45,7 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def read_declared(spark: SparkSession, path: str) -> DataFrame:
     """The reading's fields as text, bound by position whatever a header says."""
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=DECLARED_SCHEMA)
+    return _declared_fields(spark.read.options(**_WHOLE_LINES).csv(path, _LINE_SCHEMA))
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -51,57 +57,59 @@ def stream_declared(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like :func:`read_declared`, as a stream that takes each file of ``folder`` once."""
-    reader = spark.readStream.options(**CSV_OPTIONS)
+    reader = spark.readStream.options(**_WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder, schema=DECLARED_SCHEMA)
+    return _declared_fields(reader.csv(folder, _LINE_SCHEMA))
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Any columns, named by one file's header and typed from all values, for exploring.
+    """Every column that any header names, in lower case, typed from all values; for exploring.
 
-    Jobs do not use this: it costs a second pass, and reads the id ``0042`` as the number 42.
-    A folder without files has the declared columns.
+    Files with the same header are inferred together, and the groups are united by name. Jobs do
+    not use this: it costs further passes, and reads the id ``0042`` as the number 42. A folder
+    without files has the declared columns.
     """
-    try:
-        return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return read_declared(spark, path)
-
-
-def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``file_name`` and ``header`` of each file that is not blank."""
-    lines = _text(spark, path).where((F.col("block") == 0) & _has_content())
-    header = F.min_by("line_text", "place").alias("header")
-    headers = lines.groupBy("file_path").agg(header)
+    files_by_header, headers = defaultdict(list), read_headers(spark, path)
+    for header, file_path in sorted(headers.select("header", "file_path").collect()):
+        files_by_header[header].append(text_files.literal_path(file_path))
+    if not files_by_header:
+        return _declared_fields(no_rows(spark, _LINE_SCHEMA))
+    commonest_first = sorted(files_by_header.values(), key=len, reverse=True)
+    readers = [_roomy_reader(spark, files) for files in commonest_first]
+    layouts = list(map(_inferred_types, readers, commonest_first))
+
+    def widened(layout: dict[str, str]) -> str:
+        kinds = ({other[name] for other in layouts if name in other} for name in layout)
+        return ", ".join(f"`{name}` {_widest(own)}" for name, own in zip(layout, kinds))
+
+    aligned = (
+        reader.csv(files, widened(layout))
+        for reader, files, layout in zip(readers, commonest_first, layouts)
+    )
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), aligned)
+
+
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path`` and ``file_name`` of each file, without opening any."""
+    files = text_files.list_files(spark, path)
+    return files.withColumn("file_name", _export_name(F.col("file_path")))
+
+
+def read_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_path``, ``header`` and ``file_name`` of each file that is not blank."""
+    headers = text_files.first_lines(spark, path).withColumnRenamed("line_text", "header")
     return headers.withColumn("file_name", _export_name(F.col("file_path")))
 
 
-def read_named(spark: SparkSession, path: str) -> DataFrame:
+def read_named(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file_name`` and the reading's fields as text, wherever each file's header names them."""
+    # Listing the lines before the headers leaves no newly arrived file without its header.
+    lines = spark.read.options(**_WHOLE_LINES).csv(path, _LINE_SCHEMA)
     places = export_lines.field_places(F.col("header")).alias("places")
-    declared = F.lit(list(range(len(READING_FIELDS))))
-    columns, width = [], len(READING_FIELDS)
-    while len(columns) < width:
-        # Listing the lines before the headers leaves no newly arrived file without its header.
-        columns = [f"_{place}" for place in range(width)]
-        schema = ", ".join(f"{name} string" for name in columns)
-        lines = spark.read.options(**CSV_OPTIONS).csv(path, schema=schema)
-        # Most files keep the declared order, so only the others need looking up.
-        layouts = read_headers(spark, path).select("file_path", places)
-        unusual, measured = measured_checkpoint(
-            layouts.where(F.col("places") != declared), width=F.max(F.array_max("places")) + 1
-        )
-        width = measured["width"] or 0
-
-    lines = lookup(lines.select("_metadata.file_path", *columns), unusual, ["file_path"])
-    values = (
-        F.get(F.array(*columns), F.coalesce(F.col("places")[i], F.lit(i))).alias(name)
-        for i, name in enumerate(READING_FIELDS)
-    )
-    return lines.select(_export_name(F.col("file_path")).alias("file_name"), *values)
+    layouts = read_headers(spark, path).select("file_path", "file_name", places)
+    placed = lookup(lines.select("_metadata.file_path", "line_text"), layouts, ["file_path"])
+    return export_lines.with_placed_fields(placed).select("file_name", *READING_FIELDS)
 
 
 @dataclass(frozen=True)
@@ -112,7 +120,7 @@ class ExportLines:
 
     def read(self, spark: SparkSession) -> DataFrame:
         # Places depend on how the files were split, so they are fixed before being used twice.
-        lines = checkpoint(_text(spark, self.path))
+        lines = checkpoint(text_files.read_lines(spark, self.path))
         last_line = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("block"))
         shift = (last_line - F.max("place")).alias("shift")
         shifts = lines.groupBy("file_path", "block").agg(shift)
@@ -143,7 +151,8 @@ def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     )
     content = headers.unionByName(parted.where(export_lines.is_data()), allowMissingColumns=True)
     # In quotes, a line of nothing but tabs keeps its value and is not taken for a blank one.
-    readable = F.when(_has_content(), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+    quoted = F.concat(F.lit('"'), text, F.lit('"'))
+    readable = F.when(text_files.has_content(), text).otherwise(quoted)
     (
         content.repartition(tasks, *part_key)
         .sortWithinPartitions(*part_key, "line_no")
@@ -154,19 +163,28 @@ def write_files(lines: DataFrame, folder: str, *subfolders: str) -> None:
     )
 
 
-def _has_content() -> Column:
-    """Whether the CSV reader sees a line at all: it skips those of spaces and control codes."""
-    return F.col("line_text").rlike(r"[^\x00-\x20]")
+def _declared_fields(lines: DataFrame) -> DataFrame:
+    return export_lines.with_declared_fields(lines).select(*READING_FIELDS)
 
 
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file, the split they were read in, and a ``place`` that counts up in it."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    )
+def _roomy_reader(spark: SparkSession, files: list[str]) -> DataFrameReader:
+    """A CSV reader that has room for the fields of the longest line in ``files``."""
+    (longest,) = spark.read.text(files).agg(F.max(F.octet_length("value"))).first()
+    return spark.read.options(**CSV_FORMAT, maxColumns=longest + 1)
+
+
+def _inferred_types(reader: DataFrameReader, files: list[str]) -> dict[str, str]:
+    table = reader.csv(files, inferSchema=True)
+    return {name.lower().replace("`", "``"): kind for name, kind in table.dtypes}
+
+
+def _widest(kinds: set[str]) -> str:
+    """A type that holds the values of all these inferred types."""
+    if len(kinds) == 1:
+        return next(iter(kinds))
+    if kinds == {"int", "bigint"}:
+        return "bigint"
+    return "double" if all(kind.startswith(_NUMBER_TYPES) for kind in kinds) else "string"
 
 
 def _export_name(file_path: Column) -> Column:

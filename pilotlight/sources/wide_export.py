@@ -11,7 +11,7 @@ from pilotlight.functions.numbers import parse_integer, parse_number
 from pilotlight.functions.times import gas_day, parse_iso_instant
 from pilotlight.operators import periods
 from pilotlight.schema import END, MEASURES, METER, PERIOD, READING_TYPE, START
-from pilotlight.sources.exports import CSV_OPTIONS
+from pilotlight.sources.exports import CSV_FORMAT
 
 _INDEXES = (periods.OPENING_INDEX, periods.CLOSING_INDEX)
 _FACTORS = (periods.PRESSURE_FACTOR, periods.CALORIFIC_VALUE, periods.CONVERSION_FACTOR)
@@ -27,6 +27,9 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
     periods.ROLLED_OVER: lambda text: text.try_cast("boolean"),
 }
 
+# A line with more fields than this fails the read.
+_MOST_FIELDS = 2**18
+
 
 @dataclass(frozen=True)
 class WideExport:
@@ -39,7 +42,8 @@ class WideExport:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        texts = spark.read.options(**CSV_OPTIONS).csv(self.path, enforceSchema=False)
+        reader = spark.read.options(**CSV_FORMAT, maxColumns=_MOST_FIELDS)
+        texts = reader.csv(self.path, enforceSchema=False)
         typed = texts.select(
             F.monotonically_increasing_id().alias(periods.ROW_ID),
             *(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()),

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pilotlight.analytics import period_checks, sketches
+from pilotlight.operators import cleaning
 from pilotlight.plans.catalog import all_queries
 from pilotlight.schema import PERIOD, READING_FIELDS
 from pilotlight.sources.recordings import meter_periods
@@ -153,9 +154,15 @@ def test_json_documents_hold_exactly_the_exported_lines(spark, data_dir, name):
     assert_same_rows(parsed, tuples(expected_table(data_dir, "fill_null_strings")))
 
 
-def test_inferring_types_keeps_every_line(spark, recorded):
-    found = tuples(QUERIES["csv_scan_inferred"](spark, recorded).select("num_pce"))
-    assert found == tuples(expected_table(recorded, "csv_scan_declared").select(["num_pce"]))
+def test_inferring_types_keeps_every_line_and_column(spark, recorded):
+    inferred = QUERIES["csv_scan_inferred"](spark, recorded)
+    assert inferred.columns == [*READING_FIELDS, "commentaire"]
+    texts = inferred.select(*(F.col(name).cast("string") for name in READING_FIELDS))
+    lines = dicts(expected_table(recorded, "bound_lines"))
+    assert_same_rows(
+        tuples(cleaning.clean(texts, ["periods", "numbers"])),
+        (tuple(map(line.get, READING_FIELDS)) for line in lines if line["binding"] == "header"),
+    )
 
 
 def test_every_document_gets_an_id_of_its_own(spark, data_dir):

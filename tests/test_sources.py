@@ -7,11 +7,11 @@ import pytest
 from pilotlight import workspace
 from pilotlight.operators.export_lines import DECLARED_HEADER
 from pilotlight.session import session_settings
-from pilotlight.sources import exports
+from pilotlight.sources import exports, text_files
 from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Batch
 from pilotlight.sources.topics import KafkaTopic, from_kafka, to_kafka
-from tests.compare import in_order, tuples
+from tests.compare import in_order, physical_plan, tuples
 from tests.rows import at, export_line, frame, write_export
 
 LINES = "file_name string, line_no long, line_text string"
@@ -38,6 +38,42 @@ def test_inference_loses_leading_zeros_and_the_declared_columns_keep_them(spark,
     assert tuples(exports.read_typed(spark, folder).select("num_pce", "energie")) == [("0042", 30)]
 
 
+def test_inference_binds_every_file_by_its_own_header(spark, tmp_path):
+    write_export(tmp_path, "a [1].csv", "1;300;2", "2;301;3", header="num_pce;energie;volume_brut")
+    write_export(tmp_path, "b.csv", "3;302;4", header="NUM_PCE;ENERGIE;VOLUME_BRUT")
+    write_export(tmp_path, "c.csv", "12345678901234;0.5;303", header="num_pce;volume_brut;energie")
+    folder = write_export(tmp_path, "d.csv", '5;"vu; ok"', header="num_pce;commentaire")
+    found = exports.read_inferred(spark, folder)
+    assert found.columns == ["num_pce", "energie", "volume_brut", "commentaire"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "double", "string"]
+    assert tuples(found) == [
+        (1, 300, 2, None),
+        (2, 301, 3, None),
+        (3, 302, 4, None),
+        (5, None, None, "vu; ok"),
+        (12345678901234, 303, 0.5, None),
+    ]
+
+
+@pytest.mark.parametrize("read", [exports.read_declared, exports.read_named, exports.read_inferred])
+def test_any_number_of_surplus_fields_is_ignored(spark, tmp_path, read):
+    folder = write_export(tmp_path, "a.csv", export_line("a") + ";x" * 300_000)
+    assert tuples(read(spark, folder).selectExpr("num_pce", "int(energie)")) == [("a", 30)]
+
+
+def test_headers_are_found_without_a_scan_wherever_arrow_reaches(spark, tmp_path, monkeypatch):
+    folder = write_export(tmp_path, "é 100%.csv", "header\r", "line", header=" \t")
+    opened = exports.read_headers(spark, folder)
+    assert "Scan text" not in physical_plan(opened)
+
+    def unreachable(uri):
+        raise OSError(f"no access to {uri}")
+
+    monkeypatch.setattr(text_files, "FileSystem", SimpleNamespace(from_uri=unreachable))
+    scanned = exports.read_headers(spark, folder)
+    assert tuples(scanned) == tuples(opened) and tuples(opened)[0][1:] == ("header", "é 100%.csv")
+
+
 def test_lines_and_headers_are_right_when_files_are_split(spark, tmp_path):
     lines = [export_line(number) if number % 9 else "" for number in range(300)]
     folder = write_export(tmp_path, "a.csv", *lines)
@@ -95,18 +131,19 @@ def test_kafka_rows_map_to_records_and_back(spark):
     assert tuples(to_kafka(found.select("payload"))) == [(None, None), (None, b"a")]
 
 
-def cluster_session(settings):
+def cluster_session(settings, master="yarn"):
     """A stand-in for a session on a cluster, which remembers its checkpoint folder."""
     folders = [None]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(cluster_session({}))
+        workspace.shared_folder(cluster_session({}, master))
     named = cluster_session({"spark.checkpoint.dir": "hdfs:///work"})
     assert workspace.new_folder(named, "job").startswith("hdfs:///work/job-")
 
