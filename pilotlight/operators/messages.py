@@ -38,13 +38,23 @@ def decode_notices(records: DataFrame, schema: str) -> DataFrame:
 def with_json_object(records: DataFrame, name: str, payload: Column, layout: str) -> DataFrame:
     """Add ``payload`` as the struct or map type ``layout``; null unless it is one JSON object."""
     # On its own, from_json ignores text after the object and gives a broken payload as a row of
-    # nulls. As the first of two array items, the payload has to be well-formed to its end.
-    wrapped = F.concat(F.lit("["), payload.cast("string"), F.lit(",null]"))
-    items = F.from_json(wrapped, f"array<{layout}>", _STRICT_JSON)
-    parsed = with_columns_once(records, **{name: items})
+    # nulls. As the first of two array items, the payload has to be well-formed to its end, unless
+    # it closes the array itself.
+    opened = F.concat(F.lit("["), payload.cast("string"))
+    closes_array = payload.cast("string").contains("]") & F.json_array_length(opened).isNotNull()
+    items = F.from_json(F.concat(opened, F.lit(",null]")), f"array<{layout}>", _STRICT_JSON)
+    parsed = with_columns_once(records, **{name: F.when(~closes_array, items)})
     return parsed.withColumn(name, F.when(F.size(name) == 2, F.get(name, 0)))
 
 
+def with_quoted_meter(records: DataFrame) -> DataFrame:
+    """Add the payload's meter id only where it is a JSON string, so not for a bare number."""
+    parsed = with_json_object(records, METER, F.col("payload"), f"struct<{METER}: variant>")
+    value = F.col(METER)[METER]
+    text = F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return with_columns_once(parsed, **{METER: text})
+
+
 def decode_readings(
     records: DataFrame,
     fields: Sequence[str] = READING_FIELDS,

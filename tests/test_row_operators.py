@@ -98,6 +98,13 @@ def test_only_one_whole_object_is_a_reading(either_mode):
     assert dict(zip(expected, found)) == expected
 
 
+def test_a_payload_cannot_pass_by_closing_a_bracket_that_it_never_opened(spark):
+    whole = '{"num_pce":"1","faults":[]}'
+    payloads = [whole, f"{whole},null] junk", f'{whole},{{"num_pce":"2"}}]']
+    decoded = messages.decode_readings(records(spark, payloads), [METER], well_formed_as="is_whole")
+    assert tuples(decoded.select("msg_id", "is_whole")) == [(0, True), (1, False), (2, False)]
+
+
 def test_notices_keep_microseconds(spark):
     schema = "code string, time timestamp"
     notices = messages.encode_notices(frame(spark, [("1", at(0.000001))], schema), "code")
