@@ -15,6 +15,9 @@ from pilotlight.operators.periods import CLOSING_INDEX, OPENING_INDEX, ROW_ID
 from pilotlight.schema import END, METER, START
 from pilotlight.workspace import checkpoint
 
+# An end with more meters than this is crowded, and they are handed out in lists of about this many.
+CROWD = 64
+
 _SIDE = ["junction", "closes"]
 
 
@@ -73,19 +76,44 @@ def _candidates(sought: DataFrame, intact: DataFrame) -> DataFrame:
 
     A crowded end, such as index 0 on a day when many dials were replaced, would pair every chain
     with every meter. A chain's fullest end therefore enters by its count alone, and the other ends
-    add the meters that it lacks.
+    add the meters that it lacks. Of the chains that seek the same crowded ends, only one, their
+    ``model``, looks at those meters.
     """
     sizes = intact.groupBy(*_SIDE).agg(
         F.count("*").alias("meter_count"), F.min(METER).alias("candidate")
     )
     contacts = checkpoint(salted_lookup(sought, sizes, _SIDE).dropna())
     fullest = last_per_key(contacts, ["chain_id"], ["meter_count"])
-
     others = contacts.join(fullest, ["chain_id", *_SIDE], "left_anti")
-    elsewhere = others.join(intact, _SIDE).select("chain_id", METER).distinct()
-    lacking = salted_lookup(elsewhere, fullest, ["chain_id"]).join(
-        intact, [*_SIDE, METER], "left_anti"
-    )
-    counted = fullest.join(lacking.groupBy("chain_id").count(), "chain_id", "left")
-    meter_count = (F.col("meter_count") + F.zeroifnull("count")).alias("meter_count")
-    return counted.select("chain_id", meter_count, "candidate")
+    is_crowded = F.col("meter_count") > CROWD
+
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *_SIDE)) for half in range(2))
+    crowds = others.where(is_crowded).groupBy("chain_id").agg(F.array(*halves).alias("crowds"))
+    alike = fullest.join(crowds, "chain_id")
+    models = with_group_value(alike, [*_SIDE, "crowds"], "model", F.min, F.col("chain_id"))
+    chains = fullest.join(models.select("chain_id", "model"), "chain_id", "left")
+    chains = checkpoint(chains.withColumn("model", F.coalesce("model", "chain_id")))
+
+    is_model = F.col("chain_id") == F.col("model")
+    visits = salted_lookup(others, chains.select("chain_id", "model"), ["chain_id"])
+    met = _with_meters(visits.where(is_model | ~is_crowded), intact).groupBy("chain_id", METER)
+    found = salted_lookup(met.agg(F.max(is_crowded).alias("is_shared")), chains, ["chain_id"])
+    lacking = checkpoint(found.join(intact, [*_SIDE, METER], "left_anti"))
+
+    shared = lacking.where("is_shared").select("model", METER)
+    own = lacking.join(shared, ["model", METER], "left_anti").groupBy("chain_id").count()
+    shared_counts = shared.groupBy("model").agg(F.count("*").alias("shared"))
+    counted = salted_lookup(chains, shared_counts, ["model"]).join(own, "chain_id", "left")
+    meter_count = F.col("meter_count") + F.zeroifnull("shared") + F.zeroifnull("count")
+    return counted.select("chain_id", meter_count.alias("meter_count"), "candidate")
+
+
+def _with_meters(visits: DataFrame, intact: DataFrame) -> DataFrame:
+    """A row per visit and meter at its end. Neither side of a crowded end meets in one task."""
+    list_count = F.ceil(F.col("meter_count") / CROWD)
+    sized = with_group_value(intact, _SIDE, "meter_count", F.sum, F.lit(1))
+    list_no = F.pmod(F.xxhash64(METER), list_count).alias("list_no")
+    lists = sized.groupBy(*_SIDE, list_no).agg(F.collect_list(METER).alias("meters"))
+    every_list = F.explode(F.sequence(F.lit(0), list_count - 1))
+    wanted = checkpoint(visits.withColumn("list_no", every_list))
+    return salted_lookup(wanted, lists, [*_SIDE, "list_no"]).withColumn(METER, F.explode("meters"))

@@ -1,20 +1,17 @@
 """At most one event per key within a waiting time.
 
 Whether an event passes depends on the last one that did, which looks like a walk through all of
-a key's events in one task. Instead, time is cut into blocks that are worked on in parallel:
-
-1. Each block works out, for every event at which the walk could enter it, where it would leave.
-2. Each key follows only those few routes, from block to block, to find the true entries.
-3. Each block walks from its true entry and returns the events that pass.
-
-Events at the same instant come as one row, so the clock's resolution limits what a block holds
-however many events a key has.
+a key's events in one task. Instead every event stays a row and points to the one that would pass
+next if it did. Starting from the events that are sure to pass, those pointers are followed and
+doubled in length, so a storm that lasts ``n`` waits takes ``log2(n)`` passes, however dense it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WAITS_PER_BLOCK = 24
+from pilotlight.operators.joins import salted_lookup
+from pilotlight.operators.running import max_before, min_after, sum_before, with_running
+from pilotlight.workspace import measured_checkpoint
 
 
 def throttle(events: DataFrame, key: str, wait: int) -> DataFrame:
@@ -25,16 +22,17 @@ def throttle(events: DataFrame, key: str, wait: int) -> DataFrame:
     ``event_id``, and counts the events held back since the previous pass (``held_before``) and
     until the next (``held_after``).
     """
-    blocks = _blocks(events, key, wait)
-    entries = _true_entries(blocks, key, wait)
-    # A block's row can be large, so this side must never be broadcast.
-    entered = blocks.hint("merge").join(entries, [key, "block"])
-    passed = entered.select(key, "offset", "key_count", F.inline(_walk_from(F.col("opens_at"))))
-
-    rank, in_order = F.col("offset") + F.col("before"), Window.partitionBy(key).orderBy("instant")
+    leads_on = F.count_if(F.col("is_new") & F.col("next").isNotNull())
+    marked, found = measured_checkpoint(_linked(events, key, wait), open_ends=leads_on)
+    while found["open_ends"]:
+        marked, found = measured_checkpoint(_doubled(marked, key), open_ends=leads_on)
+
+    # The clock limits how many events of a key pass, so these may share a window.
+    totals = marked.groupBy(key).agg(F.sum("event_count").alias("key_count"))
+    rank, in_order = F.col("rank"), Window.partitionBy(key).orderBy("instant")
     previous = F.coalesce(F.lag(rank).over(in_order), F.lit(-1))
     following = F.coalesce(F.lead(rank).over(in_order), F.col("key_count"))
-    return passed.select(
+    return totals.join(marked.where("passes"), key).select(
         key,
         "instant",
         "event_id",
@@ -43,79 +41,39 @@ def throttle(events: DataFrame, key: str, wait: int) -> DataFrame:
     )
 
 
-def _blocks(events: DataFrame, key: str, wait: int) -> DataFrame:
-    """One row per key and block, whose ``events`` each point to the ``next`` that could pass."""
-    instant = F.col("instant")
-    in_order = Window.partitionBy(key, "block").orderBy("instant")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    until_open = in_order.rangeBetween(Window.unboundedPreceding, wait - 1)
-    linked = events.withColumn("block", instant - F.pmod(instant, wait * WAITS_PER_BLOCK)).select(
-        "*",
-        (F.sum("event_count").over(so_far) - F.col("event_count")).alias("before"),
-        F.count("*").over(until_open).cast("int").alias("next"),
-    )
-    event = F.struct("instant", "event_id", "before", "next")
-    return linked.groupBy(key, "block").agg(
-        F.sort_array(F.collect_list(event)).alias("events"),
-        F.sum("event_count").alias("block_count"),
-    )
-
-
-def _routes(wait: int) -> Column:
-    """For each event at which the walk can leave a block, the latest entry that leads there."""
-    events = F.col("events")
-
-    def hop(at: Column, _: Column) -> Column:
-        return F.when(events[at]["next"] < F.size(events), events[at]["next"]).otherwise(at)
-
-    def route(entry: Column) -> Column:
-        last = F.aggregate(F.sequence(F.lit(1), F.lit(WAITS_PER_BLOCK)), entry, hop)
-        return F.struct(
-            events[entry]["instant"].alias("entry"), events[last]["instant"].alias("exit")
-        )
+def _linked(events: DataFrame, key: str, wait: int) -> DataFrame:
+    """Each event with its ``rank``, the ``next`` after its wait, and whether it surely ``passes``.
 
-    # A wait begun in an earlier block ends within this block's first wait.
-    early = F.size(F.filter(events, lambda event: event["instant"] < F.col("block") + wait))
-    return F.transform(F.sequence(F.lit(0), F.least(early, F.size(events) - 1)), route)
-
-
-def _true_entries(blocks: DataFrame, key: str, wait: int) -> DataFrame:
-    """For each block in which an event passes, when the wait running into it ends."""
-    routes, whole_key = F.col("routes"), Window.partitionBy(key)
-    block_count = F.col("block_count")
-
-    def is_latest_entry(route: Column, place: Column) -> Column:
-        return ~route["exit"].eqNullSafe(F.get(routes, place + 1)["exit"])
-
-    def follow(taken: Column, route: Column) -> Column:
-        opens_at = F.coalesce(F.try_element_at(taken, F.lit(-1))["exit"] + wait, route["block"])
-        step = F.array_append(taken, route.withField("entry", opens_at))
-        return F.when(route["entry"] >= opens_at, step).otherwise(taken)
-
-    summaries = blocks.select(key, "block", "block_count", _routes(wait).alias("routes"))
-    summaries = summaries.withColumn("routes", F.filter(routes, is_latest_entry)).select(
-        "*",
-        (F.sum(block_count).over(whole_key.orderBy("block")) - block_count).alias("offset"),
-        F.sum(block_count).over(whole_key).alias("key_count"),
+    The end of each wait is sorted in among the events, and looks ahead to the first one from there.
+    """
+    instant, is_event = F.col("instant"), F.col("is_event")
+    both = events.withColumn("is_event", F.explode(F.lit([True, False])))
+    placed = with_running(
+        both.withColumn("time", F.when(is_event, instant).otherwise(instant + wait)),
+        [key],
+        ["time", "is_event"],
+        rank=sum_before(F.when(~is_event, F.col("event_count"))),
+        previous=max_before(F.when(~is_event, instant)),
+        next=min_after(F.when(is_event, instant)),
     )
-    route = F.struct("entry", "exit", "block", "offset", "key_count")
-    per_key = (
-        summaries.select("*", F.inline(routes))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(route)).alias("routes"))
+    follows_a_lull = ~(instant < F.col("previous") + wait).eqNullSafe(True)
+    return placed.where(~is_event).select(
+        *events.columns,
+        F.zeroifnull("rank").alias("rank"),
+        "next",
+        F.col("next").alias("leap"),
+        follows_a_lull.alias("passes"),
+        follows_a_lull.alias("is_new"),
     )
-    taken = per_key.select(key, F.inline(F.aggregate(routes, F.slice(routes, 1, 0), follow)))
-    return taken.select(key, "block", "offset", "key_count", F.col("entry").alias("opens_at"))
-
 
-def _walk_from(opens_at: Column) -> Column:
-    """The events of a block that pass if the running wait ends at ``opens_at``."""
-    events = F.col("events")
 
-    def extend(path: Column, _: Column) -> Column:
-        following = F.get(events, F.element_at(path, -1)["next"])
-        return F.when(following.isNull(), path).otherwise(F.array_append(path, following))
-
-    skipped = F.size(F.filter(events, lambda event: event["instant"] < opens_at))
-    start = F.slice(events, skipped + 1, 1)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(WAITS_PER_BLOCK)), start, extend)
+def _doubled(marked: DataFrame, key: str) -> DataFrame:
+    """Let the events pass to which a passing one leaps, and make every ``leap`` twice as long."""
+    reached = marked.where("passes").select(key, "leap", F.lit(True)).distinct()
+    onward = marked.select(key, "instant", "leap").toDF(key, "leap", "further")
+    joined = salted_lookup(marked, onward, [key, "leap"]).join(
+        reached.toDF(key, "instant", "is_reached"), [key, "instant"], "left"
+    )
+    is_new = F.col("is_reached").isNotNull() & ~F.col("passes")
+    changes = {"leap": F.col("further"), "passes": F.col("passes") | is_new, "is_new": is_new}
+    return joined.withColumns(changes).select(marked.columns)

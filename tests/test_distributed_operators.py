@@ -6,14 +6,16 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pilotlight.analytics import id_recovery
 from pilotlight.operators import joins
 from pilotlight.operators.components import connected_components
 from pilotlight.operators.running import max_before, min_after, sum_before, with_running
 from pilotlight.operators.spans import event_spans, number_runs
 from pilotlight.operators.throttle import throttle
 from pilotlight.session import session_settings
+from pilotlight.workspace import measured_checkpoint
 from tests.compare import in_order, physical_plan, tuples
-from tests.rows import at, frame
+from tests.rows import at, frame, periods
 
 # Settings under which small test data is partitioned as large data would be.
 AS_IF_LARGE = {
@@ -141,6 +143,52 @@ def test_throttle_equals_a_loop(spark, wait):
     assert tuples(throttle(rows, "key", wait)) == in_order(map(tuple, passed))
 
 
+def test_a_storm_of_one_key_is_never_gathered(spark, monkeypatch):
+    storm = spark.range(40_000, numPartitions=8).selectExpr(
+        "'one' AS key", "id AS instant", "id AS event_id", "1L AS event_count"
+    )
+    shares = []
+
+    def watched(rows, **metrics):
+        assert "collect_list" not in physical_plan(rows)
+        kept, measured = measured_checkpoint(rows, **metrics)
+        shares.append(largest_share(kept))
+        return kept, measured
+
+    monkeypatch.setattr("pilotlight.operators.throttle.measured_checkpoint", watched)
+    with session_settings(spark, AS_IF_LARGE):
+        passed = tuples(throttle(storm, "key", 9_000).select("instant"))
+    assert passed == [(instant,) for instant in range(0, 40_000, 9_000)] and max(shares) < 0.35
+
+
+def test_chains_between_two_crowded_junctions_share_one_count(spark, monkeypatch):
+    def period(meter, number, opening=0.0, closing=0.0):
+        return {
+            "num_pce": meter,
+            "date_debut_consommation": at(days=number),
+            "date_fin_consommation": at(days=number + 1),
+            "ard_index_brut_valeur_index": opening,
+            "arf_index_brut_valeur_index": closing,
+        }
+
+    rows = [period(f"meter {n}", 0) for n in range(300)]
+    rows += [period(f"meter {n}", 3) for n in range(200, 400)]
+    for middle in map(float, range(1, 151)):
+        rows += [period("1E+9", 1, closing=middle), period("1E+9", 2, opening=middle)]
+    rows += [period(meter, 1, 5.0, closing=1.0) for meter in ("meter 0", "meter 399", "another")]
+
+    paired, with_meters = [], id_recovery._with_meters
+
+    def watched(*given):
+        paired.append(with_meters(*given))
+        return paired[-1]
+
+    monkeypatch.setattr(id_recovery, "_with_meters", watched)
+    recovered = id_recovery.recover_mangled_ids(periods(spark, rows))
+    assert tuples(recovered.groupBy("candidate_count").count()) == [(400, 298), (401, 2)]
+    assert paired[0].count() == 203
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_run(spark):
     seconds = [0, 29, 59, 89.000001, 90, 200]
     events = frame(spark, (("a", at(second)) for second in seconds), "key string, time timestamp")
