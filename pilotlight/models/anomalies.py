@@ -6,97 +6,141 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pilotlight.analytics.period_checks import ENERGY_TOLERANCE, INDEX_TOLERANCE, dial_advance
-from pilotlight.analytics.series import by_date, daily_series
+from pilotlight.analytics.series import by_date
 from pilotlight.functions.identifiers import names_one_meter
+from pilotlight.operators.dedup import last_per_key
 from pilotlight.operators.joins import lookup
 from pilotlight.operators.periods import (
-    CLOSING_INDEX,
     CONVERSION_FACTOR,
+    DAY_COUNT,
     ESTIMATED,
-    OPENING_INDEX,
+    FIRST_GAS_DAY,
     QUALITY,
-    ROLLED_OVER,
+    ROW_ID,
+    VERSION_ORDER,
+    covered_days,
 )
 from pilotlight.operators.running import sum_before, with_running
-from pilotlight.schema import ENERGY, METER
-from pilotlight.workspace import checkpoint, measured_checkpoint
+from pilotlight.schema import ENERGY, METER, RAW_VOLUME
+from pilotlight.workspace import checkpoint
 
-MIN_READINGS = 14
+MIN_DAYS = 14
+
+SIGNALS = (
+    "level_drop",
+    "erratic_use",
+    "spikes",
+    "stalled_days",
+    "dial_mismatches",
+    "energy_mismatches",
+    "estimates",
+    "missing_days",
+)
 
 # Added to relative volumes before taking logarithms, so that a day at zero is far off but finite.
 _FLOOR = 0.1
 
 
-def meter_signals(periods: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """Warning signs per daily meter, each zero or near it for a sound one.
+def meter_signals(periods: DataFrame) -> DataFrame:
+    """Warning signs per meter that has a usable reading, each zero or near it for a sound one.
 
-    Volumes are set against the meter's own mean for that weekday and against what all meters did
-    on that day, so that neither size, kind of site nor weather counts as a sign. Empty and mangled
-    ids are left out: they mix the readings of many meters, and name none that could be visited.
+    Daily rates are set against the meter's own mean and against what the daily meters did on those
+    days, so that neither size, kind of site nor weather counts as a sign. Empty and mangled ids
+    are left out: they mix the readings of many meters, and name none that could be visited.
     """
-    volume = F.col("volume")
-    checked = OPENING_INDEX, CLOSING_INDEX, ROLLED_OVER, ENERGY, CONVERSION_FACTOR, QUALITY
-    usual = F.avg(volume).over(Window.partitionBy(METER, F.weekday("gas_day")))
-    billed = volume * F.col(CONVERSION_FACTOR)
-    described = daily_series(periods.where(names_one_meter(F.col(METER))), *checked).select(
-        METER,
-        "day_no",
-        F.try_divide(volume, usual).alias("relative"),
-        F.ntile(3).over(by_date()).alias("third"),
-        (volume == 0).alias("is_zero"),
-        (F.abs(volume - dial_advance()) > INDEX_TOLERANCE).alias("is_off_dial"),
-        (F.abs(F.col(ENERGY) - billed) > ENERGY_TOLERANCE).alias("is_misbilled"),
-        (F.col(QUALITY) == ESTIMATED).alias("is_estimated"),
+    rate, is_daily = F.col("rate"), F.col("is_daily")
+    usual = F.avg(rate).over(Window.partitionBy(METER, F.when(is_daily, F.weekday("gas_day"))))
+    days = checkpoint(
+        _meter_days(periods).withColumns(
+            {"relative": F.try_divide(rate, usual), "third": F.ntile(3).over(by_date())}
+        )
+    )
+    witnesses = F.when(is_daily, F.col("relative")), F.col("relative")
+    typical = F.coalesce(*(F.percentile_approx(relative, 0.5) for relative in witnesses))
+    weather = days.groupBy("day_no").agg(typical.alias("common"))
+    common = F.avg("common").over(Window.partitionBy(METER, ROW_ID))
+    compared = lookup(days, weather, ["day_no"]).withColumn(
+        "surprise", F.log((F.col("relative") + _FLOOR) / (common + _FLOOR))
     )
-    readings = checkpoint(described)
-    weather = readings.groupBy("day_no").agg(F.percentile_approx("relative", 0.5).alias("common"))
-    surprise = F.log((F.col("relative") + _FLOOR) / (F.col("common") + _FLOOR))
 
     def share(condition: Column | str) -> Column:
         return F.count_if(condition) / F.count("*")
 
     def level_in(third: int) -> Column:
-        return F.avg(F.when(F.col("third") == third, surprise))
+        return F.avg(F.when(F.col("third") == third, F.col("surprise")))
 
     days_spanned = F.max("day_no") - F.min("day_no") + 1
-    per_meter = lookup(readings, weather, ["day_no"]).groupBy(METER)
-    signals = per_meter.agg(
-        F.count("*").alias("reading_count"),
+    return compared.groupBy(METER).agg(
+        F.count("*").alias("day_count"),
+        (share(is_daily) > 0.5).alias("is_read_daily"),
         F.zeroifnull(level_in(1) - level_in(3)).alias("level_drop"),
-        F.zeroifnull(F.stddev_pop(surprise)).alias("erratic_use"),
-        share(surprise > log(2)).alias("spikes"),
-        share("is_zero").alias("stalled_days"),
+        F.zeroifnull(F.stddev_pop("surprise")).alias("erratic_use"),
+        share(F.col("surprise") > log(2)).alias("spikes"),
+        share(rate == 0).alias("stalled_days"),
         share("is_off_dial").alias("dial_mismatches"),
         share("is_misbilled").alias("energy_mismatches"),
         share("is_estimated").alias("estimates"),
         (1 - F.count("*") / days_spanned).alias("missing_days"),
     )
-    return signals.where(F.col("reading_count") >= min_readings)
 
 
-def anomaly_scores(periods: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """The meters of :func:`meter_signals` with a ``score``, its ``main_signal`` and a ``place``.
+def anomaly_scores(periods: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
+    """Every id that names one meter, with a ``score``, its ``main_signal`` and a ``place``.
 
-    What is normal is learnt from all meters. Each signal counts by the standard deviations that it
-    lies above their median, and the score is the Euclidean length of those excesses.
+    What is normal is learnt apart for meters that are read daily and for the others. Each signal
+    counts by the standard deviations that it lies above their median, and the score is the
+    Euclidean length of those excesses. Under ``min_days`` of readings are thin evidence: such a
+    meter ``has_short_history``, sets no norm, and its score shrinks with its days, to 0 for none.
     """
-    unscored = meter_signals(periods, min_readings)
-    names = unscored.columns[2:]
-    signals, fleet = measured_checkpoint(
-        unscored,
-        medians=F.array(*(F.percentile_approx(name, 0.5, 1000) for name in names)),
-        spreads=F.array(*(F.stddev_pop(name) for name in names)),
+    signals = checkpoint(meter_signals(periods))
+    peers = signals.where(F.col("day_count") >= min_days).groupBy("is_read_daily")
+    norms = peers.agg(
+        F.array(*(F.percentile_approx(name, 0.5, 1000) for name in SIGNALS)).alias("medians"),
+        F.array(*(F.stddev_pop(name) for name in SIGNALS)).alias("spreads"),
+    )
+    meters = periods.select(METER).where(names_one_meter(F.col(METER))).distinct()
+    described = meters.join(lookup(signals, norms, ["is_read_daily"]), METER, "left")
+
+    def excess(place: int) -> Column:
+        above = F.col(SIGNALS[place]) - F.col("medians")[place]
+        return F.greatest(F.try_divide(above, F.col("spreads")[place]), F.lit(0.0))
+
+    excesses = [excess(place) for place in range(len(SIGNALS))]
+    evidence = F.least(F.col("day_count") / min_days, F.lit(1.0))
+    score = evidence * F.sqrt(sum(size * size for size in excesses))
+    named = (
+        F.struct(size.alias("size"), F.lit(name).alias("name"))
+        for size, name in zip(excesses, SIGNALS)
+    )
+    scored = described.fillna({"day_count": 0}).select(
+        METER,
+        score.alias("score"),
+        F.when(score > 0, F.greatest(*named)["name"]).alias("main_signal"),
+        (F.col("day_count") < min_days).alias("has_short_history"),
+        "is_read_daily",
+        "day_count",
+        *SIGNALS,
     )
-    excesses = {
-        name: F.greatest(F.try_divide(F.col(name) - median, F.lit(spread)), F.lit(0.0))
-        for name, median, spread in zip(names, fleet["medians"], fleet["spreads"])
-    }
-    score = F.sqrt(sum(excess * excess for excess in excesses.values()))
-    named = (F.struct(excesses[name].alias("size"), F.lit(name).alias("name")) for name in names)
-    strongest = F.greatest(*named)
-    scored = signals.withColumns(
-        {"score": score, "descending": -score, "main_signal": F.when(score > 0, strongest["name"])}
+    descending = scored.withColumn("descending", -F.col("score"))
+    ranked = with_running(descending, [], ["descending", METER], ahead=sum_before(F.lit(1)))
+    return ranked.select(METER, (F.zeroifnull("ahead") + 1).alias("place"), *scored.columns[1:])
+
+
+def _meter_days(periods: DataFrame) -> DataFrame:
+    """A row per meter and gas day, from the latest version of the shortest period over it."""
+    volume = F.col(RAW_VOLUME)
+    dated = periods.where(names_one_meter(F.col(METER)) & (F.col(DAY_COUNT) >= 1))
+    is_misbilled = F.abs(F.col(ENERGY) - volume * F.col(CONVERSION_FACTOR)) > ENERGY_TOLERANCE
+    versions = dated.dropna(subset=[FIRST_GAS_DAY]).select(
+        METER,
+        F.explode(covered_days()).alias("gas_day"),
+        (-F.col(DAY_COUNT)).alias("shortness"),
+        *VERSION_ORDER,
+        (volume / F.col(DAY_COUNT)).alias("rate"),
+        (F.col(DAY_COUNT) == 1).alias("is_daily"),
+        (F.abs(volume - dial_advance()) > INDEX_TOLERANCE).alias("is_off_dial"),
+        is_misbilled.alias("is_misbilled"),
+        (F.col(QUALITY) == ESTIMATED).alias("is_estimated"),
     )
-    ranked = with_running(scored, [], ["descending", METER], ahead=sum_before(F.lit(1)))
-    place = (F.zeroifnull("ahead") + 1).alias("place")
-    return ranked.select(METER, place, "score", "main_signal", "reading_count", *names)
+    latest = last_per_key(versions, [METER, "gas_day"], ["shortness", *VERSION_ORDER])
+    return latest.where(F.col("rate") >= 0).withColumn("day_no", F.unix_date("gas_day"))

@@ -43,6 +43,11 @@ def runs_forward() -> Column:
     return F.col(END) > F.col(START)
 
 
+def covered_days() -> Column:
+    """The gas days of a period that lasts at least one."""
+    return F.sequence(FIRST_GAS_DAY, F.date_add(FIRST_GAS_DAY, F.col(DAY_COUNT) - 1))
+
+
 def daily_versions(periods: DataFrame) -> DataFrame:
     """Every version of a one-day period of a known meter, with its ``gas_day``."""
     daily = periods.where(F.col(DAY_COUNT) == 1).dropna(subset=[METER, FIRST_GAS_DAY])

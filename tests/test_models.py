@@ -191,11 +191,29 @@ def test_faulty_meters_rank_first_whatever_their_size_and_the_weather(spark):
     bypassed = [volume * (1 if number < 35 else 0.6) for number, volume in enumerate(series(5))]
     stuck = [0 if 25 < number < 37 else volume for number, volume in enumerate(series(900))]
     faulty = daily("bypassed", bypassed) + daily("stuck", stuck)
-    unrated = daily("brief", [0] * 13) + daily("7,38150E+12", stuck)
-    given = periods(spark, sound + faulty + unrated)
+    thin = daily("brief", series(3)[:4]) + [{"num_pce": "undated"}]
+    given = periods(spark, sound + faulty + thin + daily("7,38150E+12", stuck))
     scores = dicts(anomalies.anomaly_scores(given).orderBy("place"))
 
-    assert [row["place"] for row in scores] == list(range(1, 62))
+    assert [row["place"] for row in scores] == list(range(1, 64))
+    assert {row["num_pce"] for row in scores if row["has_short_history"]} == {"brief", "undated"}
     leaders = {row["num_pce"]: row["main_signal"] for row in scores[:2]}
     assert leaders == {"bypassed": "level_drop", "stuck": "stalled_days"}
     assert scores[1]["score"] > 3 * scores[2]["score"]
+
+
+def test_a_tampered_monthly_meter_ranks_first(spark):
+    rng, season = random.Random(5), (1.0, 0.8, 0.5)
+
+    def monthly(meter, *factors):
+        shares = (cold * factor for cold, factor in zip(season, factors))
+        volumes = (300 * share * rng.uniform(0.9, 1.1) for share in shares)
+        months = enumerate(volumes)
+        return [daily(meter, [volume], 30 * n, nb_jours_gaziers=30)[0] for n, volume in months]
+
+    rows = monthly("tampered", 1, 1, 0.4)
+    for number in range(30):
+        rows += monthly(f"monthly {number}", 1, 1, 1)
+        rows += daily(f"daily {number}", [season[n // 30] * rng.uniform(9, 11) for n in range(90)])
+    scores = dicts(anomalies.anomaly_scores(periods(spark, rows)).orderBy("place"))
+    assert len(scores) == 61 and scores[0]["num_pce"] == "tampered"
