@@ -50,3 +50,15 @@ def hundredths(value: Column | str) -> Column:
     cannot overflow a sum and fail the job.
     """
     return F.rint(F.round(value, 2) * 100)
+
+
+def signed_sum(value: Column, sign: Column) -> Column:
+    """Aggregate values that a ``sign`` of -1 takes back again; null if none is left.
+
+    Decimals make taking back exact. Wild values are summed apart, so that they leave no trace.
+    """
+    is_wild = F.abs(value) >= 1e15
+    tame = F.sum(F.when(~is_wild, (sign * value).cast("decimal(27,12)"))).cast("double")
+    wild = F.when(F.sum(F.when(is_wild, sign)) > 0, F.sum(F.when(is_wild, sign * value)))
+    any_left = F.sum(F.when(value.isNotNull(), sign)) > 0
+    return F.when(any_left, F.zeroifnull(tame) + F.zeroifnull(wild))

@@ -3,12 +3,13 @@
 Windows are aligned to the epoch and exclude their end. A row without a time joins none.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.functions.times import DAY, plus_seconds, window_label
+from pilotlight.functions.times import DAY, MICROS_PER_SECOND, plus_seconds, window_label
 from pilotlight.schema import CONVERTED_VOLUME, METER, RAW_VOLUME
 
 # Volumes are reported every five seconds. A code is in a burst above two alerts in ten seconds.
@@ -21,8 +22,7 @@ BURST_THRESHOLD = 2
 REPORT_KEY = ("interval_timestamp", "pce")
 REPORT_COLUMNS = (*REPORT_KEY, "total_volume")
 
-# Exactly 2000 years, which keeps the date and the alignment of any window that divides a week.
-_WATERMARK_SHIFT = 730_485 * DAY
+_TWO_MILLENNIA = 730_485 * DAY
 
 
 def combined_volume() -> Column:
@@ -30,10 +30,12 @@ def combined_volume() -> Column:
     return F.col(RAW_VOLUME) + F.col(CONVERTED_VOLUME)
 
 
-def volume_totals(readings: DataFrame, time: str, window: str = VOLUME_WINDOW) -> DataFrame:
-    """``record_count`` and ``total_volume`` per tumbling ``window`` of ``time`` and meter."""
+def volume_totals(
+    readings: DataFrame, time: str, window: str = VOLUME_WINDOW, *others: Column
+) -> DataFrame:
+    """``record_count``, ``total_volume`` and ``others`` per ``window`` of ``time`` and meter."""
     return readings.groupBy(F.window(time, window), METER).agg(
-        F.count("*").alias("record_count"), F.sum(combined_volume()).alias("total_volume")
+        F.count("*").alias("record_count"), F.sum(combined_volume()).alias("total_volume"), *others
     )
 
 
@@ -57,14 +59,13 @@ def closed_alert_counts(alerts: DataFrame, window: str, lateness: str) -> DataFr
     """:func:`alert_counts` of a stream, each final once an alert comes ``lateness`` past its end.
 
     Spark's watermark starts at 1970 and would drop older alerts even when they are not late. The
-    count therefore runs 2000 years ahead, which shows in a query's progress but not in its rows.
+    count therefore runs a whole number of windows, about 2000 years, ahead. That shows in a
+    query's progress but not in its rows.
     """
-    shifted = alerts.withColumn("alert_time", plus_seconds("alert_time", _WATERMARK_SHIFT))
+    shift = _whole_windows(alerts.sparkSession, _TWO_MILLENNIA, window)
+    shifted = alerts.withColumn("alert_time", plus_seconds("alert_time", shift))
     counts = alert_counts(shifted.withWatermark("alert_time", lateness), window)
-    bounds = (
-        plus_seconds(f"window.{bound}", -_WATERMARK_SHIFT).alias(bound)
-        for bound in ("start", "end")
-    )
+    bounds = (plus_seconds(f"window.{bound}", -shift).alias(bound) for bound in ("start", "end"))
     return counts.withColumn("window", F.struct(*bounds))
 
 
@@ -77,3 +78,11 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     """Replace the ``window`` struct by leading ``window_start`` and ``window_end`` columns."""
     bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
     return rows.select(*bounds, *(name for name in rows.columns if name != "window"))
+
+
+def _whole_windows(spark: SparkSession, seconds: int, window: str) -> int:
+    """The most whole seconds up to ``seconds`` that are a multiple of the duration ``window``."""
+    epoch = spark.sql("VALUES (timestamp_seconds(0)) AS epoch(instant)")
+    first_window = epoch.select(F.window("instant", window))
+    (micros,) = first_window.select(F.unix_micros("window.end")).first()
+    return seconds - seconds % (math.lcm(micros, MICROS_PER_SECOND) // MICROS_PER_SECOND)

@@ -70,9 +70,11 @@ def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Replay(spark).into_table(alert_messages(spark, data_dir), streams.start_incidents)
 
 
-def critical_throttle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_throttle_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """The notices on critical alerts, at most one per code in five minutes."""
-    replay = Replay(spark)
+    replay = Replay(spark, records_per_batch)
     notices = replay.topic("notices")
     replay.stream(alert_messages(spark, data_dir), streams.start_critical_throttle, notices)
     return decode_notices(notices.read(spark), streams.THROTTLE_NOTICE)

@@ -73,5 +73,5 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def _start_critical_route(
     spark: SparkSession, source: Topic, target: Topic, run: StreamRun
 ) -> StreamingQuery:
-    critical = alerts.keep_levels(alerts.decode_alerts(source.stream(spark, run.checkpoint)))
+    critical = alerts.keep_levels(alerts.decode_alerts(source.stream(spark, run)))
     return run.to_topic(alerts.critical_lines(critical), target)

@@ -1,6 +1,7 @@
 """Streams and reports over the recorded reading topic.
 
-A stream gets its records in parts and is stopped and resumed between them.
+A stream gets its records in parts and is stopped and resumed between them. Where a query takes
+``records_per_batch``, that limits each micro-batch and does not change the result.
 """
 
 from datetime import datetime, timezone
@@ -9,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.analytics import feeds, repairs, sketches
+from pilotlight.analytics import feeds, outages, repairs, sketches
 from pilotlight.jobs import publish
 from pilotlight.models import profiles
 from pilotlight.operators.messages import decode_notices
-from pilotlight.operators.windows import REPORT_KEY
+from pilotlight.operators.windows import REPORT_COLUMNS, REPORT_KEY
 from pilotlight.plans.replay import Replay, StreamJob
 from pilotlight.schema import READING_FIELDS, READING_TYPE
 from pilotlight.sources.recordings import (
@@ -22,17 +23,18 @@ from pilotlight.sources.recordings import (
     read_table,
     reading_messages,
 )
-from pilotlight.sources.tables import Rows
-from pilotlight.streaming import monitoring, readings, volumes
+from pilotlight.sources.tables import Rows, read_or_empty
+from pilotlight.streaming import gas_days, monitoring, readings, volumes
 
 RESTART_TIME = datetime(2024, 3, 28, 12, tzinfo=timezone.utc)
 
-# A replay delivers in order of arrival, so on that clock any allowance loses nothing.
-ARRIVAL_LATENESS = "1 minute"
-BY_ARRIVAL = partial(volumes.start_volume_totals, clock="arrival", lateness=ARRIVAL_LATENESS)
+BY_ARRIVAL = partial(volumes.start_volume_totals, clock="arrival")
 
 COUNTED_REPORT = (*REPORT_KEY, "window_start", "record_count", "total_volume")
 
+# A replayed backlog is worked off in at most this many batches.
+BACKLOG_BATCHES = 20
+
 
 def replay_into_table(
     spark: SparkSession, data_dir: str, job: StreamJob, parts: int = 2
@@ -47,9 +49,12 @@ def sum_per_meter(report: DataFrame) -> DataFrame:
     return report.groupBy("pce").agg(*totals)
 
 
-def volume_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_totals_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """The report of total volume per meter and 5-second window of arrival."""
-    return replay_into_table(spark, data_dir, BY_ARRIVAL)
+    records = reading_messages(spark, data_dir)
+    return Replay(spark, records_per_batch).into_table(records, BY_ARRIVAL)
 
 
 def volume_totals_restart(
@@ -74,9 +79,36 @@ def volume_totals_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_per_meter(replay_into_table(spark, data_dir, job))
 
 
-def gas_day_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_table_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the filled volume report after the topic's totals came, and those set aside."""
+    replay, earlier = Replay(spark), read_table(spark, data_dir, "volume_total")
+    report, rejects = replay.copy_of(earlier, "volume_total"), replay.table("rejects")
+    replay.stream(reading_messages(spark, data_dir), volumes.start_report_delivery, report, rejects)
+    outcome = (
+        F.when(F.col("id").isNull(), "rejected")
+        .when(F.col("id") <= earlier.agg(F.max("id")).scalar(), "kept")
+        .otherwise("stored")
+    )
+    both = report.read(spark).unionByName(rejects.read(spark), allowMissingColumns=True)
+    return both.select(outcome.alias("outcome"), "id", *REPORT_COLUMNS)
+
+
+def backlog_catchup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of a job that finds the whole topic waiting and takes it in limited batches."""
+    replay, records = Replay(spark), reading_messages(spark, data_dir)
+    limit = max(monitoring.BACKLOG_RECORDS_PER_BATCH, -(-records.count() // BACKLOG_BATCHES))
+    ledger = replay.table("ledger")
+    job = partial(monitoring.start_backlog_ledger, records_per_batch=limit)
+    replay.stream(records, job, ledger, parts=1)
+    return read_or_empty(spark, ledger, monitoring.LEDGER_SCHEMA)
+
+
+def gas_day_totals_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """Each meter's volume and energy per gas day, with corrections applied."""
-    return replay_into_table(spark, data_dir, volumes.start_gas_day_totals)
+    records = reading_messages(spark, data_dir)
+    return Replay(spark, records_per_batch).into_table(records, gas_days.start_gas_day_totals)
 
 
 def sliding_network_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +116,14 @@ def sliding_network_volume_stream(spark: SparkSession, data_dir: str) -> DataFra
     return replay_into_table(spark, data_dir, volumes.start_network_volume)
 
 
-def volume_threshold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_threshold_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """The notices for meters that pass 500 cubic metres within a gas day."""
-    replay = Replay(spark)
+    replay = Replay(spark, records_per_batch)
     notices = replay.topic("notices")
-    replay.stream(reading_messages(spark, data_dir), volumes.start_volume_threshold, notices)
-    return decode_notices(notices.read(spark), volumes.THRESHOLD_NOTICE)
+    replay.stream(reading_messages(spark, data_dir), gas_days.start_volume_threshold, notices)
+    return decode_notices(notices.read(spark), gas_days.THRESHOLD_NOTICE)
 
 
 def reading_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,19 +158,23 @@ def unknown_meters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown.read(spark)
 
 
-def silent_meters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_meters_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """The silences of over 30 hours, ended or not."""
-    return replay_into_table(spark, data_dir, monitoring.start_silent_meters)
+    records = reading_messages(spark, data_dir)
+    return Replay(spark, records_per_batch).into_table(records, monitoring.start_silent_meters)
 
 
-def feed_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_health_stream(
+    spark: SparkSession, data_dir: str, records_per_batch: int | None = None
+) -> DataFrame:
     """Both topics' counts side by side, minute by minute."""
-    replay = Replay(spark)
+    replay = Replay(spark, records_per_batch)
     health = replay.table("health")
-    job = partial(monitoring.start_feed_health, lateness=ARRIVAL_LATENESS)
     with replay.input_topic() as one, replay.input_topic() as other:
         topics = {one: reading_messages(spark, data_dir), other: alert_messages(spark, data_dir)}
-        replay.feed(topics, partial(job, spark, one, other, health))
+        replay.feed(topics, partial(monitoring.start_feed_health, spark, one, other, health))
     return health.read(spark)
 
 
@@ -171,6 +209,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.offset_gaps(topics)
 
 
+def topic_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a partition fell silent, and the meter hours missing for them."""
+    return outages.topic_outages(reading_messages(spark, data_dir))
+
+
 def topic_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed volume per meter and gas day beside the official reading."""
     records, periods = reading_messages(spark, data_dir), meter_periods(spark, data_dir)

@@ -11,29 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pilotlight.session import shuffle_partitions
 from pilotlight.sources import exports
 from pilotlight.sources.files import Files
 from pilotlight.sources.jdbc import JdbcTable
 from pilotlight.sources.parquet import ParquetTable
 from pilotlight.sources.topics import FolderTopic
 from pilotlight.streaming.runner import StreamRun, await_queries
-from pilotlight.workspace import new_folder
+from pilotlight.workspace import is_one_process, new_folder
 
 DATABASE_SETTING = "spark.pilotlight.replay.jdbcUrl"
 
-INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
-
 # One of the functions in ``streaming``; and such a function with all but its run filled in.
 StreamJob = Callable[..., StreamingQuery | Sequence[StreamingQuery]]
 StartJob = Callable[[StreamRun], StreamingQuery | Sequence[StreamingQuery]]
 
 
 class Replay:
-    """One replay's own folder. Copies of the input last only as long as the job; outputs stay."""
+    """One replay's own folder. Copies of the input last only as long as the job; outputs stay.
+
+    With ``records_per_batch``, streams take their input in batches of that size.
+    """
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, records_per_batch: int | None = None):
+        self.spark, self.records_per_batch = spark, records_per_batch
         self.folder = new_folder(spark, "replay")
         self.files = Files(spark, self.folder)
         self.files.make_folder(self.folder)
@@ -69,11 +69,11 @@ class Replay:
     def input_topic(self, **options) -> Iterator[FolderTopic]:
         """For the length of a block, an empty topic on which to deliver recorded records."""
         with self.files.temporary_folder(self.folder) as folder:
-            yield FolderTopic(folder, **options)
+            yield FolderTopic(folder, records_per_batch=self.records_per_batch, **options)
 
     def catch_up(self, start: StartJob) -> None:
         """Start or resume the job, let it work off all that has arrived, and stop it."""
-        run = StreamRun(f"{self.folder}/progress", partitions=self._stream_partitions())
+        run = StreamRun(f"{self.folder}/progress")
         await_queries(start(run), run)
 
     def feed(
@@ -114,15 +114,8 @@ class Replay:
                 self.files.move(f"{outbox}/{name}", f"{inbox}/{name}")
                 self.catch_up(partial(job, self.spark, inbox, *arguments))
 
-    def _stream_partitions(self) -> int:
-        """The session's shuffle partitions, or fewer if the input is too small to fill them."""
-        filled = self.files.size(self.folder) // INPUT_BYTES_PER_PARTITION
-        cores = self.spark.sparkContext.defaultParallelism
-        return min(shuffle_partitions(self.spark), max(filled, cores))
-
     def _embedded_database(self) -> str:
-        master = self.spark.sparkContext.master
-        if master != "local" and not master.startswith("local["):
+        if not is_one_process(self.spark):
             raise RuntimeError(f"set {DATABASE_SETTING} to a database that all executors can reach")
         folder = urlparse(self.folder).path
         properties = self.spark._jvm.System.getProperties()

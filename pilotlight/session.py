@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this encoding has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIMESTAMP_ENCODING: "TIMESTAMP_MICROS",
     # Long-running streams checkpoint intermediate results; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several calls into the JVM each.

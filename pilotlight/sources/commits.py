@@ -7,11 +7,12 @@ changed or removed afterwards.
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Batch
@@ -29,7 +30,7 @@ class Commit:
 
     number: int = -1
     batches: Mapping[str, int] = field(default_factory=dict)
-    details: Mapping[str, Any] = field(default_factory=dict)
+    details: dict[str, Any] = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
@@ -58,10 +59,11 @@ def last_commit(spark: SparkSession, path: str) -> Commit:
     return Commit(**json.loads(files.read_text(f"{commit_folder(path, number)}/{NOTE_FILE}")))
 
 
-def write_commit(rows: DataFrame, path: str, commit: Commit, *partition_by: str) -> None:
-    """Write ``rows`` and publish them together with their note."""
-    files, pending = Files(rows.sparkSession, path), f"_pending-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(f"{path}/{pending}")
+@contextmanager
+def committing(spark: SparkSession, path: str, commit: Commit) -> Iterator[str]:
+    """A hidden folder for the block to fill, which is then published together with its note."""
+    files, pending = Files(spark, path), f"_pending-{uuid.uuid4().hex}"
+    yield f"{path}/{pending}"
     files.create_text(f"{path}/{pending}/{NOTE_FILE}", json.dumps(asdict(commit)))
 
     target = commit_folder(path, commit.number)

@@ -1,8 +1,10 @@
 """Small file operations on any file system that Spark can reach."""
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +28,14 @@ class Files:
         entries = self._system.listStatus(self._path(folder), wanted)
         return [entry.getPath().getName() for entry in entries]
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def below(self, folder: str) -> Iterator[str]:
+        """The paths of all files in ``folder`` and its subfolders."""
+        for entry in self._system.listStatus(self._path(folder)):
+            path = entry.getPath().toString()
+            yield from self.below(path) if entry.isDirectory() else [path]
+
+    def set_modified(self, path: str, millis: int) -> None:
+        self._system.setTimes(self._path(path), millis, -1)
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -68,3 +75,11 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def remembered(self, path: str, work_out: Callable[[], Any]) -> Any:
+        """The value noted at ``path`` as JSON. The first call works it out and notes it."""
+        if not self.exists(path):
+            draft = f"{path}.{uuid.uuid4().hex}"
+            self.create_text(draft, json.dumps(work_out()))
+            self.move(draft, path)
+        return json.loads(self.read_text(path))

@@ -4,16 +4,19 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import product
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.sources.tables import DELETED, Batch, write_counted
 
 # The widest VARCHAR that both PostgreSQL and Derby accept.
-WIDE_TEXT = "VARCHAR(32672)"
+WIDEST_TEXT = 32_672
+WIDE_TEXT = f"VARCHAR({WIDEST_TEXT})"
 
 # Database types that staged text does not turn into by itself, and the cast that each needs.
 TEXT_CASTS = {"VARCHAR": WIDE_TEXT, "JSON": "JSON", "JSONB": "JSONB"}
@@ -23,6 +26,12 @@ TRANSFER_OPTIONS = {"batchsize": "10000", "fetchsize": "10000"}
 STAGING_ATTEMPTS = 3
 
 
+class _StoredColumn(NamedTuple):
+    quoted_name: str
+    kind: str
+    width: int
+
+
 class _Database:
     """A connection that carries statements only; rows travel through the executors."""
 
@@ -55,13 +64,17 @@ class _Database:
                     return True
         return False
 
-    def columns(self, table: str) -> dict[str, tuple[str, str]]:
-        """The quoted name and the type of each column, by its name in lower case."""
+    def columns(self, table: str) -> dict[str, _StoredColumn]:
+        """The columns by their names in lower case."""
         with closing(self._prepare(f"SELECT * FROM {table} WHERE 1 = 0", ())) as statement:
             layout = statement.executeQuery().getMetaData()
-            places = range(1, layout.getColumnCount() + 1)
-            types = {layout.getColumnName(i): layout.getColumnTypeName(i) for i in places}
-        return {name.lower(): (_quote(name), kind.upper()) for name, kind in types.items()}
+            names = {i: layout.getColumnName(i) for i in range(1, layout.getColumnCount() + 1)}
+            return {
+                name.lower(): _StoredColumn(
+                    _quote(name), layout.getColumnTypeName(i).upper(), layout.getPrecision(i)
+                )
+                for i, name in names.items()
+            }
 
     def commit(self) -> None:
         self._connection.commit()
@@ -84,6 +97,7 @@ class _Transfer:
     staging: str
     columns: Mapping[str, str]
     values: Mapping[str, str]
+    texts: Sequence[str]
 
     def insert(self, condition: str = "1 = 1") -> list[str]:
         columns, values = ", ".join(self.columns.values()), ", ".join(self.values.values())
@@ -104,7 +118,7 @@ class _Transfer:
             for name, null in is_null.items()
         )
         same_key = " AND ".join(
-            f"t.{self.columns[name]} " + ("IS NULL" if null else f"= {self.values[name]}")
+            f"t.{self.columns[name]} IS NULL" if null else self._is_same(name)
             for name, null in is_null.items()
         )
         changed = [name for name in self.columns if name not in is_null] or self.columns
@@ -119,6 +133,12 @@ class _Transfer:
         is_new = f"NOT EXISTS (SELECT 1 FROM {self.target} t WHERE {same_key})"
         return [change_stored, *self.insert(f"{deleted} = 0 AND {staged} AND {is_new}")]
 
+    def _is_same(self, name: str) -> str:
+        stored, value = f"t.{self.columns[name]}", self.values[name]
+        # Some databases ignore trailing spaces when they compare text.
+        same_length = f" AND LENGTH({stored}) = LENGTH({value})" if name in self.texts else ""
+        return f"{stored} = {value}{same_length}"
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -127,11 +147,12 @@ class JdbcTable:
     Spark commits a JDBC write task by task, so a failed or repeated task would leave its mark.
     Here the executors fill a staging table, and a single transaction moves its rows into the
     target and records the batch. An existing target keeps its keys, defaults and column types,
-    ``jsonb`` included, even when it is overwritten.
+    ``jsonb`` included, even when it is overwritten. Text is never cut short: a write with a row
+    that the table cannot hold fails.
 
-    ``options`` go to Spark's JDBC source and to the connection. ``split_by`` names a text column,
-    such as the meter id, whose last digit divides a read among parallel tasks. ``writers`` is the
-    number of connections through which a write is staged.
+    ``options`` go to Spark's JDBC source and to the connection, and may name a ``driver`` class.
+    ``split_by`` names a text column, such as the meter id, whose last digit divides a read among
+    parallel tasks. ``writers`` is the number of connections through which a write is staged.
     """
 
     url: str
@@ -149,15 +170,29 @@ class JdbcTable:
         with self._connect(spark) as database:
             return database.has_table(self._ledger) and database.has_row(lookup, *batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, lasting: Column | None = None) -> DataFrame:
         with self._connect(spark) as database:
             columns = database.columns(self.name)
         # Databases cannot compare CLOB values, so filters on such a table stay in Spark.
-        comparable = all(kind != "CLOB" for _, kind in columns.values())
+        comparable = all(column.kind != "CLOB" for column in columns.values())
         options = {**TRANSFER_OPTIONS, "pushDownPredicate": str(comparable), **self.options}
-        parts = _last_digit_parts(columns[self.split_by.lower()][0]) if self.split_by else None
+        parts = self.split_by and _last_digit_parts(columns[self.split_by.lower()].quoted_name)
         rows = spark.read.jdbc(self.url, self.name, predicates=parts, properties=options)
-        return rows.select(*(F.col(name).alias(name, metadata={}) for name in columns))
+        rows = rows.select(*(F.col(name).alias(name, metadata={}) for name in columns))
+        return rows if lasting is None else rows.where(lasting)
+
+    def can_hold(self, rows: DataFrame, key: Sequence[str] = ()) -> Column | None:
+        widths = dict.fromkeys(map(str.lower, key), WIDEST_TEXT)
+        with self._connect(rows.sparkSession) as database:
+            if database.has_table(self.name):
+                stored = database.columns(self.name).items()
+                widths = {name: column.width for name, column in stored if "CHAR" in column.kind}
+        fits = [
+            F.zeroifnull(self._length(name)) <= min(widths[name.lower()], WIDEST_TEXT)
+            for name in _text_columns(rows)
+            if name.lower() in widths
+        ]
+        return reduce(and_, fits) if fits else None
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, batch, _Transfer.insert)
@@ -180,12 +215,22 @@ class JdbcTable:
     def _ledger(self) -> str:
         return f"{self.name}_batches"
 
+    def _length(self, text: str) -> Column:
+        """Derby measures text in UTF-16 units, where other databases count characters."""
+        in_units = self.url.startswith("jdbc:derby:")
+        return F.length(F.regexp_replace(text, r"[^\x00-\uFFFF]", "..") if in_units else text)
+
     @contextmanager
     def _connect(self, spark: SparkSession) -> Iterator[_Database]:
         properties = spark._jvm.java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link:
+        connect = spark._jvm.java.sql.DriverManager.getConnection
+        if "driver" in self.options:
+            # DriverManager does not see jars that were added by --jars or --packages.
+            loader = spark._jvm.java.lang.Thread.currentThread().getContextClassLoader()
+            connect = loader.loadClass(self.options["driver"]).newInstance().connect
+        with closing(connect(self.url, properties)) as link:
             database = _Database(link)
             try:
                 yield database
@@ -202,7 +247,10 @@ class JdbcTable:
         spark = rows.sparkSession
         if batch and self.holds(spark, batch):
             return
-        content = rows.drop(DELETED)
+        content, fits = rows.drop(DELETED), self.can_hold(rows, key)
+        if fits is not None:
+            complaint = f"table {self.name} cannot hold a text without truncation"
+            rows = rows.where(F.assert_true(fits, complaint).isNull())
         with self._staged(rows) as staging, self._connect(spark) as database:
             if not database.has_table(self.name):
                 self._create(database, staging, content, key)
@@ -259,11 +307,11 @@ class JdbcTable:
         for name, kind in rows.dtypes:
             if name.lower() not in stored:
                 raise ValueError(f"table {self.name} has no column {name}")
-            columns[name], stored_type = stored[name.lower()]
+            columns[name], stored_type, _ = stored[name.lower()]
             values[name] = f"s.{_quote(name)}"
             if kind == "string" and stored_type in TEXT_CASTS:
                 values[name] = f"CAST({values[name]} AS {TEXT_CASTS[stored_type]})"
-        return _Transfer(self.name, staging, columns, values)
+        return _Transfer(self.name, staging, columns, values, _text_columns(rows))
 
     def _record(self, database: _Database, batch: Batch) -> None:
         if not database.has_table(self._ledger):
@@ -277,6 +325,10 @@ def _fill(url: str, table: str, options: Mapping[str, str], rows: DataFrame) ->
     rows.write.jdbc(url, table, properties=dict(options))
 
 
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
 def _quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 

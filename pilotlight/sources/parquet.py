@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.operators.dedup import last_per_key
-from pilotlight.sources.commits import COMMIT_NO, Commit, commit_folder, last_commit, write_commit
+from pilotlight.sources.commits import COMMIT_NO, Commit, commit_folder, committing, last_commit
 from pilotlight.sources.tables import DELETED, Batch
 
 # This many parts of like size are rewritten as one, so a million writes leave under 100 to read.
@@ -35,13 +35,16 @@ class ParquetTable:
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
         return last_commit(spark, self.path).holds(batch)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, lasting: Column | None = None) -> DataFrame:
         last = last_commit(spark, self.path)
         if last.number < 0:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        rows = self._read_parts(spark, last, last.details["parts"])
+        rows = self._read_parts(spark, last, last.details["parts"], lasting)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
+    def can_hold(self, rows: DataFrame, key: Sequence[str] = ()) -> Column | None:
+        return None
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, batch)
 
@@ -51,11 +54,19 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
         self._write(rows, batch, key=key)
 
-    def _read_parts(self, spark: SparkSession, last: Commit, parts: Sequence[_Part]) -> DataFrame:
+    def _read_parts(
+        self,
+        spark: SparkSession,
+        last: Commit,
+        parts: Sequence[_Part],
+        lasting: Column | None = None,
+    ) -> DataFrame:
         types = {**last.details["columns"], DELETED: "boolean"}
         schema = "".join(f"`{name}` {kind}, " for name, kind in types.items()) + f"{COMMIT_NO} long"
         folders = (commit_folder(self.path, number) for number, _ in parts)
         rows = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if lasting is not None:
+            rows = rows.where(lasting)
         if last.details["key"] and len(parts) > 1:
             rows = last_per_key(rows, last.details["key"], [COMMIT_NO])
         return rows.select(*types)
@@ -81,15 +92,14 @@ class ParquetTable:
             key=list(key or stored.get("key", ())),
             parts=[*stored.get("parts", ()), (last.number + 1, 1)],
         )
-        write_commit(rows, self.path, commit, *self.partition_by)
-        self._merge_small_parts(rows.sparkSession, commit)
-
-    def _merge_small_parts(self, spark: SparkSession, last: Commit) -> None:
-        parts = last.details["parts"]
-        newest = parts[-PARTS_TO_MERGE:]
-        if len(newest) < PARTS_TO_MERGE or newest[0][1] > newest[-1][1]:
-            return
-        merged = last.number + 1, sum(writes for _, writes in newest)
-        commit = last.followed_by(None, parts=[*parts[:-PARTS_TO_MERGE], merged])
-        write_commit(self._read_parts(spark, last, newest), self.path, commit, *self.partition_by)
-        self._merge_small_parts(spark, commit)
+        self._commit(rows, commit)
+
+    def _commit(self, rows: DataFrame, commit: Commit) -> None:
+        with committing(rows.sparkSession, self.path, commit) as folder:
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
+        parts = commit.details["parts"]
+        older, newest = parts[:-PARTS_TO_MERGE], parts[-PARTS_TO_MERGE:]
+        if len(newest) == PARTS_TO_MERGE and newest[0][1] <= newest[-1][1]:
+            merged = commit.number + 1, sum(writes for _, writes in newest)
+            whole = self._read_parts(rows.sparkSession, commit, newest)
+            self._commit(whole, commit.followed_by(None, parts=[*older, merged]))

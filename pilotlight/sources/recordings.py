@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.functions.numbers import finite
-from pilotlight.sources.files import Files
 from pilotlight.sources.parquet import ParquetTable
 
-# Decoding this much compressed text takes longer than moving it to another core.
-BYTES_WORTH_A_TASK = 256 * 1024
-# A Parquet file splits only between row groups, which are usually about this large.
-ROW_GROUP_BYTES = 64 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Recording:
@@ -22,48 +16,41 @@ class Recording:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        table = ParquetTable(self.path)
-        rows = table.read(spark) if table.exists(spark) else spark.read.parquet(self.path)
+        rows = self.read_verbatim(spark)
         doubles = {name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"}
         return rows.withColumns(doubles) if doubles else rows
 
+    def read_verbatim(self, spark: SparkSession) -> DataFrame:
+        """The rows exactly as stored, for a job that copies them."""
+        table = ParquetTable(self.path)
+        return table.read(spark) if table.exists(spark) else spark.read.parquet(self.path)
+
+
+def recording(data_dir: str, name: str) -> Recording:
+    """Where the recorded table ``name`` lies."""
+    return Recording(f"{data_dir}/{name}.parquet")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The recorded table ``name``."""
-    return Recording(_table_path(data_dir, name)).read(spark)
+    return recording(data_dir, name).read(spark)
 
 
 def reading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the reading topic, ready for decoding."""
-    return _read_spread(spark, data_dir, "reading_messages", "msg_id")
+    """The records of the reading topic."""
+    return read_table(spark, data_dir, "reading_messages")
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the alert topic, ready for decoding."""
-    return _read_spread(spark, data_dir, "alert_messages", "msg_id")
+    """The records of the alert topic."""
+    return read_table(spark, data_dir, "alert_messages")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the CSV exports, ready for parsing."""
-    return _read_spread(spark, data_dir, "export_lines", "file_name", "line_no")
+    """The lines of the CSV exports."""
+    return read_table(spark, data_dir, "export_lines")
 
 
 def meter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide meter export."""
     return read_table(spark, data_dir, "meter_periods")
-
-
-def _table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def _read_spread(spark: SparkSession, data_dir: str, name: str, *identity: str) -> DataFrame:
-    """Share out a table that is too small to split by itself; a large one is left alone."""
-    rows, path = read_table(spark, data_dir, name), _table_path(data_dir, name)
-    cores, file_count = spark.sparkContext.defaultParallelism, len(rows.inputFiles())
-    if file_count >= cores:
-        return rows
-    size = Files(spark, path).size(path)
-    tasks = min(cores, size // BYTES_WORTH_A_TASK)
-    splits_by_itself = size >= cores * ROW_GROUP_BYTES
-    return rows if tasks <= file_count or splits_by_itself else rows.repartition(tasks, *identity)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,15 @@ class Table(Source, Protocol):
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
         """Whether ``batch`` has been written."""
 
+    def read(self, spark: SparkSession, lasting: Column | None = None) -> DataFrame:
+        """The rows that are there now, or only those that meet a ``lasting`` condition.
+
+        No upsert may turn such a condition false for a key. It can then be applied in the scan.
+        """
+
+    def can_hold(self, rows: DataFrame, key: Sequence[str] = ()) -> Column | None:
+        """Whether a row's texts fit the table's columns; None if any length does."""
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows."""
 
@@ -62,9 +71,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).where(F.lit(False)).select(*nulls)
 
 
-def read_or_empty(spark: SparkSession, table: Table, schema: StructType | str) -> DataFrame:
+def read_or_empty(
+    spark: SparkSession, table: Table, schema: StructType | str, lasting: Column | None = None
+) -> DataFrame:
     """The rows of ``table``, or no rows of ``schema`` before its first write."""
-    return table.read(spark) if table.exists(spark) else no_rows(spark, schema)
+    return table.read(spark, lasting) if table.exists(spark) else no_rows(spark, schema)
 
 
 def write_counted(write: Callable[[DataFrame], None], rows: DataFrame) -> int:

@@ -1,7 +1,6 @@
 """Message topics, on Kafka or in a folder. Both give records of ``schema.RECORD_SCHEMA``."""
 
-import json
-import uuid
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -9,22 +8,33 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.schema import RECORD_SCHEMA, RECORD_TYPES
-from pilotlight.sources.commits import last_commit, write_commit
+from pilotlight.operators.running import sum_before, with_running
+from pilotlight.schema import ARRIVAL_ORDER, RECORD_SCHEMA, RECORD_TYPES
+from pilotlight.sources.commits import last_commit
 from pilotlight.sources.files import Files
-from pilotlight.sources.tables import Batch, Source, no_rows
+from pilotlight.sources.log import ParquetLog, append_number
+from pilotlight.sources.tables import Batch, Source
 
 START_POSITIONS = ("earliest", "latest")
 
 # A Kafka record's msg_id is its offset followed by this many bits of partition number.
 PARTITION_BITS = 16
 
+_PUBLICATIONS = "publications"
+
+
+class Reader(Protocol):
+    """A streaming job, as far as a topic needs to know it."""
+
+    checkpoint: str
+    interval: str | None
+
 
 class Topic(Source, Protocol):
     """An append-only log of keyed messages."""
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """The records as a stream, for the job that keeps its progress under ``checkpoint``."""
+    def stream(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        """The records as a stream, which may keep notes under the reader's checkpoint."""
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
         """Whether ``batch`` is known to have been published."""
@@ -72,7 +82,7 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.load(format="kafka", **self.read_options()))
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, reader: Reader) -> DataFrame:
         return from_kafka(spark.readStream.load(format="kafka", **self.stream_options()))
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
@@ -104,61 +114,76 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """A topic kept as Parquet files, for sites without a broker and for replays.
 
-    Each publication appears at once and exactly once. ``start_at`` applies to a stream's first
-    start only. ``files_per_batch`` limits each micro-batch; the files of one publication then
-    come in no particular order. Files that vanish unread are skipped unless ``fail_on_lost_files``.
+    Each publication appears at once and exactly once, in files of at most ``records_per_file``
+    that are streamed in order of arrival. ``start_at`` applies to a stream's first start only.
+    Files that vanish unread are skipped unless ``fail_on_lost_files``.
+
+    ``files_per_batch`` limits each micro-batch at no cost. ``records_per_batch`` gives batches of
+    exactly that size however the topic was published; the job then begins by sorting the unread
+    records into its checkpoint, so it must be one that works off a backlog and ends.
     """
 
     path: str
     start_at: str = "earliest"
     files_per_batch: int | None = None
+    records_per_batch: int | None = None
+    records_per_file: int = 1_000_000
     fail_on_lost_files: bool = False
 
     def __post_init__(self):
         _require_start_position(self.start_at)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not Files(spark, self.path).exists(self.path):
-            return no_rows(spark, RECORD_SCHEMA)
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        Files(spark, self.path).make_folder(self.path)
-        reader = spark.readStream.schema(RECORD_SCHEMA).options(
-            recursiveFileLookup=True, ignoreMissingFiles=not self.fail_on_lost_files
-        )
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        records = reader.parquet(self.path)
-        end = self._end_at_first_start(spark, checkpoint) if self.start_at == "latest" else None
-        if end is None:
-            return records
-        received_at, end_time = F.col("received_at"), F.timestamp_micros(F.lit(end[0]))
-        tied_but_later = (received_at == end_time) & (F.col("msg_id") > end[1])
-        return records.where((received_at > end_time) | tied_but_later)
+        return self._log.read(spark)
+
+    def stream(self, spark: SparkSession, reader: Reader) -> DataFrame:
+        skipped = -1
+        if self.start_at == "latest":
+            note = f"{reader.checkpoint}/skipped_publications.json"
+            skipped = Files(spark, note).remembered(note, lambda: self._log.last_number(spark))
+        if self.records_per_batch:
+            return self._in_exact_batches(spark, reader, skipped)
+        pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        records = self._log.stream(spark, ignoreMissingFiles=not self.fail_on_lost_files, **pace)
+        return records if skipped < 0 else records.where(append_number() > skipped)
 
     def holds(self, spark: SparkSession, batch: Batch) -> bool:
-        return last_commit(spark, self.path).holds(batch)
+        return self._log.holds(spark, batch)
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Append messages. Recorded ones keep their id, offset and arrival time."""
+        # New messages arrive together, and their ids rise in the order in which they are written.
+        new_id = F.monotonically_increasing_id() + secrets.randbits(62)
         values = {name: F.lit(None) for name in RECORD_TYPES}
-        values |= {"msg_id": F.xxhash64(F.uuid()), "received_at": F.current_timestamp()}
+        values |= {"msg_id": new_id, "received_at": F.current_timestamp()}
         values |= {name: F.col(name) for name in messages.columns if name in RECORD_TYPES}
-        columns = (values[name].cast(kind).alias(name) for name, kind in RECORD_TYPES.items())
-        last = last_commit(messages.sparkSession, self.path)
-        if not last.holds(batch):
-            write_commit(messages.select(*columns), self.path, last.followed_by(batch))
-
-    def _end_at_first_start(self, spark: SparkSession, checkpoint: str) -> list[int] | None:
-        """Arrival time and id of the backlog's last record, noted once and reused on restarts."""
-        files, note = Files(spark, checkpoint), f"{checkpoint}/topic_end.json"
-        if not files.exists(note):
-            position = F.array(F.unix_micros("received_at"), "msg_id")
-            draft = f"{note}.{uuid.uuid4().hex}"
-            files.create_text(draft, json.dumps(self.read(spark).agg(F.max(position)).first()[0]))
-            files.move(draft, note)
-        return json.loads(files.read_text(note))
+        records = messages.select(
+            *(values[name].cast(kind).alias(name) for name, kind in RECORD_TYPES.items())
+        )
+        if "received_at" in messages.columns:
+            records = records.orderBy(*ARRIVAL_ORDER)
+        self._log.append(records, batch, maxRecordsPerFile=self.records_per_file)
+
+    @property
+    def _log(self) -> ParquetLog:
+        return ParquetLog(self.path, RECORD_SCHEMA)
+
+    def _in_exact_batches(self, spark: SparkSession, reader: Reader, skipped: int) -> DataFrame:
+        if reader.interval:
+            raise ValueError("a job with an interval limits a folder topic by files_per_batch")
+        backlog = ParquetLog(f"{reader.checkpoint}/backlog", RECORD_SCHEMA)
+        copied = last_commit(spark, backlog.path).batches.get(_PUBLICATIONS, skipped)
+        newest = self._log.last_number(spark)
+        files_per_batch = -(-self.records_per_batch // self.records_per_file)
+        if newest > copied:
+            records = self._log.read(spark, ignoreMissingFiles=not self.fail_on_lost_files)
+            unread = records.where(append_number().between(copied + 1, newest))
+            placed = with_running(unread, [], ARRIVAL_ORDER, place=sum_before(F.lit(1)))
+            file_no = F.expr(f"zeroifnull(place) * {files_per_batch} div {self.records_per_batch}")
+            filed = placed.select(*RECORD_TYPES, file_no.alias("file_no")).repartition("file_no")
+            copy = Batch(_PUBLICATIONS, newest)
+            backlog.append(filed, copy, partitionBy="file_no", maxRecordsPerFile=0)
+        return backlog.stream(spark, maxFilesPerTrigger=files_per_batch)
 
 
 def _require_start_position(start_at: str) -> None:

@@ -1,12 +1,14 @@
 """Streams over the alert topic."""
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pilotlight.functions.times import MICROS_PER_SECOND, MINUTE, plus_seconds
+from pilotlight.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_number, plus_seconds
 from pilotlight.operators import alerts as alert_ops
 from pilotlight.operators import windows
 from pilotlight.operators.dedup import last_per_key
@@ -28,6 +30,7 @@ INCIDENT_SCHEMA = (
     "code string, first_alert timestamp, last_alert timestamp,"
     " alert_count bigint, critical_count bigint"
 )
+_RANGES_READ = 16
 
 THROTTLE_SECONDS = 5 * MINUTE
 THROTTLE_NOTICE = "msg_id bigint, code string, received_at timestamp, suppressed_before bigint"
@@ -50,7 +53,7 @@ def start_alert_routing(
     The routes are separate queries with their own progress, so that a severe alert never waits
     for a window and either route can be reset without the other.
     """
-    alerts = alert_ops.decode_alerts(source.stream(spark, run.checkpoint))
+    alerts = alert_ops.decode_alerts(source.stream(spark, run))
     severe = alert_ops.critical_lines(alert_ops.keep_levels(alerts, levels), readable_times)
     counts = windows.closed_alert_counts(alerts, window, lateness)
     bursts = alert_ops.burst_lines(windows.keep_bursts(counts, threshold), readable_times)
@@ -62,7 +65,7 @@ def start_alert_landing(
 ) -> StreamingQuery:
     """Append every record to a table as a decoded alert. The topic says where to begin."""
     decode = alert_ops.decode_quoted_alerts if honour_quotes else alert_ops.decode_alerts
-    alerts = decode(source.stream(spark, run.checkpoint))
+    alerts = decode(source.stream(spark, run))
     return run.append_to(alerts.select("msg_id", *ALERT_FIELDS), target)
 
 
@@ -75,7 +78,7 @@ def start_closed_windows(
     lateness: str = ALERT_LATENESS,
 ) -> StreamingQuery:
     """Append each window's count per code once, when it closes, and then forget the window."""
-    alerts = alert_ops.decode_alerts(source.stream(spark, run.checkpoint))
+    alerts = alert_ops.decode_alerts(source.stream(spark, run))
     counts = windows.closed_alert_counts(alerts, window, lateness)
     return run.append_to(windows.flatten_window(counts).drop("window_end"), target)
 
@@ -90,18 +93,20 @@ def start_incidents(
     """Keep a table of incidents: runs of a code's alerts with no pause over ``gap_seconds``.
 
     A session window would drop late alerts and sort a busy code in one task. Here the table itself
-    is the state, so an alert of any age can extend an incident or join two into one.
+    is the state, so an alert of any age can extend an incident or join two into one. A batch reads
+    only the incidents around the hours of its own alerts.
     """
 
     def write(alerts: DataFrame, batch: Batch) -> None:
         critical_count = F.count_if(F.col("level") == CRITICAL).alias("critical_count")
         counts = F.count("*").alias("alert_count"), critical_count
         with cached(event_spans(alerts, ["code"], "alert_time", gap_seconds, *counts)) as spans:
-            stored = read_or_empty(spark, incidents, INCIDENT_SCHEMA)
+            is_near = _is_near(spans, gap_seconds)
+            stored = read_or_empty(spark, incidents, INCIDENT_SCHEMA, is_near)
             changes = _incident_changes(stored, spans, gap_seconds)
             incidents.upsert(changes, ["code", "first_alert"], batch)
 
-    alerts = alert_ops.usable_alerts(source.stream(spark, run.checkpoint))
+    alerts = alert_ops.usable_alerts(source.stream(spark, run))
     return run.start(alerts.select("code", "alert_time", "level"), write, incidents)
 
 
@@ -116,7 +121,7 @@ def start_critical_throttle(
 
     Each notice counts the alerts suppressed since the one before it.
     """
-    waits = run.state_table("waits")
+    waits = run.own_table("waits")
 
     def write(alerts: DataFrame, batch: Batch) -> None:
         earlier = read_or_empty(spark, waits, "code string, notified bigint, held bigint")
@@ -132,10 +137,26 @@ def start_critical_throttle(
             running = passed.select("code", "instant", "held_after").toDF(*earlier.columns)
             waits.overwrite(last_per_key(running, ["code"], ["notified"]), batch)
 
-    alerts = alert_ops.keep_levels(alert_ops.usable_alerts(source.stream(spark, run.checkpoint)))
+    alerts = alert_ops.keep_levels(alert_ops.usable_alerts(source.stream(spark, run)))
     return run.start(alerts.select("code", "received_at", "msg_id"), write, waits)
 
 
+def _is_near(spans: DataFrame, gap_seconds: int) -> Column:
+    """Whether an incident comes close to an hour of ``spans``. Incidents only grow, so this lasts.
+
+    The hours are joined into a few ranges, across the narrowest gaps, so that a scan can use them.
+    """
+    hours = sorted(spans.agg(F.collect_set(period_number("span_start", HOUR))).first()[0])
+    gaps = nlargest(_RANGES_READ - 1, pairwise(hours), key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([*hours[:1], *hours[-1:], *(hour for gap in gaps for hour in gap)])
+    is_near = F.lit(False)
+    for first, last in zip(bounds[::2], bounds[1::2]):
+        since = F.timestamp_seconds(F.lit(first * HOUR - gap_seconds))
+        until = F.timestamp_seconds(F.lit((last + 1) * HOUR + 2 * gap_seconds))
+        is_near |= (F.col("last_alert") >= since) & (F.col("first_alert") <= until)
+    return is_near
+
+
 def _incident_changes(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
     """The incidents that new ``spans`` form or extend, and deletions for those they swallow."""
     reach = spans.groupBy("code").agg(

@@ -1,23 +1,37 @@
 """Streams that watch over the meters and the feeds themselves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+
+import pandas as pd
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pilotlight.functions.constants import constant
 from pilotlight.functions.delimited import null_if_empty
-from pilotlight.functions.times import HOUR, plus_seconds
+from pilotlight.functions.times import HOUR, MICROS_PER_SECOND
 from pilotlight.operators.alerts import decode_alerts, plain_level
-from pilotlight.operators.messages import decode_readings
+from pilotlight.operators.messages import decode_readings, with_quoted_meter
 from pilotlight.operators.spans import event_spans
-from pilotlight.schema import CRITICAL, METER, RAW_VOLUME
+from pilotlight.operators.windows import combined_volume
+from pilotlight.schema import CONVERTED_VOLUME, CRITICAL, METER, RAW_VOLUME
 from pilotlight.sources.tables import DELETED, Batch, Source, Table, read_or_empty
 from pilotlight.sources.topics import Topic
-from pilotlight.streaming.runner import StreamRun, allow_lateness
-from pilotlight.workspace import cached, computed
+from pilotlight.streaming.runner import Chain, StreamRun, allow_lateness
+from pilotlight.workspace import computed
 
 SILENCE_SECONDS = 30 * HOUR
 
-_LAST_SIGN_SCHEMA = "msg_key string, last_seen timestamp, is_silent boolean"
+BACKLOG_RECORDS_PER_BATCH = 200
+LEDGER_SCHEMA = (
+    "batch_no bigint, topic_partition bigint, record_count bigint, first_offset bigint,"
+    " last_offset bigint, total_volume double, records_left bigint"
+)
+
+_SILENCE = f"msg_key string, silent_since long, resumed_at long, {DELETED} boolean"
+_LAST_SIGN = "last_seen long, is_reported boolean"
 
 
 def start_unknown_meters(
@@ -30,7 +44,7 @@ def start_unknown_meters(
         with computed(tallies):
             unknown.upsert(tallies.join(known.read(spark), METER, "left_anti"), [METER], batch)
 
-    readings = decode_readings(source.stream(spark, run.checkpoint), [METER, RAW_VOLUME])
+    readings = decode_readings(source.stream(spark, run), [METER, RAW_VOLUME])
     per_meter = readings.where(F.col(METER) != "").groupBy(METER)
     tallies = per_meter.agg(
         F.count("*").alias("record_count"),
@@ -47,32 +61,72 @@ def start_silent_meters(
     silences: Table,
     run: StreamRun,
     limit_seconds: int = SILENCE_SECONDS,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep a table of the stretches over ``limit_seconds`` in which a message key sent nothing.
 
     The topic's newest record tells the time. A silence is entered as soon as it is long enough,
     and gets its ``resumed_at`` when the key is back. It is withdrawn if a lagging partition then
     shows that the key had sent in time.
+
+    Each batch first shrinks to one span per key and period of the limit, however much a key sends.
+    Only those reach the state, where a timer on each key's last sign of life reports its silence.
+    """
+
+    def to_spans(records: DataFrame) -> DataFrame:
+        keyed = records.withColumn("msg_key", null_if_empty(F.col("msg_key")))
+        return event_spans(keyed, ["msg_key"], "received_at", limit_seconds)
+
+    def write(changes: DataFrame, batch: Batch) -> None:
+        times = {name: F.timestamp_micros(name) for name in ("silent_since", "resumed_at")}
+        silences.upsert(changes.withColumns(times), ["msg_key", "silent_since"], batch)
+
+    records = source.stream(spark, run).select("msg_key", "received_at")
+    follow = _silence_tracker(limit_seconds * MICROS_PER_SECOND)
+    with Chain(run) as chain:
+        per_key = _clocked(chain.relay("spans", records, to_spans)).groupBy("msg_key")
+        changes = per_key.applyInPandasWithState(
+            follow, _SILENCE, _LAST_SIGN, "append", GroupStateTimeout.EventTimeTimeout
+        )
+        return chain.ending_in(run.route("silences").start(changes, write, silences))
+
+
+def start_backlog_ledger(
+    spark: SparkSession,
+    source: Topic,
+    ledger: Table,
+    run: StreamRun,
+    records_per_batch: int = BACKLOG_RECORDS_PER_BATCH,
+) -> StreamingQuery:
+    """Work off a topic's backlog in limited batches, and enter what each took from each partition.
+
+    ``records_left`` counts down from what the topic held at this start, less the earlier entries.
     """
-    last_signs = run.state_table("last_signs")
-
-    def write(records: DataFrame, batch: Batch) -> None:
-        with cached(event_spans(records, ["msg_key"], "received_at", limit_seconds)) as spans:
-            known = read_or_empty(spark, last_signs, _LAST_SIGN_SCHEMA)
-            with cached(_changed_pauses(known, spans, limit_seconds)) as pauses:
-                reported = pauses.where(F.col("is_silent") | F.col("was_silent")).select(
-                    "msg_key",
-                    F.col("last_seen").alias("silent_since"),
-                    "resumed_at",
-                    (~F.col("is_silent")).alias(DELETED),
-                )
-                silences.upsert(reported, ["msg_key", "silent_since"], batch)
-                lasting = pauses.where(F.col("resumed_at").isNull()).select(*known.columns)
-                last_signs.upsert(lasting, ["msg_key"], batch)
-
-    key = null_if_empty(F.col("msg_key")).alias("msg_key")
-    records = source.stream(spark, run.checkpoint).select(key, "received_at")
-    return run.start(records, write, last_signs)
+    entered = read_or_empty(spark, ledger, LEDGER_SCHEMA)
+    counts = source.read(spark).select("topic_partition", F.lit(1).alias("records"))
+    waiting = counts.union(entered.select("topic_partition", -F.col("record_count")))
+    left = dict(waiting.groupBy("topic_partition").sum("records").dropna().collect())
+
+    def write(readings: DataFrame, batch: Batch) -> None:
+        entries = [{"key": partition, "value": count} for partition, count in left.items()]
+        before = F.map_from_entries(constant(entries, "array<struct<key bigint, value bigint>>"))
+        after = F.try_element_at(before, F.col("topic_partition")) - F.count("*")
+        taken = readings.groupBy("topic_partition").agg(
+            F.count("*").alias("record_count"),
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+            F.sum(combined_volume()).alias("total_volume"),
+            F.greatest(after, F.lit(0)).alias("records_left"),
+        )
+        written, pairs = Observation(), F.collect_list(F.struct("topic_partition", "records_left"))
+        numbered = taken.select(F.lit(batch.number + 1).cast("bigint").alias("batch_no"), "*")
+        ledger.append(numbered.observe(written, pairs.alias("left")), batch)
+        left.update(pair for pair in written.get["left"] if pair[0] is not None)
+
+    readings = decode_readings(
+        replace(source, records_per_batch=records_per_batch).stream(spark, run),
+        [RAW_VOLUME, CONVERTED_VOLUME],
+    )
+    return run.start(readings, write, ledger)
 
 
 def start_feed_health(
@@ -87,8 +141,8 @@ def start_feed_health(
 
     A union in place of a stream-to-stream join leaves one row of state per minute.
     """
-    reading_records = decode_readings(readings.stream(spark, f"{run.checkpoint}/readings"), [METER])
-    alert_records = decode_alerts(alerts.stream(spark, f"{run.checkpoint}/alerts"))
+    reading_records = with_quoted_meter(readings.stream(spark, run.route("readings")))
+    alert_records = decode_alerts(alerts.stream(spark, run.route("alerts")))
     is_unusable = null_if_empty(F.col(METER)).isNull().alias("is_unusable")
     is_critical = plain_level().eqNullSafe(CRITICAL).alias("is_critical")
     one, other = (
@@ -106,23 +160,44 @@ def start_feed_health(
     return run.upsert_into(rows, health, ["minute_start"])
 
 
-def _changed_pauses(known: DataFrame, spans: DataFrame, limit_seconds: int) -> DataFrame:
-    """The pauses, from ``last_seen`` to ``resumed_at``, that new activity begins, ends or outdates.
+def _clocked(spans: DataFrame) -> DataFrame:
+    """The keyed spans in microseconds, under a watermark that follows the newest span of all.
 
-    Keyless records share the null key: they move the clock but are never silent.
+    A copy of each span moves the watermark, and the span itself has no time by which to be late.
+    Watermarks count milliseconds, so that clock runs a thousand times too fast to stay exact.
     """
-    last_seen, per_key = F.col("last_seen"), Window.partitionBy("msg_key")
-    signs = spans.withColumnRenamed("span_end", "last_seen").unionByName(
-        known.withColumnRenamed("is_silent", "was_silent"), allowMissingColumns=True
+    fast_clock = F.timestamp_micros(F.try_multiply(F.unix_micros("span_end"), F.lit(1000)))
+    ticking = spans.withColumn("tick", F.explode(F.array(F.lit(None), fast_clock)))
+    signs = ticking.withWatermark("tick", "0 seconds").where(
+        F.when(F.col("tick").isNull(), F.col("msg_key")).isNotNull()
     )
-    now = signs.agg(F.max(last_seen)).scalar()
-
-    is_known = F.col("was_silent").isNotNull()
-    signs = signs.withColumn("known_until", F.max(F.when(is_known, last_seen)).over(per_key))
-    pauses = signs.where(is_known | ~(last_seen <= F.col("known_until")).eqNullSafe(True))
-    pauses = pauses.withColumn("resumed_at", F.lead("span_start").over(per_key.orderBy(last_seen)))
-
-    is_long = F.coalesce("resumed_at", now) > plus_seconds(last_seen, limit_seconds)
-    judged = pauses.withColumn("is_silent", F.col("msg_key").isNotNull() & is_long)
-    has_turned = ~F.col("is_silent").eqNullSafe(F.col("was_silent"))
-    return judged.where(F.col("resumed_at").isNotNull() | has_turned)
+    bounds = (F.unix_micros(name).alias(name) for name in ("span_start", "span_end"))
+    return signs.select("msg_key", "tick", *bounds)
+
+
+def _silence_tracker(limit: int) -> Callable:
+    """An inner function travels with the job, so executors need not have this package."""
+
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        spans = sorted(span for frame in frames for span in zip(frame.span_start, frame.span_end))
+        last_seen, is_reported = state.get if state.exists else (spans[0][0], False)
+        changes = []
+        for start, end in spans:
+            if end > last_seen:
+                was_in_time = start <= last_seen + limit
+                if is_reported or not was_in_time:
+                    changes.append((*key, last_seen, start, was_in_time))
+                last_seen, is_reported = end, False
+
+        deadline = max(last_seen + limit, 1)
+        is_silent = state.getCurrentWatermarkMs() > deadline
+        if is_silent and not is_reported:
+            changes.append((*key, last_seen, None, False))
+        state.update((last_seen, is_silent))
+        if not is_silent:
+            state.setTimeoutTimestamp(deadline)
+        if changes:
+            columns = ["msg_key", "silent_since", "resumed_at", DELETED]
+            yield pd.DataFrame(changes, columns=columns, dtype=object)
+
+    return follow

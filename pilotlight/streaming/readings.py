@@ -6,20 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pilotlight.functions.delimited import null_if_empty
 from pilotlight.functions.identifiers import fits_meter_key
-from pilotlight.operators.dedup import last_per_key
 from pilotlight.operators.messages import decode_readings
 from pilotlight.schema import ARRIVAL_ORDER, END, MEASURES, METER, PERIOD, READING_FIELDS, START
 from pilotlight.sources.tables import Batch, Table, read_or_empty
 from pilotlight.sources.topics import Topic
 from pilotlight.streaming.runner import StreamRun, allow_lateness
-from pilotlight.workspace import cached, computed
+from pilotlight.workspace import cached
 
 
 def start_topic_recording(
     spark: SparkSession, source: Topic, target: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append a topic's records to a table as they are, to keep them beyond its retention."""
-    return run.append_to(source.stream(spark, run.checkpoint), target)
+    return run.append_to(source.stream(spark, run), target)
 
 
 def start_reading_landing(
@@ -43,7 +42,7 @@ def start_reading_landing(
         .when(null_if_empty(F.col(METER)).isNull() | F.col(START).isNull(), "incomplete")
         .otherwise("ok")
     )
-    decoded = decode_readings(source.stream(spark, run.checkpoint), well_formed_as="is_object")
+    decoded = decode_readings(source.stream(spark, run), well_formed_as="is_object")
     judged = decoded.withColumn("status", status).drop("is_object")
     return run.start(judged.withColumn("payload", F.when(~is_ok, F.col("payload"))), write, target)
 
@@ -57,7 +56,7 @@ def start_reading_dedup(
     the newest. Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle, so
     a producer stuck on one message overloads no task.
     """
-    readings = decode_readings(source.stream(spark, run.checkpoint)).dropna(subset=[METER, START])
+    readings = decode_readings(source.stream(spark, run)).dropna(subset=[METER, START])
     stamped = allow_lateness(readings, START, lateness).withColumn("seen", F.current_timestamp())
     # All rows of a batch share its time, so first and last sighting agree in that batch alone.
     sightings = stamped.groupBy(*READING_FIELDS).agg((F.min("seen") == F.max("seen")).alias("new"))
@@ -69,21 +68,21 @@ def start_latest_readings(
 ) -> StreamingQuery:
     """Keep the table of one reading per meter current; no message replaces a later-ending row.
 
-    State is each meter's best message so far. Its period, measures and, if the table has such a
-    column, its ``msg_id`` are written whenever that changes.
+    State is each meter's best reading so far. Its period, measures and, if the table has such a
+    column, its ``msg_id`` are written whenever a message leads. The table is read only once, to
+    fill that state, so start from a new checkpoint after another job has changed it.
     """
     carried = [METER, *PERIOD, *MEASURES, "msg_id"]
-
-    def write(candidates: DataFrame, batch: Batch) -> None:
-        with computed(candidates.select(*carried)) as incoming:
-            stored = read_or_empty(spark, target, incoming.schema)
-            others = [name for name in stored.columns if name not in carried]
-            held = stored.select(METER, F.col(END).alias("stored_end"), *others)
-            is_stale = (F.col("stored_end") > F.col(END)).eqNullSafe(True)
-            winners = incoming.join(held, METER, "left").where(~is_stale)
-            target.upsert(winners.select(*stored.columns), [METER], batch)
-
-    readings = decode_readings(source.stream(spark, run.checkpoint), [METER, *PERIOD, *MEASURES])
+    readings = decode_readings(source.stream(spark, run), [METER, *PERIOD, *MEASURES])
     usable = readings.where(fits_meter_key(F.col(METER)) & F.col(END).isNotNull())
-    best = last_per_key(usable.select(*carried, "received_at"), [METER], [END, *ARRIVAL_ORDER])
-    return run.start(best, write, target, mode="update")
+    stored = read_or_empty(spark, target, usable.select(*carried).schema)
+    others = [name for name in stored.columns if name not in carried]
+
+    # A stored row has no time of arrival, so a message with the same end beats it.
+    rivals = usable.select(*carried, "received_at").unionByName(
+        run.seeded("stored", stored.select(METER, END, *others)), allowMissingColumns=True
+    )
+    best = F.max(F.struct(END, *ARRIVAL_ORDER, START, *MEASURES)).alias("best")
+    leaders = rivals.groupBy(METER).agg(best, *(F.max(name).alias(name) for name in others))
+    messages = leaders.select(METER, "best.*", *others).dropna(subset=["received_at"])
+    return run.upsert_into(messages.select(*stored.columns), target, [METER])

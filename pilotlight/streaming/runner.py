@@ -8,11 +8,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from pilotlight.session import session_settings
+from pilotlight.session import DEFAULT_SETTINGS, TIMESTAMP_ENCODING, session_settings
 from pilotlight.sources.files import Files
+from pilotlight.sources.log import ParquetLog
 from pilotlight.sources.parquet import ParquetTable
-from pilotlight.sources.tables import Batch, Table
+from pilotlight.sources.tables import Batch, Table, no_rows
 from pilotlight.sources.topics import Topic
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -47,9 +49,15 @@ class StreamRun:
         """The run of one of a job's several queries, which resumes on its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def state_table(self, name: str, partition_by: Sequence[str] = ()) -> ParquetTable:
-        """A table for state that the job manages itself; it lives and dies with the checkpoint."""
-        return ParquetTable(f"{self.checkpoint}/tables/{name}", partition_by)
+    def own_table(self, name: str) -> ParquetTable:
+        """A small table that lives and dies with the checkpoint."""
+        return ParquetTable(f"{self.checkpoint}/tables/{name}")
+
+    def seeded(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stream that brings ``rows`` as they are at the job's first start, to fill its state."""
+        log = ParquetLog(f"{self.checkpoint}/{name}", rows.schema)
+        log.append(rows, Batch("first start", 0))
+        return log.stream(rows.sparkSession)
 
     def to_topic(self, messages: DataFrame, topic: Topic) -> StreamingQuery:
         """Publish each message once it is final."""
@@ -105,6 +113,7 @@ class StreamRun:
         settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(ROCKSDB_STATE)
         # Only in append mode can a batch without new data put anything out, by closing windows.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append").lower()
+        settings[TIMESTAMP_ENCODING] = DEFAULT_SETTINGS[TIMESTAMP_ENCODING]
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         return settings
@@ -115,6 +124,51 @@ class StreamRun:
         return json.loads(metadata)["id"]
 
 
+class Chain:
+    """Queries in a row, each of which streams what the one before it wrote.
+
+    Spark allows a query one updating aggregation, and no custom state behind it. A chain lets a job
+    reduce busy keys first and still keep all its state in Spark's state store. As a context
+    manager it stops the queries already started if a later one cannot start.
+    """
+
+    def __init__(self, run: StreamRun):
+        self._run = run
+        self._queries: list[StreamingQuery] = []
+
+    def __enter__(self) -> "Chain":
+        return self
+
+    def __exit__(self, failure: type | None, *_: object) -> None:
+        for query in self._queries if failure else ():
+            query.stop()
+
+    def relay(
+        self,
+        name: str,
+        stream: DataFrame,
+        step: Callable[[DataFrame], DataFrame],
+        mode: str = "append",
+        schema: StructType | str | None = None,
+    ) -> DataFrame:
+        """Apply ``step`` to each batch of ``stream``, and return a stream of what it gives.
+
+        A step that runs jobs of its own has to state the ``schema`` of its result.
+        """
+        spark, run = stream.sparkSession, self._run.route(name)
+        schema = schema or step(no_rows(spark, stream.schema)).schema
+        log = ParquetLog(f"{run.checkpoint}/output", schema)
+        query = run.start(stream, lambda rows, batch: log.append(step(rows), batch), log, mode)
+        self._queries.append(query)
+        if not run.interval:
+            await_queries(query, run)
+        return log.stream(spark)
+
+    def ending_in(self, query: StreamingQuery) -> list[StreamingQuery]:
+        """All queries of the job."""
+        return [*self._queries, query]
+
+
 def allow_lateness(stream: DataFrame, time: str, lateness: str | None) -> DataFrame:
     """Let Spark forget state, and ignore rows, over ``lateness`` behind; None keeps everything."""
     return stream.withWatermark(time, lateness) if lateness else stream

@@ -49,6 +49,9 @@ def test_query(results, data_dir, name):
         "export_folder_stream",
         "csv_scan_inferred",
         "volume_totals_stream",
+        "backlog_catchup_stream",
+        "silent_meters_stream",
+        "topic_outages",
         "consumption_concentration",
         "topic_export_reconciliation",
         "meter_day_factors",

@@ -3,6 +3,8 @@
 The broken payloads and the power cuts are made up for the tests.
 """
 
+import time
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,13 +14,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pilotlight.operators.messages import decode_notices
+from pilotlight.plans.catalog import all_queries
+from pilotlight.plans.readings.queries import BY_ARRIVAL, COUNTED_REPORT
 from pilotlight.session import session_settings
 from pilotlight.sources.files import Files
+from pilotlight.sources.parquet import ParquetTable
 from pilotlight.sources.recordings import read_table
 from pilotlight.sources.tables import Rows
-from pilotlight.streaming import alerts, monitoring, readings, volumes
+from pilotlight.streaming import alerts, gas_days, monitoring, readings, volumes
 from pilotlight.streaming.runner import StreamRun, await_queries
-from tests.compare import assert_matches_statement, tuples
+from tests.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    expected_table,
+    physical_plan,
+    tuples,
+)
 from tests.odd_tables import write_tables
 from tests.rows import alert, at, day, export_line, frame, reading, records, write_export
 
@@ -64,7 +75,7 @@ class Feed:
                 try:
                     self.replay.catch_up(self.start)
                     break
-                except StreamingQueryException as error:
+                except (StreamingQueryException, RuntimeError) as error:
                     crashes += 1
                     assert "power cut" in str(error) and crashes < 5
         assert crashes
@@ -112,7 +123,7 @@ def test_volume_totals_refuse_an_unknown_clock(replay):
 
 def test_a_correction_replaces_its_period_whenever_it_comes(spark, replay):
     totals = replay.table("totals")
-    feed = Feed(replay, volumes.start_gas_day_totals, totals)
+    feed = Feed(replay, gas_days.start_gas_day_totals, totals)
     feed.deliver(reading("a", 0, 1), reading("a", 23, 2), reading("a", 24, 4), reading("b", 0, 8))
     correction, outdated = reading("a", 0, None, energy=7), reading("a", 24, 99)
     feed.deliver_despite_crashes(correction, outdated, received=[at(days=30), at(-1)])
@@ -125,7 +136,7 @@ def test_a_correction_replaces_its_period_whenever_it_comes(spark, replay):
 
 def test_placeholder_dates_do_not_stop_the_gas_day_totals(spark, replay):
     totals, ordinary = replay.table("totals"), reading("a")
-    feed = Feed(replay, volumes.start_gas_day_totals, totals)
+    feed = Feed(replay, gas_days.start_gas_day_totals, totals)
     extremes = "0001-01-01T00:00:00Z", "9999-12-31T23:59:59-12:00"
     for _ in range(2):
         feed.deliver(*(ordinary.replace("2024-01-01T06:00:00Z", start) for start in extremes))
@@ -134,10 +145,10 @@ def test_placeholder_dates_do_not_stop_the_gas_day_totals(spark, replay):
 
 def test_the_threshold_notice_comes_once_and_ignores_resends(spark, replay):
     notices = replay.topic("notices")
-    feed = Feed(replay, volumes.start_volume_threshold, notices)
+    feed = Feed(replay, gas_days.start_volume_threshold, notices)
     feed.deliver(reading("a", 0, 499.995), reading("b", 0, 501), reading("b", 1, -400))
     feed.deliver_despite_crashes(reading("a", 0, 900), reading("a", 1, 0.005), reading("b", 2, 900))
-    assert tuples(decode_notices(notices.read(spark), volumes.THRESHOLD_NOTICE)) == [
+    assert tuples(decode_notices(notices.read(spark), gas_days.THRESHOLD_NOTICE)) == [
         ("a", day(0), 4, at(4), 500.01),
         ("b", day(0), 1, at(1), 501.0),
     ]
@@ -180,7 +191,7 @@ def test_the_routing_job_ends_when_either_route_ends(replay):
 
 def test_no_route_is_left_running_if_another_cannot_start(spark, replay):
     run, topic = StreamRun(f"{replay.folder}/progress", "1 second"), replay.topic("output")
-    stream = replay.topic("input").stream(spark, run.checkpoint)
+    stream = replay.topic("input").stream(spark, run)
     with pytest.raises(Exception, match="append"):
         run.fan_out({"good": (stream, topic), "bad": (stream.groupBy("payload").count(), topic)})
     assert spark.streams.active == []
@@ -202,7 +213,7 @@ def test_tailing_skips_the_backlog_on_the_first_start_only(spark, replay, backlo
     table = replay.table("alerts")
     feed = Feed(replay, alerts.start_alert_landing, table, topic_options={"start_at": "latest"})
     feed.deliver(*[alert(9)] * backlog, received=[at()] * backlog)
-    feed.deliver(alert(0), received=[at()])
+    feed.deliver(alert(0), received=[at(days=-1)])
     feed.deliver_despite_crashes(None)
     assert tuples(table.read(spark).select("msg_id")) == [(backlog,), (backlog + 1,)]
 
@@ -302,8 +313,8 @@ def test_a_silence_is_reported_before_the_meter_returns(spark, replay):
 @pytest.mark.parametrize(
     "name, recording, job",
     [
-        ("volume_totals_stream", "reading", partial(volumes.start_volume_totals, clock="arrival")),
-        ("gas_day_totals_stream", "reading", volumes.start_gas_day_totals),
+        ("volume_totals_stream", "reading", BY_ARRIVAL),
+        ("gas_day_totals_stream", "reading", gas_days.start_gas_day_totals),
         ("alert_incidents_stream", "alert", alerts.start_incidents),
     ],
     ids=["volume totals", "gas day totals", "incidents"],
@@ -324,3 +335,169 @@ def test_feed_health_waits_for_a_lagging_topic(spark, replay):
     alert_topic.publish(records(spark, [alert(0, "critical"), None]))
     replay.catch_up(feed.start)
     assert tuples(health.read(spark))[:2] == [(at(), 2, 1, 2, 1), (at(hours=1), 2, 1, 0, 0)]
+
+
+def test_a_bare_number_is_no_usable_meter_id(spark, replay):
+    health = replay.table("health")
+    feed = Feed(replay, monitoring.start_feed_health, replay.topic("alerts"), health)
+    feed.deliver(reading(42), reading("42"))
+    assert tuples(health.read(spark)) == [(at(), 2, 1, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "volume_totals_stream",
+        "feed_health_stream",
+        "critical_throttle_stream",
+        "volume_threshold_stream",
+        "silent_meters_stream",
+        "gas_day_totals_stream",
+    ],
+)
+def test_a_limit_per_batch_changes_no_result(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, seed=2)
+    limited = all_queries()[name](spark, data_dir, records_per_batch=350)
+    assert_matches_statement(limited.toArrow(), data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "pacing",
+    [
+        {"files_per_batch": 1, "records_per_file": 5},
+        {"records_per_batch": 5, "records_per_file": 2},
+    ],
+    ids=["by files", "by records"],
+)
+def test_a_paced_topic_keeps_the_order_of_arrival(spark, replay, pacing):
+    topic, batches = replay.topic("input", **pacing), []
+    for first_id in (0, 60):
+        received = [at(first_id + number * 7 % 60) for number in range(60)]
+        topic.publish(records(spark, ["x"] * 60, first_id, received).repartition(3))
+
+    def note(rows, _):
+        batches.append(tuples(rows.select("received_at")))
+
+    replay.catch_up(lambda run: run.start(topic.stream(spark, run), note, replay.table("unused")))
+    assert batches == [[(at(start + step),) for step in range(5)] for start in range(0, 120, 5)]
+
+
+def test_paced_routing_loses_no_alert_that_is_on_time(spark, replay):
+    high_volume, pacing = replay.topic("high_volume"), {"files_per_batch": 1, "records_per_file": 4}
+    outputs = replay.topic("critical"), high_volume
+    feed = Feed(replay, alerts.start_alert_routing, *outputs, topic_options=pacing)
+    seconds = [start + step for step in range(3) for start in range(400, -1, -100)]
+    feed.deliver(*map(alert, seconds), received=[at(second) for second in seconds])
+    assert len(payloads(spark, high_volume)) == 4
+
+
+def test_a_continuous_job_cannot_limit_a_folder_by_records(spark, replay):
+    topic = replay.topic("input", records_per_batch=5)
+    with pytest.raises(ValueError, match="files_per_batch"):
+        topic.stream(spark, StreamRun(replay.folder, "1 second"))
+
+
+def test_the_ledger_counts_down_across_crashes_and_restarts(spark, replay):
+    ledger = replay.table("ledger")
+    feed = Feed(replay, monitoring.start_backlog_ledger, ledger, records_per_batch=2)
+    feed.deliver_despite_crashes(reading("a", 0, 1), "broken", reading("a", 1, 4))
+    feed.deliver(None)
+    assert tuples(ledger.read(spark).drop("topic_partition")) == [
+        (1, 2, 0, 1, 1.0, 1),
+        (2, 1, 2, 2, 4.0, 0),
+        (3, 1, 3, 3, None, 0),
+    ]
+
+
+def test_processing_windows_follow_the_clock(spark, replay):
+    report, moments = replay.table("report"), []
+    options = {"window": "1 millisecond", "columns": COUNTED_REPORT}
+    feed = Feed(replay, volumes.start_volume_totals, report, **options)
+    for meter in "ab":
+        moments.append(time.time_ns() // 10**6)
+        feed.deliver(reading(meter))
+    (_, first), (_, second) = tuples(report.read(spark).select("pce", F.unix_millis("window_start")))
+    assert moments[0] <= first < moments[1] <= second < time.time_ns() // 10**6
+
+
+def test_windows_of_any_length_are_aligned_to_the_epoch(spark, replay):
+    table = replay.table("windows")
+    feed = Feed(replay, alerts.start_closed_windows, table, window="11 seconds")
+    feed.deliver(alert(0), alert(99))
+    assert tuples(table.read(spark).select(F.unix_seconds("window_start") % 11)) == [(0,)]
+
+
+def test_the_real_report_table_takes_what_it_can_hold(spark, replay):
+    report, rejects = replay.database_table("volume_total", "pce"), replay.table("rejects")
+    report = replace(report, options={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    layout = "interval_timestamp VARCHAR(45), pce VARCHAR(45), total_volume DOUBLE"
+    report.execute(spark, f"CREATE TABLE {report.name} ({layout})")
+    feed = Feed(replay, BY_ARRIVAL, report, window="1 day", rejects=rejects)
+    feed.deliver(reading("42", 0, 1), reading("9" * 56, 0, 2), reading("7" + " " * 50, 0, 3))
+    feed.deliver(reading("42 ", 0, 4), reading("9" * 56, 0, 5))
+    assert [row[1:] for row in tuples(report.read(spark))] == [("42", 1), ("42 ", 4)]
+    assert [row[1:] for row in tuples(rejects.read(spark))] == [("7" + " " * 50, 3), ("9" * 56, 7)]
+
+
+def test_delivered_totals_keep_their_id_and_leave_earlier_rows_alone(spark, replay):
+    earlier = (7, f"{at()} - {at(5)}", "a", 99.0)
+    layout = "id long, interval_timestamp string, pce string, total_volume double"
+    report = replay.copy_of(frame(spark, [earlier], layout), "report")
+    rejects = replay.table("rejects")
+    feed = Feed(replay, volumes.start_report_delivery, report, rejects)
+    feed.deliver(reading("9" * 46, 0, 1), reading("a", 0, 2))
+    feed.deliver_despite_crashes(reading("a", 0, 4), reading("9" * 46, 0, 8))
+    assert tuples(report.read(spark)) == [earlier, (9, *earlier[1:3], 6.0)]
+    assert tuples(rejects.read(spark)) == [(earlier[1], "9" * 46, 9.0)]
+
+
+def test_every_total_is_either_stored_or_rejected(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    result = all_queries()["report_table_delivery_stream"](spark, data_dir)
+    kept, new = (result.where(f"outcome {sign} 'kept'").drop("outcome") for sign in ("=", "<>"))
+    assert tuples(kept) == tuples(read_table(spark, data_dir, "volume_total"))
+    totals = expected_table(data_dir, "volume_totals_stream")
+    assert_same_rows(tuples(new.drop("id")), tuples(totals))
+    assert tuples(new.where("id IS NULL")) == tuples(new.where("length(pce) > 45")) != []
+    assert result.dropna(subset=["id"]).groupBy("id").count().where("count > 1").isEmpty()
+
+
+def test_a_corrected_wild_value_leaves_no_trace(spark, replay):
+    totals = replay.table("totals")
+    feed = Feed(replay, gas_days.start_gas_day_totals, totals)
+    feed.deliver(reading("a", 0, 1e300), reading("a", 1, 1e14), reading("a", 2, 0.1))
+    feed.deliver(reading("a", 0, 0.2), reading("a", 1, 0.4))
+    assert tuples(totals.read(spark).select("total_volume")) == [(0.7,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        gas_days.start_gas_day_totals,
+        gas_days.start_volume_threshold,
+        monitoring.start_silent_meters,
+        readings.start_latest_readings,
+    ],
+)
+def test_a_batch_reads_nothing_that_earlier_batches_wrote(replay, job):
+    output = (replay.topic if job is gas_days.start_volume_threshold else replay.table)("output")
+    feed = Feed(replay, job, output)
+    feed.deliver(reading("a", 0, 400), reading("b"), keys="ab")
+    for stored in Path(urlparse(replay.folder).path).rglob("*.parquet"):
+        stored.write_text("unreadable on purpose")
+    feed.deliver(reading("a", 1, 400), keys="a", received=[at(days=2)])
+
+
+def test_a_batch_reads_only_the_incidents_around_its_alerts(spark, replay, monkeypatch):
+    feed = Feed(replay, alerts.start_incidents, replay.table("incidents"))
+    read, seen = ParquetTable.read, []
+
+    def watched(*given):
+        seen.append(read(*given))
+        return seen[-1]
+
+    feed.deliver(*(alert(hour * 3600 + 1800) for hour in range(200)))
+    feed.deliver(alert(1810))
+    monkeypatch.setattr(ParquetTable, "read", watched)
+    feed.deliver(alert(1820), alert(199 * 3600 + 1810))
+    assert seen[0].count() == 2 and "GreaterThanOrEqual(last_alert" in physical_plan(seen[0])

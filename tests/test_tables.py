@@ -160,3 +160,13 @@ def test_rows_staged_twice_never_reach_the_database_table(spark, database, monke
     assert tuples(database.read(spark)) == FIRST
     names = spark.read.jdbc(database.url, "SYS.SYSTABLES").select("TABLENAME")
     assert [name for (name,) in tuples(names) if "STAGE" in name] == []
+
+
+def test_text_beyond_the_widest_column_is_refused_not_cut(spark, database):
+    with pytest.raises(Exception, match="without truncation"):
+        database.upsert(frame(spark, [("x" * (jdbc.WIDEST_TEXT + 1),)], "meter string"), ["meter"])
+
+
+def test_the_named_jdbc_class_makes_the_connection(spark, database):
+    with pytest.raises(Exception, match="ClassNotFound"):
+        replace(database, options={"driver": "made.up.Class"}).exists(spark)
