@@ -1,17 +1,23 @@
-"""Energy per meter and gas month. Input is the wide export."""
+"""Monthly energy for billing and daily volume for settlement. Input is the wide export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pilotlight.functions.times import DAY, gas_day, gas_day_start, seconds_between
+from pilotlight.operators.joins import lookup
 from pilotlight.operators.periods import (
+    DAY_COUNT,
     DELIVERED_AT,
+    FIRST_GAS_DAY,
     PERIOD_KEY,
+    ROW_ID,
     VERSION_ORDER,
+    covered_days,
     current_versions,
     runs_forward,
 )
-from pilotlight.schema import END, ENERGY, METER, START
+from pilotlight.schema import END, ENERGY, METER, RAW_VOLUME, START
+from pilotlight.workspace import checkpoint
 
 # The smallest change of a bill, in kWh, that is worth restating.
 RESTATEMENT_TOLERANCE = 0.0005
@@ -60,3 +66,29 @@ def _per_gas_month(periods: DataFrame) -> DataFrame:
     energy = F.col(ENERGY) * (seconds / seconds_between(START, END))
     overlaps = periods.where(runs_forward()).withColumn("gas_month", F.explode(months))
     return overlaps.where(seconds > 0).withColumns({"seconds": seconds, "energy": energy})
+
+
+def daily_allocation(periods: DataFrame) -> DataFrame:
+    """Share the volume of each current period of several days out over its gas days.
+
+    A day weighs the mean volume of all one-day periods on it. The ``basis`` is that ``profile``,
+    unless one of the period's days has no weight or all weigh nothing: then shares are ``even``.
+    """
+    days, volume = F.col(DAY_COUNT), F.col(RAW_VOLUME)
+    current = current_versions(periods, FIRST_GAS_DAY, DAY_COUNT, RAW_VOLUME)
+    usable = current.where(F.col(FIRST_GAS_DAY).isNotNull() & (volume >= 0))
+    usable = checkpoint(usable.select(ROW_ID, METER, FIRST_GAS_DAY, DAY_COUNT, RAW_VOLUME))
+    per_day = usable.where(days == 1).groupBy(F.col(FIRST_GAS_DAY).alias("gas_day"))
+    spread = usable.where(days > 1).withColumn("gas_day", F.explode(covered_days()))
+
+    period = Window.partitionBy(ROW_ID)
+    total = F.sum("weight").over(period)
+    has_profile = (F.count("weight").over(period) == days) & (total > 0)
+    share = F.when(has_profile, F.col("weight") / total).otherwise(1 / days)
+    return lookup(spread, per_day.agg(F.avg(volume).alias("weight")), ["gas_day"]).select(
+        ROW_ID,
+        "gas_day",
+        METER,
+        F.when(has_profile, "profile").otherwise("even").alias("basis"),
+        (volume * share).alias("volume"),
+    )

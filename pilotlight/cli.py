@@ -10,10 +10,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from pilotlight.config import ConfigError, JobConfig, read_config
-from pilotlight.jobs import archive, history, load, publish, quarantine, totals
+from pilotlight.jobs import archive, history, load, publish, purge, quarantine, totals
 from pilotlight.plans.catalog import all_queries
 from pilotlight.session import build_session
-from pilotlight.streaming import alerts, monitoring, readings, volumes
+from pilotlight.streaming import alerts, gas_days, monitoring, readings, volumes
 from pilotlight.streaming.runner import await_queries
 
 JOBS: dict[str, Callable] = {
@@ -27,6 +27,8 @@ JOBS: dict[str, Callable] = {
     "quarantine-lines": quarantine.quarantine_lines,
     "store-current-readings": history.store_current_readings,
     "store-version-history": history.store_version_history,
+    "consolidate-history": history.consolidate_history,
+    "purge-deleted-meters": purge.purge_deleted_meters,
     "refresh-daily-totals": totals.refresh_daily_totals,
     "compact-volume-report": totals.compact_volume_report,
     "compact-topic": publish.compact_topic,
@@ -37,16 +39,18 @@ JOBS: dict[str, Callable] = {
     "land-readings": readings.start_reading_landing,
     "dedup-readings": readings.start_reading_dedup,
     "latest-readings": readings.start_latest_readings,
-    "gas-day-totals": volumes.start_gas_day_totals,
+    "deliver-report": volumes.start_report_delivery,
+    "gas-day-totals": gas_days.start_gas_day_totals,
     "network-volume": volumes.start_network_volume,
     "export-totals": volumes.start_export_totals,
-    "volume-threshold": volumes.start_volume_threshold,
+    "volume-threshold": gas_days.start_volume_threshold,
     "land-alerts": alerts.start_alert_landing,
     "alert-windows": alerts.start_closed_windows,
     "alert-incidents": alerts.start_incidents,
     "throttle-critical": alerts.start_critical_throttle,
     "unknown-meters": monitoring.start_unknown_meters,
     "silent-meters": monitoring.start_silent_meters,
+    "backlog-ledger": monitoring.start_backlog_ledger,
     "feed-health": monitoring.start_feed_health,
 }
 
@@ -110,7 +114,7 @@ def _query(given: argparse.Namespace) -> None:
     query, cut_off = all_queries()[given.name], []
     if given.at:
         optional = list(inspect.signature(query).parameters.values())[2:]
-        if not optional:
+        if not optional or optional[0].annotation not in (date, datetime):
             raise ConfigError(f"{given.name} has no cut-off to set")
         cut_off = [given.at.date() if optional[0].annotation is date else given.at]
     result = query(build_session(given.name), given.data_dir, *cut_off)

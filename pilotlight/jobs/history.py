@@ -1,19 +1,43 @@
 """Tables that keep every reading, or every version of one."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotlight.functions.times import gas_day
+from pilotlight.jobs.archive import DOCUMENT
 from pilotlight.operators.cleaning import parse_numbers, parse_periods, round_measures
 from pilotlight.operators.dedup import last_per_key
+from pilotlight.operators.export_lines import by_header
 from pilotlight.operators.joins import drop_matching
-from pilotlight.operators.periods import MODIFIED_AT, PERIOD_KEY, ROW_ID, STATUS, current_versions
+from pilotlight.operators.messages import decode_readings
+from pilotlight.operators.periods import (
+    MODIFIED_AT,
+    PERIOD_KEY,
+    ROW_ID,
+    STATUS,
+    VERSION_ORDER,
+    current_versions,
+    runs_forward,
+)
 from pilotlight.operators.running import max_before, min_after, sum_before, with_running
-from pilotlight.schema import ENERGY, MEASURES, RAW_VOLUME, READING_FIELDS, READING_TYPE, START
+from pilotlight.schema import (
+    ARRIVAL_ORDER,
+    END,
+    ENERGY,
+    MEASURES,
+    METER,
+    PERIOD,
+    RAW_VOLUME,
+    READING_FIELDS,
+    READING_TYPE,
+    START,
+)
 from pilotlight.sources import exports
 from pilotlight.sources.tables import Source, Table, write_counted
+from pilotlight.sources.text_files import literal_path
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +56,16 @@ def convert_exports(spark: SparkSession, source: str, history: Table) -> int:
     """Append the typed readings of the exports that ``history`` does not have yet; count them.
 
     Rows carry their ``file_name``, and a ``gas_month`` by which to divide the table. An append is
-    all or nothing, so a file whose name is in the table is in it whole.
+    all or nothing, so a file whose name is in the table is in it whole, and is not opened again.
     """
-    fields = exports.read_named(spark, source)
+    paths = [source]
     if history.exists(spark):
-        fields = drop_matching(fields, history.read(spark), ["file_name"])
+        new = drop_matching(exports.list_exports(spark, source), history.read(spark), ["file_name"])
+        paths = [literal_path(file.file_path) for file in new.collect()]
+    if not paths:
+        log.info("the history has all exports from %s", source)
+        return 0
+    fields = exports.read_named(spark, paths)
     readings = round_measures(parse_numbers(parse_periods(fields), [READING_TYPE]))
     gas_month = F.date_format(gas_day(START), "yyyy-MM").alias("gas_month")
     count = write_counted(history.append, readings.select("file_name", gas_month, *READING_FIELDS))
@@ -81,3 +110,56 @@ def store_version_history(spark: SparkSession, periods: Source, target: Table) -
     count = write_counted(target.overwrite, version_history(periods.read(spark)))
     log.info("stored %d versions", count)
     return count
+
+
+def merged_history(
+    periods: DataFrame, lines: DataFrame, documents: DataFrame, records: DataFrame
+) -> DataFrame:
+    """One reading per meter and period, with the ``source`` that it came from.
+
+    The wide export ranks above the CSV exports, those above the archive and that above the topic.
+    Within a source the latest version wins, and in the undated archive the greatest. The topic
+    only fills holes: its reading goes if it overlaps any other of the meter that is not streamed.
+    """
+    fields = [*PERIOD_KEY, *MEASURES]
+    best_first = {
+        "wide": (periods, VERSION_ORDER),
+        "export": (parse_numbers(parse_periods(by_header(lines))), ("file_name", "line_no")),
+        "archive": (decode_readings(documents, fields, DOCUMENT), MEASURES),
+        "topic": (decode_readings(records, fields), ARRIVAL_ORDER),
+    }
+    # Each source fills only the column of its own name, and null sorts lowest.
+    labelled = (
+        rows.select(*fields, F.lit(name).alias("source"), F.struct(*order).alias(name))
+        for name, (rows, order) in best_first.items()
+    )
+    readings = reduce(lambda one, other: one.unionByName(other, True), labelled)
+    usable = readings.where((F.col(METER) != "") & runs_forward())
+    best = last_per_key(usable, PERIOD_KEY, list(best_first)).drop(*best_first)
+
+    is_official = F.col("source") != "topic"
+    placed = with_running(
+        best,
+        [METER],
+        PERIOD,
+        covered_until=max_before(F.when(is_official, F.col(END))),
+        covered_from=min_after(F.when(is_official, F.col(START))),
+    )
+    overlaps = (F.col("covered_until") > F.col(START)) | (F.col("covered_from") < F.col(END))
+    kept = placed.where(is_official | ~overlaps.eqNullSafe(True))
+    return kept.select(*PERIOD_KEY, "source", *MEASURES)
+
+
+def consolidate_history(
+    spark: SparkSession,
+    periods: Source,
+    lines: Source,
+    archive: Source,
+    topic: Source,
+    target: Table,
+) -> int:
+    """Replace ``target`` by one history merged from both exports, the archive and the topic."""
+    merged = merged_history(*(source.read(spark) for source in (periods, lines, archive, topic)))
+    count = write_counted(target.overwrite, merged)
+    log.info("stored a history of %d readings", count)
+    return count

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pilotlight.functions.times import day_numbers, is_among_days
 from pilotlight.operators.dedup import last_per_key
-from pilotlight.operators.joins import keep_matching
 from pilotlight.operators.periods import daily_versions, latest_daily
 from pilotlight.operators.windows import REPORT_COLUMNS, REPORT_KEY
 from pilotlight.schema import ENERGY
@@ -26,7 +26,8 @@ def refresh_daily_totals(
     """
     versions = daily_versions(delivery.read(spark))
     if history:
-        earlier = keep_matching(daily_versions(history.read(spark)), versions, ["gas_day"])
+        (days,) = versions.agg(day_numbers("gas_day")).first()
+        earlier = daily_versions(history.read(spark)).where(is_among_days("gas_day", days))
         versions = versions.unionByName(earlier)
     per_day = latest_daily(versions, ENERGY).groupBy("gas_day")
     refreshed, counts = measured_checkpoint(

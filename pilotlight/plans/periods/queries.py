@@ -5,7 +5,15 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.analytics import billing, id_recovery, network, period_checks, series, sketches
+from pilotlight.analytics import (
+    billing,
+    dials,
+    id_recovery,
+    network,
+    period_checks,
+    series,
+    sketches,
+)
 from pilotlight.jobs import history, totals
 from pilotlight.models import anomalies, classifiers, factors, forecast
 from pilotlight.operators.periods import DELIVERED_AT
@@ -61,6 +69,11 @@ def index_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_checks.index_continuity(meter_periods(spark, data_dir))
 
 
+def dial_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each period's place on a continuous index, with replaced dials told from wrong indexes."""
+    return dials.continuous_indexes(meter_periods(spark, data_dir))
+
+
 def energy_conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversion factors and energies that do not follow from their row."""
     return period_checks.energy_conversion(meter_periods(spark, data_dir))
@@ -91,6 +104,11 @@ def billing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.restatements(meter_periods(spark, data_dir))
 
 
+def profiled_daily_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume of each longer period, shared out over its gas days along the load curve."""
+    return billing.daily_allocation(meter_periods(spark, data_dir))
+
+
 def network_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's volume and energy by day, by month and overall."""
     return network.energy_rollup(meter_periods(spark, data_dir))
@@ -171,5 +189,5 @@ def estimated_reading_classifier(
 
 
 def meter_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily meters, ranked by their signs of tampering or faults."""
+    """All meters, ranked by their signs of tampering or faults."""
     return anomalies.anomaly_scores(meter_periods(spark, data_dir))

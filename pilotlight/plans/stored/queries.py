@@ -1,13 +1,13 @@
-"""Upkeep of the recorded document archive and volume report."""
+"""Upkeep of the recorded archive and volume report, and jobs that span all the stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotlight.jobs import archive, totals
+from pilotlight.jobs import archive, history, purge, totals
 from pilotlight.operators.cleaning import keep_numeric_ids
 from pilotlight.plans.replay import Replay
 from pilotlight.schema import METER
-from pilotlight.sources.recordings import read_table
+from pilotlight.sources.recordings import read_table, recording
 from pilotlight.sources.tables import Rows
 
 
@@ -41,6 +41,22 @@ def volume_report_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.compact_volume_report(spark, report)
 
 
+def consolidated_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one consumption history from both exports, the archive and the topic."""
+    names = "meter_periods", "export_lines", "conso_json", "reading_messages"
+    target = Replay(spark).table("history")
+    history.consolidate_history(spark, *(recording(data_dir, name) for name in names), target)
+    return target.read(spark)
+
+
+def deleted_meter_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy every store without the meters that the topic has deleted, and account for them."""
+    replay = Replay(spark)
+    sources = {name: Rows(recording(data_dir, name).read_verbatim(spark)) for name in purge.STORES}
+    copies = {name: replay.table(name) for name in sources}
+    return purge.purge_deleted_meters(spark, sources["reading_messages"], sources, copies)
+
+
 def filter_nonnegative_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived documents whose meter id is a whole number of at least 0, as that number."""
     return keep_numeric_ids(_documents(spark, data_dir))

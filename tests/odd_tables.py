@@ -139,6 +139,7 @@ def _reading_messages(rng):
         payload = _now_and_then(rng, _json_reading(rng, start), None, chance=0.05)
         for delay in _now_and_then(rng, [0], [0, 0], [0, 30], [0, 100]):
             arrivals.append((received_at + timedelta(hours=delay), key, payload))
+    arrivals += [(WEEK_START + timedelta(days=13), key, None) for key in ("42", "é", "Z", "")]
     return _records(rng, arrivals)
 
 

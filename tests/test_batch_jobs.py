@@ -3,17 +3,18 @@
 The faulty export lines are made up for the tests.
 """
 
+import gzip
 import re
 from collections import Counter
 
 import pytest
 
-from pilotlight.jobs import archive, history, load, publish, quarantine, totals
+from pilotlight.jobs import archive, history, load, publish, purge, quarantine, totals
 from pilotlight.operators.export_lines import DECLARED_HEADER
 from pilotlight.sources.exports import ExportLines
 from pilotlight.sources.tables import Rows
 from tests.compare import tuples
-from tests.rows import at, daily, day, export_line, frame, periods, records, write_export
+from tests.rows import at, daily, day, export_line, frame, periods, reading, records, write_export
 
 READING_TABLE = (
     "num_pce VARCHAR(45) PRIMARY KEY, arf_type_releve VARCHAR(45),"
@@ -45,7 +46,8 @@ def test_load_sets_aside_what_the_key_cannot_take(spark, replay, keyed_table, tm
 
     again = load.load_readings(spark, folder, keyed_table, aside)
     assert non_zero(again.counts) == {"conflict": 2, "rejected": 3}
-    assert aside.read(spark).where("reason = 'conflict'").count() == 2
+    reasons = aside.read(spark).groupBy("reason").count()
+    assert tuples(reasons) == [("conflict", 2), ("rejected", 2)]
     stored = keyed_table.read(spark).select("num_pce", "volume_brut")
     assert tuples(stored) == [("a", 1.01), ("b", None)]
 
@@ -151,3 +153,23 @@ def test_report_compaction_leaves_nothing_more_to_remove(spark, replay):
     assert tuples(kept) == [(*rows[2], 2, 1), (*rows[3], 0, 0)]
     assert tuples(report.read(spark)) == rows[2:]
     assert totals.compact_volume_report(spark, report).where("removed_rows > 0").count() == 0
+
+
+def test_a_converted_export_is_not_opened_again(spark, replay, tmp_path):
+    table = replay.table("history")
+    with gzip.open(tmp_path / "a.csv.gz", "wt") as export:
+        export.write(f"{DECLARED_HEADER}\n{export_line(1)}\n")
+    assert history.convert_exports(spark, str(tmp_path), table) == 1
+    (tmp_path / "a.csv.gz").write_text("no archive any more")
+    write_export(tmp_path, "b.csv", export_line(2))
+    assert history.convert_exports(spark, str(tmp_path), table) == 1
+
+
+def test_a_table_is_purged_in_place(spark, replay):
+    keys = "gone", "back", "back", "e"
+    topic = Rows(records(spark, [None, None, reading("back"), ""], keys=keys))
+    stored = frame(spark, zip(["gone", "gone", "gone ", "back", "e", None]), "pce string")
+    tables, account = {"volume_total": replay.copy_of(stored, "report")}, replay.table("account")
+    purge.purge_deleted_meters(spark, topic, tables, tables, account)
+    assert tuples(account.read(spark)) == [("gone", "volume_total", at(0), 2, 4)]
+    assert tuples(tables["volume_total"].read(spark)) == [(None,), ("back",), ("e",), ("gone ",)]
