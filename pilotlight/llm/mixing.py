@@ -51,7 +51,8 @@ class Mix:
 def take_census(docs: DataFrame) -> Census:
     """Count the words of ``text`` once. The sources come in order of code point, null last."""
     size = F.size(words("text")).cast("long").alias("size")
-    sized = staged(docs.select("doc_id", *key_columns(*_CONTENT), F.col("source").cast("string"), size))
+    source = F.col("source").cast("string")
+    sized = staged(docs.select("doc_id", *key_columns(*_CONTENT), source, size))
     totals = sized.groupBy("source").sum("size").take(MAX_SOURCES + 1)
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"there are more than {MAX_SOURCES} sources; mix groups of them instead")
@@ -79,7 +80,8 @@ def shard_quotas(census: Census, mix: Mix) -> DataFrame:
     """Per ``shard`` and ``source``: its whole number of ``blocks``, from ``first_block`` on."""
     spark, seats = census.documents.sparkSession, _seat_count(census, mix)
     houses = spark.range(-(-seats // mix.shard_blocks) + 1).select(
-        F.col("id").alias("shard"), F.least(F.col("id") * mix.shard_blocks, F.lit(seats)).alias("house")
+        F.col("id").alias("shard"),
+        F.least(F.col("id") * mix.shard_blocks, F.lit(seats)).alias("house"),
     )
     won = _apportioned(houses, _recipe(census, mix))
     after = won.select((F.col("shard") - 1).alias("shard"), "number", F.col("seats").alias("end"))
@@ -102,7 +104,7 @@ def words_taken(census: Census, mix: Mix) -> DataFrame:
 
 
 def shard_excerpts(census: Census, mix: Mix) -> DataFrame:
-    """What each ``shard`` holds: ``n_words`` from ``first_word`` of a ``doc_id`` in an ``epoch``."""
+    """Each ``shard``'s content: ``n_words`` from ``first_word`` of a document, per ``epoch``."""
     epoch = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) div size")))
     uses = _lined_up(census, mix).where(F.col("taken") > 0).withColumn("epoch", epoch)
     begin = F.col("start") + F.col("epoch") * F.col("source_size")
@@ -139,7 +141,8 @@ def mixed_documents(docs: DataFrame, census: Census, mix: Mix) -> DataFrame:
     times = F.round(F.try_divide("taken", "size")).cast("long")
     wanted = _lined_up(census, mix).groupBy(*KEY).agg(F.sum(times).alias("times"))
     repeats = F.explode(F.sequence(F.lit(1), "times"))
-    return one_row_each(docs, wanted.where(F.col("times") > 0).select(*KEY, repeats), content=_CONTENT)
+    once_per_time = wanted.where(F.col("times") > 0).select(*KEY, repeats)
+    return one_row_each(docs, once_per_time, content=_CONTENT)
 
 
 def _seat_count(census: Census, mix: Mix) -> int:
@@ -206,7 +209,8 @@ def _lined_up(census: Census, mix: Mix) -> DataFrame:
     line = F.greatest("source_size", F.lit(1))
     into_last_epoch = F.col("source_taken") % line - F.col("start")
     part = F.least(F.greatest(into_last_epoch, F.lit(0)), "size")
-    return lined.withColumn("taken", _whole_times(F.col("source_taken"), line) * F.col("size") + part)
+    whole_epochs = _whole_times(F.col("source_taken"), line)
+    return lined.withColumn("taken", whole_epochs * F.col("size") + part)
 
 
 def _in_cells(ranges: DataFrame, begin: str, end: str, width: Column) -> DataFrame:

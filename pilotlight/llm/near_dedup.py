@@ -139,7 +139,8 @@ def _signed(texts: pa.Array, likeness: Likeness) -> pa.Array:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of all buckets that hold more than one node."""
     members = nodes.select("node", "bytes", F.explode("bands").alias("group"))
-    buckets = members.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    leader, size = F.min("node").alias("leader"), F.count("*").alias("size")
+    buckets = members.groupBy("group").agg(leader, size)
     return staged(members.join(buckets.where(F.col("size") > 1), "group"))
 
 

@@ -103,7 +103,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 100_00
 def training_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` in it."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    gathered = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order.alias("parts"))
+    placed = packed.dropna(subset="sequence_id")
+    gathered = placed.groupBy("sequence_id").agg(in_order.alias("parts"))
     return gathered.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pilotlight.llm.arrays import unit_rows
-from pilotlight.llm.batches import Columns, groups, map_groups, numbers, taken, to_matrix
+from pilotlight.llm.batches import Columns, groups, map_groups, numbers, to_matrix
 from pilotlight.llm.clusters import components, spanning_stars, with_component
 from pilotlight.llm.documents import digest, lottery
 from pilotlight.llm.tiles import Tile, map_tiles, tiled

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pilotlight.functions.constants import constant
 from pilotlight.llm.secret_scan import DICTIONARY
 
-_FINDINGS = "array<struct<value string, before string, after string, path string, is_secret boolean>>"
+_FINDING = "struct<value string, before string, after string, path string, is_secret boolean>"
 
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
@@ -38,7 +38,8 @@ def starter_findings(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
     """Made-up findings for :func:`~pilotlight.llm.secret_scan.fit_secret_model`, 2 in 5 secret."""
     rng = random.Random(seed)
     findings = [_finding(rng, is_secret=number % 5 < 2) for number in range(count)]
-    return spark.range(1, numPartitions=1).select(F.inline(constant(findings, _FINDINGS)))
+    listed = constant(findings, f"array<{_FINDING}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _finding(rng: random.Random, is_secret: bool) -> dict:
@@ -137,7 +138,7 @@ def _identifier(rng: random.Random) -> str:
 
 def _number(rng: random.Random) -> str:
     groups = [_drawn(rng, string.digits, 2, 4, 4, 5) for _ in range(rng.randint(3, 5))]
-    return rng.choice([_drawn(rng, string.digits, 16, 19, 22), *(joint.join(groups) for joint in "-.")])
+    return rng.choice([_drawn(rng, string.digits, 16, 19, 22), "-".join(groups), ".".join(groups)])
 
 
 def _compound(rng: random.Random) -> str:
@@ -150,7 +151,8 @@ def _prose(rng: random.Random) -> str:
 
 def _word(rng: random.Random) -> str:
     syllables = range(rng.randint(2, 3))
-    return "".join(_drawn(rng, "bcdfghlmnprst", 1, 1, 2, 3) + rng.choice("aeiou") for _ in syllables)
+    onsets = (_drawn(rng, "bcdfghlmnprst", 1, 1, 2, 3) for _ in syllables)
+    return "".join(onset + rng.choice("aeiou") for onset in onsets)
 
 
 def _drawn(rng: random.Random, alphabet: str, *lengths: int) -> str:

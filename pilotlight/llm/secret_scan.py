@@ -24,7 +24,8 @@ _ASSIGNED_VALUE = r"""(?<=[=:] ?["']?)(?=\p{L}*+[\d_!#$%&*+@^~-])[^\s"',;:=<>()]
 _NO_PLAIN_WORD = r"(?![A-Z]?[a-z]++(?![\w+/-]))"
 _LONG_TOKEN = r"(?=[\w+/-]{16})" + _NO_PLAIN_WORD + r"[\w+/-]++(?:\.[\w-]{8,}+){0,4}+"
 _PADDING = r"""(?:={1,2}+(?!["']?[\w$]))?"""
-CANDIDATE = rf"(?<!\w)(?:{_PRIVATE_KEY}|{_PASSWORD_IN_URL}|{_ASSIGNED_VALUE}|{_LONG_TOKEN}){_PADDING}"
+_ANY_FORM = "|".join([_PRIVATE_KEY, _PASSWORD_IN_URL, _ASSIGNED_VALUE, _LONG_TOKEN])
+CANDIDATE = rf"(?<!\w)(?:{_ANY_FORM}){_PADDING}"
 
 # Words that are common in identifiers, paths and placeholders.
 DICTIONARY = """
@@ -95,7 +96,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source") -> D
     """
     keyed = docs.select("doc_id", *key_columns("text", path), "text", F.col(path).alias("path"))
     scanned = _scanned(keyed.where(F.col("text").rlike(CANDIDATE)), model)
-    found = scanned.select("doc_id", *KEY, "path", F.posexplode_outer("found").alias("place", "found"))
+    each = F.posexplode_outer("found").alias("place", "found")
+    found = scanned.select("doc_id", *KEY, "path", each)
     flat = found.select("doc_id", *KEY, "path", "place", "found.*").drop("gap").distinct()
     length = F.length("value")
     end = F.sum(F.col("gap_length") + length).over(Window.partitionBy(*KEY).orderBy("place"))

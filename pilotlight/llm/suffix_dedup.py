@@ -45,7 +45,7 @@ def remove_repeated_bytes(
     for a null text. ``block_bytes`` sizes the transforms and does not affect the result.
     """
     if not _LANE_BYTES <= min_bytes <= block_bytes <= MAX_BLOCK_BYTES // 2:
-        raise ValueError(f"need {_LANE_BYTES} <= min_bytes <= block_bytes <= {MAX_BLOCK_BYTES // 2}")
+        raise ValueError(f"a match needs {_LANE_BYTES} bytes and must fit a block of at most 1 MiB")
     first_cut, *finer_cuts = (
         partial(_cut_at_minimizers, window=min_bytes, gram=gram) for gram in _gram_sizes(min_bytes)
     )

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pilotlight.llm.arrays import GOLDEN, combine, mix, offsets_of, owners, ranges, row_sums
+from pilotlight.llm.arrays import GOLDEN, combine, mix, offsets_of, ranges, row_sums
 
 SPACE = ord(" ")
 

@@ -53,12 +53,13 @@ def token_pieces(
             piece_counts = counts // max_tokens + 1
             row, piece = owners(piece_counts), ranges(0, piece_counts)
             length = np.minimum(counts[row] + 1 - piece * max_tokens, max_tokens)
+            as_bytes = Texts(ended.view(np.uint8), offsets_of(length) * ID_TYPE.itemsize)
             yield {
                 "doc_id": chunk["doc_id"].take(row),
                 "piece": piece,
                 "start": piece * max_tokens,
                 "length": length,
-                "ids": Texts(ended.view(np.uint8), offsets_of(length) * ID_TYPE.itemsize).to_arrow(),
+                "ids": as_bytes.to_arrow(),
             }
 
     texts = docs.select("doc_id", valid_text("text").alias("text"))

@@ -14,7 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose, w
 
 
 def in_all_languages(rng, each):
-    texts = [(prose(rng, 2 ** rng.randint(1, 8), lang), lang) for lang in SYLLABLES for _ in range(each)]
+    texts = [(prose(rng, 2 ** rng.randint(1, 8), lang), lang) for lang in [*SYLLABLES] * each]
     return [(number, *row) for number, row in enumerate(texts)]
 
 
@@ -88,7 +88,12 @@ def scores(rows, model):
 def test_statistics_of_a_small_text(spark):
     (values,) = measured(spark, [("Go go go!\nno no\nno no", 1)]).select("statistics").first()
     found = dict(zip(STATISTICS, values))
-    shares = {"distinct_words": 4 / 7, "doubled_words": 3 / 7, "distinct_lines": 2 / 3, "symbol": 1 / 21}
+    shares = {
+        "distinct_words": 4 / 7,
+        "doubled_words": 3 / 7,
+        "distinct_lines": 2 / 3,
+        "symbol": 1 / 21,
+    }
     assert {name: np.sin(found[name]) ** 2 for name in shares} == pytest.approx(shares)
     assert np.expm1(found["words"]) == pytest.approx(7)
 

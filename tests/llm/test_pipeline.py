@@ -33,7 +33,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(ids["language_id"]) - set(ids["near_dedup"]) == {101, 102}
     assert ids["near_dedup"].count(901) == 1
     assert len(ids["secret_scan"]) == len(ids["near_dedup"])
-    assert all(TOKEN not in row.text and row.n_chars == len(row.text) for row in after["secret_scan"])
+    for row in after["secret_scan"]:
+        assert TOKEN not in row.text and row.n_chars == len(row.text)
     assert len(ids["source_mix"]) > len(ids["secret_scan"])
     assert sum(row.piece == 0 for row in after["packing"]) == len(ids["source_mix"])
 

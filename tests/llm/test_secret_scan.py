@@ -63,12 +63,14 @@ def test_findings_from_another_seed_are_judged_rightly(spark, model):
 
 def test_redaction_changes_nothing_but_the_secrets(either_mode, model):
     many = "\n".join([*map("".join, SECRETS), *HARMLESS] * 40)
-    clean = "\n".join([*(f"{before}[SECRET]{after}" for before, _, after in SECRETS), *HARMLESS] * 40)
+    marked = [f"{before}[SECRET]{after}" for before, _, after in SECRETS]
+    clean = "\n".join([*marked, *HARMLESS] * 40)
     odd = odd_rows(random.Random(1))
     docs = with_clashing_columns(documents(either_mode, [(1, many, None, None), *odd]))
     redacted = redact_secrets(docs, model)
     assert redacted.dtypes == docs.dtypes
-    assert as_bag(row[:2] for row in redacted.collect()) == as_bag(row[:2] for row in [(1, clean), *odd])
+    expected = as_bag(row[:2] for row in [(1, clean), *odd])
+    assert as_bag(row[:2] for row in redacted.collect()) == expected
     plan = redacted._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
 

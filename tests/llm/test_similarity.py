@@ -118,7 +118,7 @@ def test_odd_rows_each_get_a_fingerprint_without_python(either_mode):
 def near_copies():
     """Copies, a chain, a crowd around the threshold, a shared passage and repeated words."""
     rng = random.Random(2)
-    base, crowd, passage, chain = prose(rng, 200), prose(rng, 200), prose(rng, 100), [prose(rng, 300)]
+    base, crowd, passage, *chain = (prose(rng, words) for words in (200, 200, 100, 300))
     for _ in range(12):
         chain.append(edited(rng, chain[-1], 5))
     ninety = [f"w{number}" for number in range(94)]
@@ -170,7 +170,8 @@ def test_tiles_hold_each_pair_with_a_host_once_and_stay_small(spark):
         ends = np.sort([node[tile.left[left]], node[tile.right[right]]], axis=0)
         return {"low": ends[0], "high": ends[1], "rows": np.full(len(left), len(node))}
 
-    found = map_tiles(tiled(members, F.lit(1 / 6)), pairs, "low long, high long, rows int").collect()
+    tiles = tiled(members, F.lit(1 / 6))
+    found = map_tiles(tiles, pairs, "low long, high long, rows int").collect()
     assert max(row.rows for row in found) <= 24
     assert as_bag(row[:2] for row in found) == as_bag(
         (one[1], other[1])
@@ -210,7 +211,8 @@ def test_embedding_links_match_all_pairs(spark, cell_rows):
     links = [
         (one, other)
         for one, other in combinations(range(len(rows)), 2)
-        if rows[one][1] == rows[other][1] is not None and cosine(rows[one][2], rows[other][2]) >= 0.93
+        if rows[one][1] is not None and rows[one][1] == rows[other][1]
+        if cosine(rows[one][2], rows[other][2]) >= 0.93
     ]
     degrees, ids = Counter(end for link in links for end in link), [row[0] for row in rows]
     expected = [
