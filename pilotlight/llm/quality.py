@@ -65,7 +65,7 @@ class QualityModel:
     def scores(self, points: np.ndarray) -> np.ndarray:
         """The probability of being good, for each row of statistics."""
         log_odds = self.good.log_density(points) - self.bad.log_density(points)
-        return (1 + np.tanh(log_odds / 2)) / 2
+        return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def text_statistics(text: Column) -> Column:
