@@ -416,7 +416,8 @@ def test_processing_windows_follow_the_clock(spark, replay):
     for meter in "ab":
         moments.append(time.time_ns() // 10**6)
         feed.deliver(reading(meter))
-    (_, first), (_, second) = tuples(report.read(spark).select("pce", F.unix_millis("window_start")))
+    starts = report.read(spark).select("pce", F.unix_millis("window_start"))
+    (_, first), (_, second) = tuples(starts)
     assert moments[0] <= first < moments[1] <= second < time.time_ns() // 10**6
 
 
