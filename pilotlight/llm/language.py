@@ -69,9 +69,8 @@ def fit_languages(
     ``tolerance`` times the mean cosine of its language and length. More than ``max_languages``
     labels are an error, since the model goes to every task.
     """
-    labelled = labelled.select(F.col("lang").cast("string"), "text").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    labelled = labelled.select(F.col("lang").cast("string"), valid_text("text").alias("text"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").count()
     languages = tuple(sorted(row.lang for row in counts.take(max_languages + 1)))
     if len(languages) > max_languages:
@@ -113,7 +112,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
         # One more feature, which every text has, counts the texts.
         yield {"feature": np.arange(FEATURES + 1), "texts": np.append(seen, len(batch))}
 
-    texts = labelled.select(valid_text("text").alias("text"))
+    texts = labelled.select("text")
     tallies = map_batches(texts, tally, "feature int, texts long").groupBy("feature").sum("texts")
     seen = np.ones(FEATURES + 1)
     for feature, count in tallies.collect():

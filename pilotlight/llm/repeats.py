@@ -114,7 +114,7 @@ def suspect_stretches(texts: DataFrame, cut: Cut) -> DataFrame:
         for part in chunks(batch, _SALTED_TOGETHER_BYTES):
             found = pa.concat_batches([of_chunk(chunk) for chunk in chunks(part)])
             anchor, tiebreak, start = numbers(found, "anchor", KEY[1], "start")
-            order = np.argsort(anchor)
+            order = np.argsort(anchor, kind="stable")
             further = order[2:][anchor[order[2:]] == anchor[order[:-2]]]
             salt = np.zeros(len(found), np.int32)
             salt[further] = (tiebreak[further] ^ start[further]).astype(np.int32) | 1

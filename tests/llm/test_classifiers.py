@@ -67,6 +67,7 @@ def test_without_training_rows_only_letterless_texts_are_rejected(spark):
 def test_broken_utf8_is_read_as_replacement_characters(spark, languages):
     docs = spark.sql("SELECT concat('the an ', CAST(X'FFC3' AS STRING), ' theing') AS text")
     assert identify_languages(docs, languages).select("lang_pred").first()[0] == "north"
+    assert fit_languages(docs.withColumn("lang", F.lit("north"))).languages == ("north",)
 
 
 def test_language_query_is_accurate_on_held_out_documents(spark, recorded):
