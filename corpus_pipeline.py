@@ -1,8 +1,8 @@
 """From a folder's raw ``documents`` to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder. All but
-the last return the columns that they were given, whatever those are. Null ids, languages and
-sources pass through, and an empty table stays empty.
+the last return the columns of ``documents``, extra ones included. Null ids, languages and sources
+pass through, texts of any length are taken whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
