@@ -13,14 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pilotlight.llm.arrays import combine, run_offsets
+from pilotlight.llm.arrays import combine, offsets_of, run_offsets
+
+RARE_FROM_BYTES = 32
 
 
 class Symbols(NamedTuple):
-    """Symbols that stand for ``words`` words each, footed on those from ``low`` up to ``high``."""
+    """Named symbols, each footed on the words from ``low`` up to ``high``."""
 
     name: np.ndarray
-    words: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -31,7 +32,7 @@ class Symbols(NamedTuple):
 def recompress(word_names: np.ndarray, rounds: int) -> Symbols:
     """The words themselves and every symbol that the rounds form, by level and then by place."""
     places = np.arange(len(word_names), dtype=np.int32)
-    sequence = Symbols(word_names, np.ones_like(places), places, places + 1)
+    sequence = Symbols(word_names, places, places + 1)
     levels = [sequence]
     for round_number in range(rounds if len(word_names) else 0):
         sequence, runs = _compress_runs(sequence)
@@ -40,18 +41,22 @@ def recompress(word_names: np.ndarray, rounds: int) -> Symbols:
     return Symbols(*map(np.concatenate, zip(*levels)))
 
 
-def highest_interior(symbols: Symbols, word_count: int, window: int) -> np.ndarray:
-    """For each window, the index of its interior symbol of the most words.
+def best_interior(symbols: Symbols, word_lengths: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the index of the interior symbol that stands for it best.
 
-    Ties go by name, level and place, so that equal windows choose alike.
+    A footing must be long to be rare, and narrow to be interior to many windows. So the best is
+    the narrowest of those with ``RARE_FROM_BYTES``, or else the longest. Ties go by name, level
+    and place, so that equal windows choose alike.
     """
-    footing = symbols.high - symbols.low
+    word_count, footing = len(word_lengths), symbols.high - symbols.low
     is_possible = (footing <= window) & (symbols.low >= 0) & (symbols.high <= word_count)
     index = np.flatnonzero(is_possible)
     index = index[np.argsort(footing[index].astype(np.min_scalar_type(window)), kind="stable")]
-    name, words, low, _ = symbols.at(index)
-    height = np.minimum(words, 255).astype(np.uint64)
-    rank = height << 56 | name >> 40 << 32 | index.view(np.uint64)
+    name, low, high = symbols.at(index)
+    bytes_before = offsets_of(word_lengths)
+    size = bytes_before[high] - bytes_before[low]
+    merit = np.where(size < RARE_FROM_BYTES, size, 255 - np.minimum(high - low, 128))
+    rank = merit.astype(np.uint64) << 56 | name >> 40 << 32 | index.view(np.uint64)
     bounds = np.searchsorted(footing[index], np.arange(window + 1), "right")
 
     # The best symbol within n words is footed on exactly those, or lies within n - 1 of them.
@@ -68,11 +73,9 @@ def _compress_runs(sequence: Symbols) -> tuple[Symbols, Symbols]:
     first, lengths = offsets[:-1], np.diff(offsets)
     # Only its neighbours show that a run goes no further, so they belong to its footing.
     low_before, high_after = _neighbours(sequence)
-    name, words = sequence.name[first], sequence.words[first]
-    new = np.flatnonzero(lengths > 1)
+    name, new = sequence.name[first], np.flatnonzero(lengths > 1)
     name[new] = combine(name[new], lengths[new])
-    words[new] *= lengths[new]
-    compressed = Symbols(name, words, low_before[first], high_after[offsets[1:] - 1])
+    compressed = Symbols(name, low_before[first], high_after[offsets[1:] - 1])
     return compressed, compressed.at(new)
 
 
@@ -84,12 +87,11 @@ def _compress_pairs(sequence: Symbols, round_number: int) -> tuple[Symbols, Symb
     low_before, high_after = _neighbours(sequence)
     low = np.where(is_left, sequence.low, low_before)
     high = np.where(is_left, high_after, sequence.high)
-    name, words = sequence.name.copy(), sequence.words.copy()
+    name = sequence.name.copy()
     name[left] = combine(name[left], name[left + 1])
-    words[left] += words[left + 1]
     remains = np.ones(len(name), bool)
     remains[left + 1] = False
-    paired = Symbols(name, words, low, high)
+    paired = Symbols(name, low, high)
     return paired.at(np.flatnonzero(remains)), paired.at(left)
 
 

@@ -1,6 +1,6 @@
 """Remove passages that occurred earlier in the corpus, found by recompression.
 
-Every window of words is anchored at its highest interior symbol. Only windows whose symbol is
+Every window of words is anchored at one of its interior symbols. Only windows whose symbol is
 shared can be repeats, and those are verified under that symbol by the names of all their words.
 Two different windows are confused only if their symbols and their 64-bit names both agree.
 """
@@ -24,7 +24,7 @@ from pilotlight.llm.arrays import (
 )
 from pilotlight.llm.batches import Columns, chunks, map_batches, numbers
 from pilotlight.llm.documents import KEY
-from pilotlight.llm.recompression import highest_interior, recompress
+from pilotlight.llm.recompression import best_interior, recompress
 from pilotlight.llm.repeats import (
     SPANS_TYPE,
     Stretches,
@@ -77,8 +77,11 @@ def _cut_at_symbols(texts: Texts, window: int) -> Stretches:
         # The first and the last window of a stretch hold all its words between them.
         return combine(combine(windows[first], windows[first + count - 1]), count)
 
-    choice = highest_interior(symbols, len(names), window)
-    return stretches_of(words.offsets, window, choice, symbols.name, name)
+    # Equal windows agree in a symbol's footing too, which tells chance occurrences of it apart.
+    sums = np.cumsum(np.insert(names, 0, 0))
+    footings = sums.take(symbols.high, mode="clip") - sums.take(symbols.low, mode="clip")
+    choice = best_interior(symbols, words.lengths, window)
+    return stretches_of(words.offsets, window, choice, combine(symbols.name, footings), name)
 
 
 def _window_names(
@@ -87,7 +90,8 @@ def _window_names(
     """A piece holds the names of its windows, which are far shorter than their words."""
     words = texts.words()
     windows = sliding_names(texts.names(words.starts, words.lengths), window)
-    return _some_names(Texts(windows.view(np.uint8), words.offsets * _NAME_BYTES), row, start, count)
+    all_names = Texts(windows.view(np.uint8), words.offsets * _NAME_BYTES)
+    return _some_names(all_names, row, start, count)
 
 
 def _some_names(pieces: Texts, row: np.ndarray, start: np.ndarray, count: np.ndarray) -> Texts:

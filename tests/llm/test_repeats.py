@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pilotlight.llm import queries
 from pilotlight.llm.arrays import mix
 from pilotlight.llm.burrows_wheeler import common_prefixes, suffix_array
-from pilotlight.llm.recompression import highest_interior, recompress
+from pilotlight.llm.recompression import best_interior, recompress
 from pilotlight.llm.substring_dedup import remove_repeated_passages
 from pilotlight.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import as_bag, documents, odd_rows, prose, with_clashing_columns
@@ -38,7 +38,8 @@ def without_earlier_windows(rows, window):
 
 def without_repeated_strings(rows, length):
     texts = [(row[1] or "").encode() for row in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    strings = (text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(strings)
     for row, text in zip(rows, texts):
         is_removed = np.zeros(len(text), bool)
         for start in range(len(text) - length + 1):
@@ -120,8 +121,8 @@ few_words = st.lists(st.integers(0, 4), max_size=30)
 def test_a_window_chooses_the_same_symbol_in_any_context(passage, before, after):
     def chosen(words, start):
         symbols = recompress(mix(np.array(words, np.uint64)), rounds=4)
-        index = highest_interior(symbols, len(words), 20)[start]
-        return symbols.name[index], symbols.low[index] - start
+        index = best_interior(symbols, np.array(words) + 1, 20)[start]
+        return symbols.name[index], symbols.low[index] - start, symbols.high[index] - start
 
     assert chosen(before + passage + after, len(before)) == chosen(passage, 0)
 
