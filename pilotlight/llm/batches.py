@@ -93,6 +93,8 @@ def _mapped(rows: DataFrame, rebatch: Callable, work: Work, schema: str) -> Data
         for batch in rebatch(batches):
             for columns in work(batch):
                 yield pa.record_batch(columns).select(layout.names).cast(layout)
+        # The worker lives on, perhaps idle, so it should not sit on this task's peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 

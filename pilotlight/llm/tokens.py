@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +10,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pilotlight.llm.arrays import offsets_of, owners, ranges, row_sums
-from pilotlight.llm.batches import Columns, chunks, map_batches, valid_text
+from pilotlight.llm.arrays import offsets_of, owners, ranges
+from pilotlight.llm.batches import CHUNK_BYTES, Columns, chunks, map_batches, valid_text
 from pilotlight.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
 
-_SHARED_VOCABULARY_BYTES = 32 * 1024 * 1024
-_WORDS_PER_CALL = 4096
+# At about 50 bytes a word, this bounds a worker's memory for them.
+REMEMBERED_WORDS = 1_000_000
+
+_STRINGS_PER_CALL = 64
+_WORDS_PER_PHRASE = 24
+_MARK = "\x01"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -39,16 +42,18 @@ def token_pieces(
     and ``ids`` as little-endian unsigned 32-bit numbers. Every row gets its own pieces, a null or
     empty text one of just ``end_id``. Only the submitting machine needs the tokenizer's file.
 
-    ``word_by_word`` tokenizes each distinct word of a batch only once, which is several times
+    With ``word_by_word`` a worker tokenizes each distinct word only once, which is several times
     faster. It is right for tokenizers that drop white space and never merge across it.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
-    encode = _encode_by_word if word_by_word else _encode_by_text
+    # A worker keeps a broadcast value from task to task, and so the encoder that is put into it.
+    kept = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_file).read_bytes()})
+    encoder_type = _WordEncoder if word_by_word else _Encoder
 
     def pieces(batch: pa.RecordBatch) -> Iterator[Columns]:
-        # Spark gives a task one core, so the tokenizer must not start a thread for each.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for chunk, ids, counts in encode(Tokenizer.from_buffer(definition.value), batch):
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = encoder_type(kept.value["file"])
+        for chunk in chunks(batch, encoder_type.chunk_bytes):
+            ids, counts = kept.value["encoder"].encode(chunk["text"])
             ended = np.insert(ids, offsets_of(counts)[1:], end_id)
             piece_counts = counts // max_tokens + 1
             row, piece = owners(piece_counts), ranges(0, piece_counts)
@@ -66,31 +71,71 @@ def token_pieces(
     return map_batches(texts, pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _encode_by_text(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for chunk in chunks(batch):
-        yield chunk, *_encoded(tokenizer, chunk["text"])
-
-
-def _encode_by_word(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[tuple]:
-    for part in chunks(batch, _SHARED_VOCABULARY_BYTES):
-        split = pc.ascii_split_whitespace(part["text"])
-        words, word_offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
-        ids, counts = _encoded(tokenizer, words.dictionary)
-        starts, indices, first_row = offsets_of(counts), words.indices.to_numpy(), 0
-        for chunk in chunks(part):
-            offsets = word_offsets[first_row : first_row + len(chunk) + 1]
-            word = indices[offsets[0] : offsets[-1]]
-            lengths = counts[word]
-            yield chunk, ids[ranges(starts[word], lengths)], row_sums(lengths, offsets - offsets[0])
-            first_row += len(chunk)
-
-
-def _encoded(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all strings end to end, and how many each has."""
-    ids, counts = [], []
-    for first in range(0, len(strings), _WORDS_PER_CALL):
-        some = strings.slice(first, _WORDS_PER_CALL).to_pylist()
-        lists = [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
-        counts += map(len, lists)
-    return np.concatenate(ids), np.array(counts)
+class _Encoder:
+    chunk_bytes = CHUNK_BYTES
+
+    def __init__(self, definition: bytes):
+        # Spark gives a task one core, so the tokenizer must not start a thread for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_buffer(definition)
+
+    def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all strings end to end, and how many each has."""
+        ids, counts = [], []
+        for first in range(0, len(strings), _STRINGS_PER_CALL):
+            some = strings.slice(first, _STRINGS_PER_CALL).to_pylist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                counts.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(counts, np.int64)
+
+
+class _WordEncoder:
+    """Remembers the ids of the words that it meets first, among which are all the common ones."""
+
+    chunk_bytes = 4 * 1024 * 1024
+
+    def __init__(self, definition: bytes):
+        self._plain = _Encoder(definition)
+        self._mark_ids, _ = self._plain.encode(pa.array([_MARK]))
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._names, self._places = _names(self._words), np.zeros(1, np.int32)
+
+    def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(strings)
+        words = split.flatten().dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.take(split.offsets)).astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. A hash finds a word, and its text decides."""
+        names = _names(words)
+        order = np.argsort(names)
+        words, names = words.take(order), names[order]
+        slots = np.searchsorted(self._names, names)
+        places = self._places.take(slots, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        places[new] = len(self._words) + np.arange(len(new))
+
+        ids, counts = self._tokenized(words.take(new))
+        known = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(offsets_of(counts), ids)])
+        if len(known) <= REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), known
+            self._names = np.insert(self._names, slots[new], names[new])
+            self._places = np.insert(self._places, slots[new], places[new])
+        return known.take(places[np.argsort(order)])
+
+    def _tokenized(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A string has a high fixed cost, so words go in phrases, with a mark after each word."""
+        marked = Texts.of(pc.binary_join_element_wise(words, _MARK, "", " "))
+        bounds = np.append(marked.offsets[:-1:_WORDS_PER_PHRASE], len(marked.data))
+        ids, _ = self._plain.encode(Texts(marked.data, bounds).to_arrow().cast(pa.string()))
+        marks = np.flatnonzero(np.isin(ids, self._mark_ids))
+        if len(marks) != len(words):
+            return self._plain.encode(words)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+
+def _names(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return texts.names(texts.offsets[:-1], np.diff(texts.offsets))

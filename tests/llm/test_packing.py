@@ -6,12 +6,13 @@ import zlib
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pilotlight.llm import queries
+from pilotlight.llm import queries, tokens
 from pilotlight.llm.packing import best_two_fit, pack, training_sequences
 from pilotlight.llm.tokens import ID_TYPE, token_pieces, tokenizer_path
 from tests.llm.corpus import as_bag, documents, odd_rows, prose, with_clashing_columns
@@ -55,6 +56,16 @@ def test_pieces_hold_the_ids_of_whole_texts(spark, name, word_by_word):
     assert as_bag(pieces.collect()) == as_bag(expected_pieces(rows, name))
 
 
+@pytest.mark.parametrize("remembered", [10, 10_000])
+def test_remembered_words_change_no_id(monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered)
+    rng, definition = random.Random(3), tokenizer_path(queries.TOKENIZER).read_bytes()
+    plain, by_word = tokens._Encoder(definition), tokens._WordEncoder(definition)
+    for text in ["a b", "b a", "", "a \x01 c\x01", *(prose(rng, 300) for _ in range(4))]:
+        texts = pa.array([text, text.upper()])
+        assert all(map(np.array_equal, by_word.encode(texts), plain.encode(texts)))
+
+
 def test_two_pieces_replace_the_shortest_where_greedy_filling_would_waste_a_bin():
     assert best_two_fit(np.array([5, 4, 4, 3, 2, 2]), 10) == [[5, 3, 2], [4, 4, 2]]
     assert best_two_fit(np.array([4, 4, 3, 3, 3, 3]), 10) == [[4, 3, 3], [4, 3, 3]]
