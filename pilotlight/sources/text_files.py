@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Spark's CSV reader skips lines that hold nothing but spaces and control codes.
 _CONTENT = r"[^\x00-\x20]"
 
+_UNKNOWN_TO_ARROW = (".deflate", ".gzip", ".lz4", ".snappy", ".zstd")
+
 
 def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``file_path`` of each file that is not empty, as a URI."""
@@ -44,7 +46,7 @@ def first_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each ``file_path`` with its first ``line_text`` that has content.
 
     Spark's readers cannot stop early, so executors open the files through Arrow and read just that
-    line. Only in a store that Arrow cannot reach are the files scanned instead.
+    line. Only files that Arrow cannot reach or decompress are scanned instead.
     """
     files, first_line = list_files(spark, path), _first_line_reader()
 
@@ -53,13 +55,19 @@ def first_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             lines = pa.array(map(first_line, batch["file_path"].to_pylist()), pa.string())
             yield batch.append_column("line_text", lines)
 
+    if _arrow_reads(files.inputFiles()):
+        return files.mapInArrow(read, "file_path string, line_text string").dropna()
+    lines = read_lines(spark, path).where((F.col("block") == 0) & has_content())
+    return lines.groupBy("file_path").agg(F.min_by("line_text", "place").alias("line_text"))
+
+
+def _arrow_reads(file_paths: list[str]) -> bool:
     try:
-        for probe in files.inputFiles()[:1]:
-            first_line(probe)
+        for probe in file_paths[:1]:
+            _first_line_reader()(probe)
     except (OSError, pa.ArrowException):
-        lines = read_lines(spark, path).where((F.col("block") == 0) & has_content())
-        return lines.groupBy("file_path").agg(F.min_by("line_text", "place").alias("line_text"))
-    return files.mapInArrow(read, "file_path string, line_text string").dropna()
+        return False
+    return not any(path.endswith(_UNKNOWN_TO_ARROW) for path in file_paths)
 
 
 def _first_line_reader() -> Callable[[str], str | None]:
