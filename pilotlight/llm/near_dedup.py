@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pilotlight.llm.arrays import combine, offsets_of, ranges, row_sums, sliding_names
@@ -98,10 +98,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     members = _bucket_members(nodes)
     candidates = _candidates(docs, nodes.join(members, "node", "left_semi"))
 
-    leaders_only = members.withColumns(
-        {"component": F.col("node"), "is_guest": F.col("node") != F.col("leader")}
-    )
-    settled = components(_links(leaders_only, candidates, likeness))
+    settled = components(_links(_followings(members), candidates, likeness))
     further = _links(_unsettled(members, settled), candidates, likeness)
     labels = components(further.union(settled))
 
@@ -137,11 +134,18 @@ def _signed(texts: pa.Array, likeness: Likeness) -> pa.Array:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets that hold more than one node."""
+    """The members of all buckets that hold more than one node, with each bucket's ``leader``.
+
+    That is the member whose buckets are fullest overall. In a crowd of edited copies it is the one
+    nearest to the original, which links the most and leads in every band.
+    """
     members = nodes.select("node", "bytes", F.explode("bands").alias("group"))
-    leader, size = F.min("node").alias("leader"), F.count("*").alias("size")
-    buckets = members.groupBy("group").agg(leader, size)
-    return staged(members.join(buckets.where(F.col("size") > 1), "group"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    # With both sides read from storage, adaptive execution can split a crowded bucket's join.
+    shared = members.join(staged(sizes.where(F.col("size") > 1)), "group")
+    rated = staged(shared.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
+    led = with_group_value(rated, ["group"], "leader", F.max, F.struct("company", "node"))
+    return staged(led.withColumn("leader", F.col("leader.node")).drop("company"))
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -150,6 +154,13 @@ def _candidates(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return staged(one_row_each(docs.select("doc_id", "text"), wanted, "node", "sketch"))
 
 
+def _followings(members: DataFrame) -> DataFrame:
+    """One group per leader, so that a member meets it once however many buckets they share."""
+    followings = members.select(F.col("leader").alias("group"), "node", "bytes").distinct()
+    roles = {"component": F.col("node"), "is_guest": F.col("node") != F.col("group")}
+    return followings.withColumns(roles)
+
+
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The buckets that still span several classes. Members of the largest need not meet."""
     followers = members.where((F.col("size") > 2) & (F.col("node") != F.col("leader")))
