@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from pilotlight.llm.arrays import offsets_of, run_offsets
 CHUNK_BYTES = 256 * 1024
 CHUNK_ROWS = 256
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024 * 1024
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 Work = Callable[[pa.RecordBatch], Iterable[Columns]]
 
@@ -42,6 +45,7 @@ def of_texts(text: Column, work: Callable[[pa.Array], pa.Array], result_type: st
         batch = pa.record_batch({"text": texts})
         return pa.concat_arrays([work(chunk["text"]) for chunk in chunks(batch)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, result_type)(valid_text(text))
 
 
@@ -96,9 +100,19 @@ def _mapped(rows: DataFrame, rebatch: Callable, work: Work, schema: str) -> Data
         # The worker lives on, perhaps idle, so it should not sit on this task's peak.
         pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch is held several times over on its way to Python, and Spark's default is 64 MB.
+
+    The limit is read only when a plan runs, so it stays in a session that has none of its own.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], key: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
