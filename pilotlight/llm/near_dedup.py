@@ -25,15 +25,18 @@ from pilotlight.llm.batches import Columns, from_matrix, numbers, of_texts, take
 from pilotlight.llm.clusters import LINKS_SCHEMA, components, spanning_stars, with_component
 from pilotlight.llm.documents import KEY, digest, key_columns, one_row_each
 from pilotlight.llm.texts import Bags, Texts
-from pilotlight.llm.tiles import TILE, Tile, map_tiles, tiled
+from pilotlight.llm.tiles import Tile, map_tiles, tiled
 from pilotlight.operators.joins import salted_lookup, with_group_value
 from pilotlight.workspace import staged
 
 # A pair at the threshold falls this many standard deviations short about once in a million times.
 _SKETCH_MARGIN = 5
 
-_SEAT = (*TILE, "block", "node", "component", "is_guest")
-_SEAT_SCHEMA = ", ".join([*(f"{name} long" for name in _SEAT[:-1]), "is_guest boolean"])
+# A sketch is far smaller than a text, so a block holds this many times more of them.
+_SKETCHES_PER_TEXT = 12
+
+_MEMBER = ("group", "node", "component", "bytes", "is_guest")
+_MEMBER_SCHEMA = "group long, node long, component long, bytes int, is_guest boolean"
 
 
 @dataclass(frozen=True)
@@ -176,13 +179,14 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Verified links within buckets. Texts travel only to tiles where sketches promise a match."""
-    share = F.greatest(F.col("bytes") / likeness.block_bytes, F.lit(1 / likeness.block_rows))
-    seats = tiled(members, F.least(share, F.lit(1.0))).select(*_SEAT)
+    seats = tiled(members.select(*_MEMBER), F.lit(1 / (_SKETCHES_PER_TEXT * likeness.block_rows)))
     sketched = seats.join(candidates.select("node", "sketch"), "node")
-    promising = map_tiles(sketched, partial(_promising, likeness=likeness), _SEAT_SCHEMA)
-    texts = candidates.select("node", valid_text("text").alias("text"))
-    verify = partial(_verified, likeness=likeness)
-    return staged(map_tiles(promising.join(texts, "node"), verify, LINKS_SCHEMA))
+    promising = map_tiles(sketched, partial(_promising, likeness=likeness), _MEMBER_SCHEMA)
+
+    share = F.greatest(F.col("bytes") / likeness.block_bytes, F.lit(1 / likeness.block_rows))
+    seats = tiled(staged(promising.distinct()), F.least(share, F.lit(1.0)))
+    texts = seats.join(candidates.select("node", valid_text("text").alias("text")), "node")
+    return staged(map_tiles(texts, partial(_verified, likeness=likeness), LINKS_SCHEMA))
 
 
 def _promising(tile: Tile, likeness: Likeness) -> Columns:
@@ -190,10 +194,11 @@ def _promising(tile: Tile, likeness: Likeness) -> Columns:
     sketches = Texts.of(tile.rows["sketch"]).data.reshape(-1, likeness.slots)
     expected = likeness.slots * likeness.threshold
     least = expected - _SKETCH_MARGIN * math.sqrt(expected * (1 - likeness.threshold))
-    agreeing = (sketches[tile.left, None] == sketches[tile.right]).sum(axis=2, dtype=np.uint16)
-    is_close = _open_pairs(tile) & (agreeing >= least)
+    is_close, others = _open_pairs(tile), sketches[tile.right].T.copy()
+    for place, sketch in enumerate(sketches[tile.left]):
+        is_close[place] &= (others == sketch[:, None]).sum(axis=0, dtype=np.uint16) >= least
     rows = np.union1d(tile.left[is_close.any(axis=1)], tile.right[is_close.any(axis=0)])
-    return taken(tile.rows, rows, *_SEAT)
+    return taken(tile.rows, rows, *_MEMBER)
 
 
 def _verified(tile: Tile, likeness: Likeness) -> Columns:
