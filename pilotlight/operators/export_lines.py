@@ -3,6 +3,8 @@
 Line 1 of a file is its header. Fields come out as untrimmed text, null where empty or missing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ def header_names(header: Column) -> Column:
     return F.transform(split_fields(header, SEPARATOR), unquote)
 
 
-def field_places(header: Column) -> Column:
-    """Where a header first names each field of a reading, counting from 0; -1 if nowhere."""
+def field_places(header: Column, wanted: Sequence[str] = READING_FIELDS) -> Column:
+    """Where a header first names each ``wanted`` field, counting from 0; -1 if nowhere."""
     names = header_names(F.lower(header))
-    return F.array(*((F.array_position(names, name) - 1).cast("int") for name in READING_FIELDS))
+    return F.array(*((F.array_position(names, name) - 1).cast("int") for name in wanted))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def with_declared_fields(lines: DataFrame) -> DataFrame:
     return with_fields(lines).withColumns(values).drop("fields")
 
 
-def with_placed_fields(lines: DataFrame) -> DataFrame:
-    """Add the reading's fields from the ``places`` that each row names, and its ``field_count``."""
-    values = {name: field_at(F.col("places")[i]) for i, name in enumerate(READING_FIELDS)}
+def with_placed_fields(lines: DataFrame, wanted: Sequence[str] = READING_FIELDS) -> DataFrame:
+    """Add the ``wanted`` fields from the ``places`` that each row names, and ``field_count``."""
+    values = {name: field_at(F.col("places")[i]) for i, name in enumerate(wanted)}
     values["field_count"] = F.size("fields")
     return with_fields(lines).withColumns(values).drop("fields", "places")
 

@@ -5,6 +5,7 @@ inside a folder ``file_name=<name>``; its readings then bear that name.
 """
 
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -102,14 +103,16 @@ def read_headers(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return headers.withColumn("file_name", _export_name(F.col("file_path")))
 
 
-def read_named(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``file_name`` and the reading's fields as text, wherever each file's header names them."""
+def read_named(
+    spark: SparkSession, path: str | list[str], wanted: Sequence[str] = READING_FIELDS
+) -> DataFrame:
+    """``file_name`` and the ``wanted`` fields as text, wherever each file's header names them."""
     # Listing the lines before the headers leaves no newly arrived file without its header.
     lines = spark.read.options(**_WHOLE_LINES).csv(path, _LINE_SCHEMA)
-    places = export_lines.field_places(F.col("header")).alias("places")
+    places = export_lines.field_places(F.col("header"), wanted).alias("places")
     layouts = read_headers(spark, path).select("file_path", "file_name", places)
     placed = lookup(lines.select("_metadata.file_path", "line_text"), layouts, ["file_path"])
-    return export_lines.with_placed_fields(placed).select("file_name", *READING_FIELDS)
+    return export_lines.with_placed_fields(placed, wanted).select("file_name", *wanted)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pilotlight.functions.numbers import parse_integer, parse_number
 from pilotlight.functions.times import gas_day, parse_iso_instant
 from pilotlight.operators import periods
 from pilotlight.schema import END, MEASURES, METER, PERIOD, READING_TYPE, START
-from pilotlight.sources.exports import CSV_FORMAT
+from pilotlight.sources.exports import read_named
 
 _INDEXES = (periods.OPENING_INDEX, periods.CLOSING_INDEX)
 _FACTORS = (periods.PRESSURE_FACTOR, periods.CALORIFIC_VALUE, periods.CONVERSION_FACTOR)
@@ -27,24 +27,20 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
     periods.ROLLED_OVER: lambda text: text.try_cast("boolean"),
 }
 
-# A line with more fields than this fails the read.
-_MOST_FIELDS = 2**18
-
 
 @dataclass(frozen=True)
 class WideExport:
-    """The files at ``path``, which must share one header, as typed versions of meter periods.
+    """The files at ``path`` as typed versions of meter periods.
 
-    A missing day count is worked out from the period. Each read makes up its own unique
+    Fields bind by each file's own header: one that it does not name is null, and surplus ones are
+    ignored. A missing day count is worked out from the period. Each read makes up its own unique
     ``row_id``, so store the rows before analysing them.
     """
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**CSV_FORMAT, maxColumns=_MOST_FIELDS)
-        texts = reader.csv(self.path, enforceSchema=False)
-        typed = texts.select(
+        typed = read_named(spark, self.path, list(_PARSERS)).select(
             F.monotonically_increasing_id().alias(periods.ROW_ID),
             *(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()),
         )

@@ -11,6 +11,7 @@ from pilotlight.sources import exports, text_files
 from pilotlight.sources.files import Files
 from pilotlight.sources.tables import Batch
 from pilotlight.sources.topics import KafkaTopic, from_kafka, to_kafka
+from pilotlight.sources.wide_export import WideExport
 from tests.compare import in_order, physical_plan, tuples
 from tests.rows import at, export_line, frame, write_export
 
@@ -61,6 +62,14 @@ def test_any_number_of_surplus_fields_is_ignored(spark, tmp_path, read):
     assert tuples(read(spark, folder).selectExpr("num_pce", "int(energie)")) == [("a", 30)]
 
 
+def test_wide_exports_may_differ_in_their_headers_and_hold_surplus_fields(spark, tmp_path):
+    crowded = "0042;1.5;41" + ";x" * 300_000
+    write_export(tmp_path, "a.csv", crowded, header="num_pce;coef_pta;statut_conso")
+    folder = write_export(tmp_path, "b.csv", '2.5;"vu; ok";43', header="COEF_PTA;note;NUM_PCE")
+    found = WideExport(folder).read(spark).select("num_pce", "coef_pta", "statut_conso")
+    assert tuples(found) == [("0042", 1.5, 41), ("43", 2.5, None)]
+
+
 def test_headers_are_found_without_a_scan_wherever_arrow_reaches(spark, tmp_path, monkeypatch):
     folder = write_export(tmp_path, "é 100%.csv", "header\r", "line", header=" \t")
     opened = exports.read_headers(spark, folder)
