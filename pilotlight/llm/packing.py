@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pilotlight.llm.arrays import offsets_of, owners
 from pilotlight.llm.batches import Columns, groups, map_groups, numbers
+from pilotlight.operators.running import sum_before, with_running
 from pilotlight.workspace import staged
 
 
@@ -88,15 +89,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, pieces_per_shard: int = 100_00
 
     Other columns are kept, and repeated rows are placed separately. A row whose length is null or
     not positive has nothing to place and gets nulls; one longer than ``capacity`` is an error.
+    The result does not depend on the order or partitioning of the input.
     """
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     numbered = staged(whole.withColumn("row", F.monotonically_increasing_id()))
     shards = numbered.count() // pieces_per_shard + 1
     lengths = numbered.where(F.col("piece.length") > 0).select(
-        "row", "piece.length", F.pmod(F.xxhash64("row"), shards).alias("shard")
+        "row", "piece.length", F.xxhash64(F.to_json("piece")).alias("content")
     )
+    # Each repeat of a row draws anew, so that a crowd of them spreads over all shards.
+    copies = with_running(lengths, ["content"], ["row"], copy=sum_before(F.lit(1)))
+    draw = F.xxhash64("content", "copy")
+    dealt = copies.select("row", "length", draw.alias("draw"), F.pmod(draw, shards).alias("shard"))
     place = partial(_places, capacity=capacity, shards=shards)
-    places = map_groups(lengths, ["shard"], place, "row long, sequence_id long, offset long")
+    places = map_groups(dealt, ["shard"], place, "row long, sequence_id long, offset long")
     return numbered.join(places, "row", "left").select("piece.*", "sequence_id", "offset")
 
 
@@ -115,14 +121,14 @@ def training_sequences(packed: DataFrame) -> DataFrame:
 
 def _places(batch: pa.RecordBatch, capacity: int, shards: int) -> Iterator[Columns]:
     for rows in groups(batch, ["shard"]):
-        row, length, shard = numbers(rows, "row", "length", "shard")
+        row, length, draw, shard = numbers(rows, "row", "length", "draw", "shard")
         bins = best_two_fit(length, capacity)
         slots, sizes = np.concatenate(bins), np.array([len(packed) for packed in bins])
         sequence, before = owners(sizes), offsets_of(slots)
         offset = before[:-1] - before[offsets_of(sizes)[sequence]]
         by_length = np.argsort(slots, kind="stable")
         yield {
-            "row": row[np.lexsort([row, length])],
+            "row": row[np.lexsort([draw, length])],
             "sequence_id": sequence[by_length] * shards + shard,
             "offset": offset[by_length],
         }

@@ -114,3 +114,13 @@ def test_packing_query_comes_within_one_sequence_of_the_lower_bound(spark, recor
     assert as_bag(row[:5] for row in packed) == as_bag(
         (*place, zlib.crc32(ids)) for *place, ids in expected
     )
+
+
+def test_places_do_not_depend_on_the_order_of_the_input(spark):
+    pieces = [(number, 1 + number % 7) for number in range(200)] + [(999, 3)] * 100
+
+    def places(rows):
+        packed = pack(spark.createDataFrame(rows, "doc_id long, length long"), 16, 80)
+        return sorted(map(tuple, packed.collect()))
+
+    assert places(pieces) == places(pieces[::-1])
