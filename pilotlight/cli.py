@@ -13,7 +13,7 @@ from pilotlight.config import ConfigError, JobConfig, read_config
 from pilotlight.jobs import archive, history, load, publish, purge, quarantine, totals
 from pilotlight.plans.catalog import all_queries
 from pilotlight.session import build_session
-from pilotlight.streaming import alerts, gas_days, monitoring, readings, volumes
+from pilotlight.streaming import alerts, gas_days, incidents, monitoring, readings, volumes
 from pilotlight.streaming.runner import await_queries
 
 JOBS: dict[str, Callable] = {
@@ -46,7 +46,7 @@ JOBS: dict[str, Callable] = {
     "volume-threshold": gas_days.start_volume_threshold,
     "land-alerts": alerts.start_alert_landing,
     "alert-windows": alerts.start_closed_windows,
-    "alert-incidents": alerts.start_incidents,
+    "alert-incidents": incidents.start_incidents,
     "throttle-critical": alerts.start_critical_throttle,
     "unknown-meters": monitoring.start_unknown_meters,
     "silent-meters": monitoring.start_silent_meters,

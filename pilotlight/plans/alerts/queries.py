@@ -14,6 +14,7 @@ from pilotlight.plans.replay import Replay
 from pilotlight.schema import ALERT_FIELDS
 from pilotlight.sources.recordings import alert_messages
 from pilotlight.streaming import alerts as streams
+from pilotlight.streaming.incidents import start_incidents
 
 RESTART_TIME = datetime(2024, 3, 28, 12, tzinfo=timezone.utc)
 LIVE_FROM = datetime(2024, 3, 30, tzinfo=timezone.utc)
@@ -67,7 +68,7 @@ def alert_closed_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's incidents, which end after 30 quiet seconds."""
-    return Replay(spark).into_table(alert_messages(spark, data_dir), streams.start_incidents)
+    return Replay(spark).into_table(alert_messages(spark, data_dir), start_incidents)
 
 
 def critical_throttle_stream(

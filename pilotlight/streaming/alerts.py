@@ -1,23 +1,20 @@
 """Streams over the alert topic."""
 
 from collections.abc import Sequence
-from heapq import nlargest
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pilotlight.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, period_number, plus_seconds
+from pilotlight.functions.times import MICROS_PER_SECOND, MINUTE
 from pilotlight.operators import alerts as alert_ops
 from pilotlight.operators import windows
 from pilotlight.operators.dedup import last_per_key
 from pilotlight.operators.joins import lookup
 from pilotlight.operators.messages import encode_notices
-from pilotlight.operators.spans import event_spans, number_runs
 from pilotlight.operators.throttle import throttle
 from pilotlight.schema import ALERT_FIELDS, CRITICAL
-from pilotlight.sources.tables import DELETED, Batch, Table, read_or_empty
+from pilotlight.sources.tables import Batch, Table, read_or_empty
 from pilotlight.sources.topics import Topic
 from pilotlight.streaming.runner import StreamRun
 from pilotlight.workspace import cached
@@ -25,13 +22,6 @@ from pilotlight.workspace import cached
 # A window of alerts closes once an alert this far past its end has been seen.
 ALERT_LATENESS = "10 seconds"
 
-INCIDENT_GAP_SECONDS = 30
-INCIDENT_SCHEMA = (
-    "code string, first_alert timestamp, last_alert timestamp,"
-    " alert_count bigint, critical_count bigint"
-)
-_RANGES_READ = 16
-
 THROTTLE_SECONDS = 5 * MINUTE
 THROTTLE_NOTICE = "msg_id bigint, code string, received_at timestamp, suppressed_before bigint"
 
@@ -83,33 +73,6 @@ def start_closed_windows(
     return run.append_to(windows.flatten_window(counts).drop("window_end"), target)
 
 
-def start_incidents(
-    spark: SparkSession,
-    source: Topic,
-    incidents: Table,
-    run: StreamRun,
-    gap_seconds: int = INCIDENT_GAP_SECONDS,
-) -> StreamingQuery:
-    """Keep a table of incidents: runs of a code's alerts with no pause over ``gap_seconds``.
-
-    A session window would drop late alerts and sort a busy code in one task. Here the table itself
-    is the state, so an alert of any age can extend an incident or join two into one. A batch reads
-    only the incidents around the hours of its own alerts.
-    """
-
-    def write(alerts: DataFrame, batch: Batch) -> None:
-        critical_count = F.count_if(F.col("level") == CRITICAL).alias("critical_count")
-        counts = F.count("*").alias("alert_count"), critical_count
-        with cached(event_spans(alerts, ["code"], "alert_time", gap_seconds, *counts)) as spans:
-            is_near = _is_near(spans, gap_seconds)
-            stored = read_or_empty(spark, incidents, INCIDENT_SCHEMA, is_near)
-            changes = _incident_changes(stored, spans, gap_seconds)
-            incidents.upsert(changes, ["code", "first_alert"], batch)
-
-    alerts = alert_ops.usable_alerts(source.stream(spark, run))
-    return run.start(alerts.select("code", "alert_time", "level"), write, incidents)
-
-
 def start_critical_throttle(
     spark: SparkSession,
     source: Topic,
@@ -141,54 +104,6 @@ def start_critical_throttle(
     return run.start(alerts.select("code", "received_at", "msg_id"), write, waits)
 
 
-def _is_near(spans: DataFrame, gap_seconds: int) -> Column:
-    """Whether an incident comes close to an hour of ``spans``. Incidents only grow, so this lasts.
-
-    The hours are joined into a few ranges, across the narrowest gaps, so that a scan can use them.
-    """
-    hours = sorted(spans.agg(F.collect_set(period_number("span_start", HOUR))).first()[0])
-    gaps = nlargest(_RANGES_READ - 1, pairwise(hours), key=lambda gap: gap[1] - gap[0])
-    bounds = sorted([*hours[:1], *hours[-1:], *(hour for gap in gaps for hour in gap)])
-    is_near = F.lit(False)
-    for first, last in zip(bounds[::2], bounds[1::2]):
-        since = F.timestamp_seconds(F.lit(first * HOUR - gap_seconds))
-        until = F.timestamp_seconds(F.lit((last + 1) * HOUR + 2 * gap_seconds))
-        is_near |= (F.col("last_alert") >= since) & (F.col("first_alert") <= until)
-    return is_near
-
-
-def _incident_changes(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """The incidents that new ``spans`` form or extend, and deletions for those they swallow."""
-    reach = spans.groupBy("code").agg(
-        plus_seconds(F.min("span_start"), -gap_seconds).alias("reach_start"),
-        plus_seconds(F.max("span_end"), gap_seconds).alias("reach_end"),
-    )
-    nearby = (
-        stored.withColumnsRenamed({"first_alert": "span_start", "last_alert": "span_end"})
-        .join(reach, "code")
-        .where(F.col("span_end") >= F.col("reach_start"))
-        .where(F.col("span_start") <= F.col("reach_end"))
-        .select(*spans.columns, F.lit(False).alias("is_new"))
-    )
-    parts = spans.withColumn("is_new", F.lit(True)).unionByName(nearby)
-
-    incident = Window.partitionBy("code", "run_no")
-    merged = number_runs(parts, ["code"], gap_seconds).select(
-        "code",
-        F.col("span_start").alias("first_alert"),
-        F.max("span_end").over(incident).alias("last_alert"),
-        F.sum("alert_count").over(incident).alias("alert_count"),
-        F.sum("critical_count").over(incident).alias("critical_count"),
-        (F.col("span_start") > F.min("span_start").over(incident)).alias(DELETED),
-        "is_new",
-        F.max("is_new").over(incident).alias("has_changed"),
-        F.row_number().over(incident.orderBy("span_start")).alias("part_no"),
-    )
-    leads = F.col("has_changed") & (F.col("part_no") == 1)
-    swallowed = F.col(DELETED) & ~F.col("is_new")
-    return merged.where(leads | swallowed).drop("is_new", "has_changed", "part_no")
-
-
 def _events_since_notice(alerts: DataFrame, waits: DataFrame) -> DataFrame:
     """Input for the throttle: each code's last notice, without an id, then its new alerts.
 

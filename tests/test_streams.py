@@ -18,18 +18,11 @@ from pilotlight.plans.catalog import all_queries
 from pilotlight.plans.readings.queries import BY_ARRIVAL, COUNTED_REPORT
 from pilotlight.session import session_settings
 from pilotlight.sources.files import Files
-from pilotlight.sources.parquet import ParquetTable
 from pilotlight.sources.recordings import read_table
 from pilotlight.sources.tables import Rows
-from pilotlight.streaming import alerts, gas_days, monitoring, readings, volumes
+from pilotlight.streaming import alerts, gas_days, incidents, monitoring, readings, volumes
 from pilotlight.streaming.runner import StreamRun, await_queries
-from tests.compare import (
-    assert_matches_statement,
-    assert_same_rows,
-    expected_table,
-    physical_plan,
-    tuples,
-)
+from tests.compare import assert_matches_statement, assert_same_rows, expected_table, tuples
 from tests.odd_tables import write_tables
 from tests.rows import alert, at, day, export_line, frame, reading, records, write_export
 
@@ -233,7 +226,7 @@ def test_records_lost_while_the_job_was_down_do_not_stop_it(spark, replay, monke
 
 def test_late_alerts_join_and_extend_incidents(spark, replay):
     table = replay.table("incidents")
-    feed = Feed(replay, alerts.start_incidents, table)
+    feed = Feed(replay, incidents.start_incidents, table)
     feed.deliver(alert(0), alert(60, "CRITICAL"), alert(500), alert(900), alert(30, code="2"))
     feed.deliver_despite_crashes(alert(30), alert(60), alert(870))
     assert tuples(table.read(spark)) == [
@@ -315,7 +308,7 @@ def test_a_silence_is_reported_before_the_meter_returns(spark, replay):
     [
         ("volume_totals_stream", "reading", BY_ARRIVAL),
         ("gas_day_totals_stream", "reading", gas_days.start_gas_day_totals),
-        ("alert_incidents_stream", "alert", alerts.start_incidents),
+        ("alert_incidents_stream", "alert", incidents.start_incidents),
     ],
     ids=["volume totals", "gas day totals", "incidents"],
 )
@@ -478,27 +471,32 @@ def test_a_corrected_wild_value_leaves_no_trace(spark, replay):
         gas_days.start_volume_threshold,
         monitoring.start_silent_meters,
         readings.start_latest_readings,
+        incidents.start_incidents,
     ],
 )
 def test_a_batch_reads_nothing_that_earlier_batches_wrote(replay, job):
     output = (replay.topic if job is gas_days.start_volume_threshold else replay.table)("output")
     feed = Feed(replay, job, output)
-    feed.deliver(reading("a", 0, 400), reading("b"), keys="ab")
+    feed.deliver(reading("a", 0, 400), reading("b"), alert(0), keys="abc")
     for stored in Path(urlparse(replay.folder).path).rglob("*.parquet"):
         stored.write_text("unreadable on purpose")
-    feed.deliver(reading("a", 1, 400), keys="a", received=[at(days=2)])
-
-
-def test_a_batch_reads_only_the_incidents_around_its_alerts(spark, replay, monkeypatch):
-    feed = Feed(replay, alerts.start_incidents, replay.table("incidents"))
-    read, seen = ParquetTable.read, []
+    feed.deliver(reading("a", 1, 400), alert(1), keys="ac", received=[at(days=2)] * 2)
 
-    def watched(*given):
-        seen.append(read(*given))
-        return seen[-1]
 
-    feed.deliver(*(alert(hour * 3600 + 1800) for hour in range(200)))
-    feed.deliver(alert(1810))
-    monkeypatch.setattr(ParquetTable, "read", watched)
-    feed.deliver(alert(1820), alert(199 * 3600 + 1810))
-    assert seen[0].count() == 2 and "GreaterThanOrEqual(last_alert" in physical_plan(seen[0])
+def test_incidents_join_across_midnight_and_whole_days(spark, replay):
+    table = replay.table("incidents")
+    feed = Feed(replay, incidents.start_incidents, table, gap_seconds=7 * 3600)
+    midnight = (24 - at().hour) * 3600
+
+    def on_the_hours(*hours):
+        return [alert(midnight + hour * 3600) for hour in hours]
+
+    feed.deliver(*on_the_hours(-12, -10, 9, 15, 26, 60, 71), alert(midnight + 1, code="2"))
+    feed.publish(*on_the_hours(-3, 80))
+    feed.deliver_despite_crashes(*on_the_hours(4, 20, 20, 59))
+    feed.deliver(*on_the_hours(-19, 77))
+    found = tuples(table.read(spark).where("code = '100'").drop("code", "critical_count"))
+    assert found == [
+        (at(midnight, hours=first), at(midnight, hours=last), count)
+        for first, last, count in [(-19, 26, 10), (59, 60, 2), (71, 80, 3)]
+    ]
