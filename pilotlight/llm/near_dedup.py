@@ -7,26 +7,39 @@ the threshold, and a class is whatever the links connect.
 Buckets are searched in two sweeps, so that a crowd of near copies costs a number of comparisons in
 proportion to its size. Each member first meets only its bucket's leader. Then only those pairs
 meet that are still in different classes. No bucket is capped.
+
+Texts that merely share a template crowd a bucket too, and no leader links them. So between the
+sweeps, a crowd loses the members whose own shingles prove that they link with nothing in it.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pilotlight.llm.arrays import combine, offsets_of, ranges, row_sums, sliding_names
+from pilotlight.llm.arrays import combine, offsets_of, owners, ranges, row_sums, sliding_names
 from pilotlight.llm.bag_minhash import signatures
-from pilotlight.llm.batches import Columns, from_matrix, numbers, of_texts, taken, valid_text
+from pilotlight.llm.batches import (
+    Columns,
+    chunks,
+    from_matrix,
+    map_batches,
+    numbers,
+    of_texts,
+    taken,
+    valid_text,
+)
 from pilotlight.llm.clusters import LINKS_SCHEMA, components, spanning_stars, with_component
 from pilotlight.llm.documents import KEY, digest, key_columns, one_row_each
 from pilotlight.llm.texts import Bags, Texts
 from pilotlight.llm.tiles import Tile, map_tiles, tiled
-from pilotlight.operators.joins import salted_lookup, with_group_value
+from pilotlight.operators.joins import lookup, salted_lookup, with_group_value
 from pilotlight.workspace import staged
 
 # A pair at the threshold falls this many standard deviations short about once in a million times.
@@ -100,15 +113,26 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     nodes = _nodes(docs, likeness)
     members = _bucket_members(nodes)
     candidates = _candidates(docs, nodes.join(members, "node", "left_semi"))
-
-    settled = components(_links(_followings(members), candidates, likeness))
-    further = _links(_unsettled(members, settled), candidates, likeness)
-    labels = components(further.union(settled))
-
+    labels = _linked_nodes(members, candidates, likeness)
     labelled = with_component(nodes.select("node", "digest", "own"), labels)
     return with_group_value(labelled, ["component"], "first", F.min, F.col("own"))
 
 
+def _linked_nodes(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components that the links within all buckets form."""
+    links = partial(_links, candidates=candidates, likeness=likeness)
+    labels = components(links(_followings(members)))
+    unsettled = _unsettled(members, labels)
+
+    is_crowded = F.col("hosts") > likeness.block_rows
+    if not unsettled.where(is_crowded).isEmpty():
+        counted = _counted(unsettled.where(is_crowded), candidates, likeness.shingle_words)
+        crowds = _led_by_plainest(_hopeful(counted, likeness))
+        labels = components(links(_followings(crowds)).union(labels))
+        unsettled = _unsettled(crowds, labels).unionByName(unsettled.where(~is_crowded))
+    return components(links(unsettled).union(labels))
+
+
 def _nodes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """One row per distinct text. Signing before merging copies keeps texts out of the shuffle."""
     layout = "struct<bands: array<long>, sketch: binary>"
@@ -171,12 +195,70 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     classes = labelled.groupBy("group", "component").count()
     mixed = classes.groupBy("group").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("classes"),
+        (F.sum("count") - F.max("count")).alias("hosts"),
     )
-    unsettled = labelled.join(mixed.where(F.col("classes") > 1), "group")
+    unsettled = labelled.join(mixed.where(F.col("hosts") > 0), "group")
     return staged(unsettled.withColumn("is_guest", F.col("component") == F.col("largest")))
 
 
+def _counted(members: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """Add the ``total`` of a member's shingles, and how many at least are its class's ``own``."""
+
+    def totals(texts: pa.Array) -> pa.Array:
+        return pa.array(shingle_bags(texts, width).sizes())
+
+    nodes = members.select("node", "component").distinct().join(_texts(candidates), "node")
+    sized = staged(nodes.withColumn("total", of_texts(F.col("text"), totals, "long")).drop("text"))
+    own = F.greatest(F.col("total") - F.col("shared"), F.lit(0))
+    counts = lookup(sized, _shared_shingles(nodes, width), ["component"]).withColumn("own", own)
+    return staged(members.join(counts.select("node", "total", "own"), "node"))
+
+
+def _shared_shingles(nodes: DataFrame, width: int) -> DataFrame:
+    """How many shingles of each ``component`` are ``shared`` with another, repeats counted.
+
+    These are all of them less those confined to it, so a common shingle is never joined.
+    """
+
+    def shingles(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for chunk in chunks(batch):
+            bags = shingle_bags(chunk["text"], width)
+            holders = taken(chunk, owners(np.diff(bags.offsets)), "component")
+            yield {**holders, "shingle": bags.elements, "weight": bags.weights}
+
+    listed = map_batches(nodes, shingles, "component long, shingle long, weight long")
+    held = listed.groupBy("component", "shingle").agg(F.max("weight").alias("weight"))
+    spread = held.groupBy("shingle").agg(
+        F.count("*").alias("classes"),
+        F.max("component").alias("component"),
+        F.max("weight").alias("weight"),
+    )
+    confined = spread.where(F.col("classes") == 1).select("component", -F.col("weight"))
+    balance = held.select("component", "weight").union(confined)
+    return balance.groupBy("component").agg(F.sum("weight").alias("shared"))
+
+
+def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members whose shingle counts allow a link with another class of their bucket.
+
+    Own shingles are in no overlap. A partner adds its own ones to the union, and also whatever of
+    its total the overlap cannot cover.
+    """
+    least = members.groupBy("group").agg(
+        F.min("total").alias("least_total"), F.min("own").alias("least_own")
+    )
+    overlap = F.col("total") - F.col("own")
+    union = F.col("total") + F.greatest("least_own", F.col("least_total") - overlap)
+    return lookup(members, least, ["group"]).where(overlap / union >= likeness.threshold)
+
+
+def _led_by_plainest(members: DataFrame) -> DataFrame:
+    """Let the member with the fewest own shingles lead, since it is the nearest to the template."""
+    members = members.select("group", "node", "bytes", "size", "own")
+    led = with_group_value(members, ["group"], "leader", F.min, F.struct("own", "node"))
+    return staged(led.withColumn("leader", F.col("leader.node")).drop("own"))
+
+
 def _links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
     """Verified links within buckets. Texts travel only to tiles where sketches promise a match."""
     seats = tiled(members.select(*_MEMBER), F.lit(1 / (_SKETCHES_PER_TEXT * likeness.block_rows)))
@@ -185,10 +267,14 @@ def _links(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> Dat
 
     share = F.greatest(F.col("bytes") / likeness.block_bytes, F.lit(1 / likeness.block_rows))
     seats = tiled(staged(promising.distinct()), F.least(share, F.lit(1.0)))
-    texts = seats.join(candidates.select("node", valid_text("text").alias("text")), "node")
+    texts = seats.join(_texts(candidates), "node")
     return staged(map_tiles(texts, partial(_verified, likeness=likeness), LINKS_SCHEMA))
 
 
+def _texts(candidates: DataFrame) -> DataFrame:
+    return candidates.select("node", valid_text("text").alias("text"))
+
+
 def _promising(tile: Tile, likeness: Likeness) -> Columns:
     """The rows whose sketch comes close enough to that of a partner."""
     sketches = Texts.of(tile.rows["sketch"]).data.reshape(-1, likeness.slots)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pilotlight.llm import queries
+from pilotlight.llm import near_dedup, queries
 from pilotlight.llm.arrays import unit_rows
 from pilotlight.llm.bag_minhash import signatures
 from pilotlight.llm.clusters import LINKS_SCHEMA, components
@@ -139,6 +139,35 @@ def test_classes_match_all_pairs(spark, near_copies, block_rows):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_thinning_a_crowd_around_the_threshold_loses_no_link(spark):
+    rng = random.Random(7)
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, rng.randint(6, 40))}" for _ in range(400)]
+    texts += [f"{text} {prose(rng, 2)}" for text in texts[:50]]
+    texts += [f"{template} {'spam ' * count}" for count in range(30, 200, 24)]
+    found = near_duplicate_classes(documents(spark, texts), Likeness(block_rows=16)).collect()
+    assert as_bag(row[:2] for row in found) == as_bag(expected_classes(list(enumerate(texts))))
+
+
+def test_texts_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    template = prose(rng, 100)
+    texts = [f"{template} {prose(rng, rng.randint(16, 40))}" for _ in range(3000)]
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting_pairs(tiles, compare, schema):
+        def counted(tile):
+            compared.add(int(tile.wanted.sum()))
+            return compare(tile)
+
+        return map_tiles(tiles, counted, schema)
+
+    monkeypatch.setattr(near_dedup, "map_tiles", counting_pairs)
+    found = near_duplicate_classes(documents(spark, texts)).collect()
+    assert sum(row.kept for row in found) == len(texts)
+    assert compared.value < math.comb(len(texts), 2) / 100
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rng = random.Random(3)
     text, other = prose(rng, 200), prose(rng, 200)
