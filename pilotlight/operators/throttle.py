@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pilotlight.operators.joins import salted_lookup
 from pilotlight.operators.running import max_before, min_after, sum_before, with_running
-from pilotlight.workspace import measured_checkpoint
+from pilotlight.workspace import measured_checkpoint, without_size_estimate
 
 
 def throttle(events: DataFrame, key: str, wait: int) -> DataFrame:
@@ -25,7 +25,8 @@ def throttle(events: DataFrame, key: str, wait: int) -> DataFrame:
     leads_on = F.count_if(F.col("is_new") & F.col("next").isNotNull())
     marked, found = measured_checkpoint(_linked(events, key, wait), open_ends=leads_on)
     while found["open_ends"]:
-        marked, found = measured_checkpoint(_doubled(marked, key), open_ends=leads_on)
+        doubled = _doubled(without_size_estimate(marked), key)
+        marked, found = measured_checkpoint(doubled, open_ends=leads_on)
 
     # The clock limits how many events of a key pass, so these may share a window.
     totals = marked.groupBy(key).agg(F.sum("event_count").alias("key_count"))

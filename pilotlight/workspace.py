@@ -56,6 +56,18 @@ def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame,
     return checkpoint(observed), observation.get
 
 
+def without_size_estimate(rows: DataFrame) -> DataFrame:
+    """The same rows, of a size unknown to Spark, for a loop that joins a checkpoint to itself.
+
+    A checkpoint inherits its plan's estimated size, and a join multiplies those of its sides. Left
+    alone, that number gets several times as many digits in each pass, until it fills the heap.
+    """
+    spark = rows.sparkSession
+    # This is createDataFrame(rows.rdd, rows.schema), without sending the rows through Python.
+    copy = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(copy, spark)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet, for the length of the application.
 

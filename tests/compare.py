@@ -1,7 +1,9 @@
 """Comparing Spark results with DuckDB's, whatever the order of rows."""
 
 import math
+import re
 from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -79,6 +81,13 @@ def physical_plan(rows):
     )
 
 
+def estimate_digits(rows):
+    """How many digits Spark's estimate of a DataFrame's size in bytes has."""
+    summary = rows._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    size, unit = re.search(r"sizeInBytes=(\S+) (\w)", summary).groups()
+    return Decimal(size).adjusted() + 1 + 3 * "BKMGTPE".index(unit)
+
+
 def _layout(table):
     return [(column.name, str(column.type).replace(", tz=UTC", "")) for column in table.schema]
 

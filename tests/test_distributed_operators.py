@@ -14,7 +14,7 @@ from pilotlight.operators.spans import event_spans, number_runs
 from pilotlight.operators.throttle import throttle
 from pilotlight.session import session_settings
 from pilotlight.workspace import measured_checkpoint
-from tests.compare import in_order, physical_plan, tuples
+from tests.compare import estimate_digits, in_order, physical_plan, tuples
 from tests.rows import at, frame, periods
 
 # Settings under which small test data is partitioned as large data would be.
@@ -161,6 +161,15 @@ def test_a_storm_of_one_key_is_never_gathered(spark, monkeypatch):
     assert passed == [(instant,) for instant in range(0, 40_000, 9_000)] and max(shares) < 0.35
 
 
+def test_a_long_storm_does_not_inflate_the_size_estimate(spark):
+    storm = spark.range(100).selectExpr(
+        "'one' AS key", "id AS instant", "id AS event_id", "1L AS event_count"
+    )
+    passed = throttle(storm, "key", 2)
+    assert estimate_digits(passed) < 200
+    assert tuples(passed.select("instant")) == [(instant,) for instant in range(0, 100, 2)]
+
+
 def test_chains_between_two_crowded_junctions_share_one_count(spark, monkeypatch):
     def period(meter, number, opening=0.0, closing=0.0):
         return {
