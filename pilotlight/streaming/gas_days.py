@@ -4,6 +4,8 @@ State is kept per period, so a station that reports every second is spread over
 batch looks up only its own keys. No record is too late.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pilotlight.functions.numbers import hundredths, signed_sum
 from pilotlight.functions.times import gas_day
 from pilotlight.operators.dedup import first_per_key, last_per_key
-from pilotlight.operators.joins import lookup
+from pilotlight.operators.joins import keep_matching, lookup
 from pilotlight.operators.messages import decode_readings, encode_notices
 from pilotlight.operators.running import sum_before, with_running
 from pilotlight.schema import ARRIVAL_ORDER, ENERGY, METER, RAW_VOLUME, START
 from pilotlight.sources.tables import Batch, Table
 from pilotlight.sources.topics import Topic
 from pilotlight.streaming.runner import Chain, StreamRun
-from pilotlight.workspace import computed
+from pilotlight.workspace import checkpoint, computed
 
 DAILY_VOLUME_LIMIT = 500
 THRESHOLD_NOTICE = (
@@ -29,9 +31,8 @@ METER_DAY = [METER, "gas_day"]
 METER_PERIOD = [*METER_DAY, START]
 
 _BATCH_SUMS = (
-    f"{METER} string, gas_day date, seen timestamp,"
-    " record struct<received_at: timestamp, msg_id: bigint, running: double>,"
-    " summary struct<seen: timestamp, total: double, peak: double>"
+    f"{METER} string, gas_day date, seen timestamp, received_at timestamp, msg_id bigint,"
+    " amount double, summary struct<seen: timestamp, total: double, peak: double>"
 )
 
 
@@ -69,19 +70,20 @@ def start_volume_threshold(
 ) -> list[StreamingQuery]:
     """Publish one notice when a meter's running volume within a gas day first passes ``limit``.
 
-    Only the first record of a period counts, so resends add nothing. Sums first run within each
-    batch. A meter day then keeps just the total and the peak of each of its batches, which show
-    in which of them the limit is first passed, and from what sum that batch started.
+    Only the first record of a period counts, so resends add nothing. A meter day keeps just the
+    total and the peak of each of its batches, which show in which of them the limit is first
+    passed, and from what sum that batch started. Only those records are searched for the notice.
     """
     most = round(limit * 100)
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with computed(rows):
-            days = rows.where(F.col("record").isNull())
+            days = rows.where(F.col("summaries").isNotNull())
             passing = days.select(*METER_DAY, F.inline(F.array(_passing_batch(most)))).dropna()
-            records = rows.where(F.col("record").isNotNull()).select(*METER_DAY, "seen", "record.*")
+            records = rows.where(F.col("seen").isNotNull()).drop("summaries")
+            decisive = lookup(records, passing, [*METER_DAY, "seen"]).dropna(subset=["before"])
             running = F.col("before") + F.col("running")
-            over = lookup(records, passing, [*METER_DAY, "seen"]).where(running > most)
+            over = _with_running_sum(decisive).where(running > most)
             content = first_per_key(over, METER_DAY, ARRIVAL_ORDER).select(
                 *METER_DAY, "msg_id", "received_at", (running / 100).alias("running_volume")
             )
@@ -90,12 +92,14 @@ def start_volume_threshold(
     readings = _period_readings(source.stream(spark, run), RAW_VOLUME).dropna(subset=[RAW_VOLUME])
     is_new = (F.min("seen") == F.max("seen")).alias("is_new")
     firsts = first_per_key(_stamped(readings), METER_PERIOD, ARRIVAL_ORDER, is_new)
-    with Chain(run) as chain:
+    with Chain(replace(run, large_state=True)) as chain:
         sums = chain.relay("sums", firsts, _batch_sums, "update", _BATCH_SUMS)
-        # Records only pass through on their way to the summaries, so they are soon forgotten.
-        grouped = sums.withWatermark("seen", "1 hour").groupBy(*METER_DAY, "seen", "record")
-        state = grouped.agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        return chain.ending_in(run.route("notices").start(state, write, notices, "update"))
+        is_record = F.col("summary").isNull()
+        per_day = sums.where(~is_record).groupBy(*METER_DAY)
+        state = per_day.agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
+        # A record matters only in the batch that brings its summary, so it bypasses the state.
+        both = state.unionByName(sums.where(is_record).drop("summary"), allowMissingColumns=True)
+        return chain.ending_in(run.route("notices").start(both, write, notices, "update"))
 
 
 def _period_readings(records: DataFrame, *measures: str) -> DataFrame:
@@ -121,19 +125,26 @@ def _signed_changes(versions: DataFrame) -> DataFrame:
 
 
 def _batch_sums(firsts: DataFrame) -> DataFrame:
-    """A ``record`` per new period with its sum in the batch, and a ``summary`` per meter day."""
-    amount = hundredths(RAW_VOLUME)
-    fresh = firsts.where("is_new")
-    summed = with_running(fresh, METER_DAY, ARRIVAL_ORDER, before=sum_before(amount))
-    running = (F.zeroifnull("before") + amount).alias("running")
-    records = summed.select(*METER_DAY, "seen", F.struct(*ARRIVAL_ORDER, running).alias("record"))
-    summary = F.struct(
-        F.max("seen").alias("seen"), F.sum(amount).alias("total"), F.max(running).alias("peak")
+    """The ``amount`` of each new period, and a ``summary`` of them per meter day."""
+    amount = hundredths(RAW_VOLUME).alias("amount")
+    records = checkpoint(firsts.where("is_new").select(*METER_DAY, "seen", *ARRIVAL_ORDER, amount))
+    # A sum that never falls peaks at its total, so only days with a negative amount are ordered.
+    falling = keep_matching(records, records.where(F.col("amount") < 0), METER_DAY)
+    peaks = _with_running_sum(falling).groupBy(*METER_DAY).agg(F.max("running").alias("peak"))
+    totals = records.groupBy(*METER_DAY).agg(
+        F.max("seen").alias("seen"), F.sum("amount").alias("total")
     )
-    summaries = summed.groupBy(*METER_DAY).agg(summary.alias("summary"))
+    summary = F.struct("seen", "total", F.coalesce("peak", "total").alias("peak"))
+    summaries = totals.join(peaks, METER_DAY, "left").select(*METER_DAY, summary.alias("summary"))
     return records.unionByName(summaries, allowMissingColumns=True)
 
 
+def _with_running_sum(records: DataFrame) -> DataFrame:
+    """Add each meter day's ``running`` sum of amounts, up to and including the record."""
+    summed = with_running(records, METER_DAY, ARRIVAL_ORDER, running=sum_before(F.col("amount")))
+    return summed.withColumn("running", F.zeroifnull("running") + F.col("amount"))
+
+
 def _passing_batch(most: int) -> Column:
     """When the first batch that exceeds ``most`` was ``seen``, and the sum ``before`` it."""
 

@@ -18,11 +18,13 @@ from pilotlight.sources.tables import Batch, Table, no_rows
 from pilotlight.sources.topics import Topic
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROW_COUNT_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # State can outgrow the executors' heaps, so it goes to RocksDB unless the session names a store.
 ROCKSDB_STATE = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    CHANGELOG_SETTING: "true",
 }
 
 POLL_SECONDS = 0.2
@@ -39,11 +41,15 @@ class StreamRun:
     an ``interval``, such as ``"5 seconds"``, it runs until stopped; without one it works off what
     has arrived and then ends. ``partitions`` overrides the session's shuffle partitions, which
     Spark neither adapts for state nor lets change after the first start.
+
+    ``large_state`` suits a job that stores a key for nearly every record. Its progress reports
+    then leave out the number of rows in the state, which costs a second lookup for each key.
     """
 
     checkpoint: str
     interval: str | None = None
     partitions: int | None = None
+    large_state: bool = False
 
     def route(self, name: str) -> "StreamRun":
         """The run of one of a job's several queries, which resumes on its own."""
@@ -111,6 +117,10 @@ class StreamRun:
     def _settings(self, spark: SparkSession, mode: str) -> dict[str, str]:
         """Settings that a query copies from its session as it starts."""
         settings = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(ROCKSDB_STATE)
+        if settings and self.large_state:
+            settings[ROW_COUNT_SETTING] = "false"
+            # Each start replays the changelog key by key, so a job that ends saves whole files.
+            settings[CHANGELOG_SETTING] = str(bool(self.interval)).lower()
         # Only in append mode can a batch without new data put anything out, by closing windows.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(mode == "append").lower()
         settings[TIMESTAMP_ENCODING] = DEFAULT_SETTINGS[TIMESTAMP_ENCODING]

@@ -147,6 +147,30 @@ def test_the_threshold_notice_comes_once_and_ignores_resends(spark, replay):
     ]
 
 
+def test_the_threshold_keeps_one_row_of_sums_per_meter_day(spark, replay):
+    notices = replay.topic("notices")
+    feed = Feed(replay, gas_days.start_volume_threshold, notices)
+    feed.deliver(*(reading(meter, hour, 30) for meter in "ab" for hour in range(24)))
+    assert feed.queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert not list(Path(urlparse(replay.folder).path).glob("progress/sums/**/*.changelog"))
+    assert tuples(decode_notices(notices.read(spark), gas_days.THRESHOLD_NOTICE)) == [
+        ("a", day(0), 16, at(16), 510.0),
+        ("b", day(0), 40, at(40), 510.0),
+    ]
+
+
+def test_the_threshold_follows_sums_that_rise_and_fall(spark, replay):
+    notices = replay.topic("notices")
+    feed = Feed(replay, gas_days.start_volume_threshold, notices)
+    amounts = {"a": (-200, 600, 101, -300), "b": (501, -501, 600, 0), "c": (500, -1, -300, 301)}
+    for hours in ((0, 1), (2, 3)):
+        feed.deliver(*(reading(key, hour, amounts[key][hour]) for key in amounts for hour in hours))
+    assert tuples(decode_notices(notices.read(spark), gas_days.THRESHOLD_NOTICE)) == [
+        ("a", day(0), 6, at(6), 501.0),
+        ("b", day(0), 2, at(2), 501.0),
+    ]
+
+
 def test_each_export_file_counts_once(spark, replay, tmp_path):
     totals = replay.table("totals")
     job = partial(volumes.start_export_totals, spark, str(tmp_path), totals, files_per_batch=1)
