@@ -94,7 +94,9 @@ def start_volume_threshold(
     firsts = first_per_key(_stamped(readings), METER_PERIOD, ARRIVAL_ORDER, is_new)
     with Chain(replace(run, large_state=True)) as chain:
         sums = chain.relay("sums", firsts, _batch_sums, "update", _BATCH_SUMS)
-        is_record = F.col("summary").isNull()
+        # Records and summaries lie in separate files. Unlike a test on the struct, one on a plain
+        # column lets each branch skip the other's by their Parquet statistics.
+        is_record = F.col("seen").isNotNull()
         per_day = sums.where(~is_record).groupBy(*METER_DAY)
         state = per_day.agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
         # A record matters only in the batch that brings its summary, so it bypasses the state.

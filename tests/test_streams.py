@@ -171,6 +171,26 @@ def test_the_threshold_follows_sums_that_rise_and_fall(spark, replay):
     ]
 
 
+def test_the_threshold_reads_each_record_and_summary_once(spark, replay):
+    feed = Feed(replay, gas_days.start_volume_threshold, replay.topic("notices"))
+    feed.deliver(*(reading(meter, hour, 30) for meter in "ab" for hour in range(24)))
+    assert [query.lastProgress["numInputRows"] for query in feed.queries] == [48, 48 + 2]
+
+
+def test_the_threshold_skips_incomplete_readings_and_repeated_records(spark, replay):
+    notices = replay.topic("notices")
+    feed = Feed(replay, gas_days.start_volume_threshold, notices)
+    feed.deliver(None, "", reading(None, 0, 900), reading("a", 0, None))
+    usable = reading("a", 0, 300), reading("", 0, 501), reading("", 1, -501), reading("b", 0, -1)
+    feed.topic.publish(records(spark, usable, feed.sent))
+    feed.deliver(*usable)
+    feed.deliver(reading("a", 1, 201), reading("", 2, 600), reading("b", 1, 501))
+    assert tuples(decode_notices(notices.read(spark), gas_days.THRESHOLD_NOTICE)) == [
+        ("", day(0), 5, at(5), 501.0),
+        ("a", day(0), 8, at(8), 501.0),
+    ]
+
+
 def test_each_export_file_counts_once(spark, replay, tmp_path):
     totals = replay.table("totals")
     job = partial(volumes.start_export_totals, spark, str(tmp_path), totals, files_per_batch=1)
