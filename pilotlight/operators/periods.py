Shuffle periods once in index_continuity_check

Symptom: The check shuffled 102 MB for a table of 37 MB.
Evidence: Choosing current versions took 31 MB. Five more exchanges then joined every period to the closing before it, although nearly all follow straight on from their neighbour.
Fix: Partition by meter once, and take both the current version and the previous closing from that sort. The salted lookup now gets only overlapping periods and meters too busy for one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 298 -> 240 s, shuffle 1.11 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 856 -> 445 s, shuffle 6.61 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 235 MB; with hot keys, at 1 GB of input CPU 286 -> 208 s, shuffle 1.11 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pilotlight.operators.dedup import last_per_key
+from pilotlight.operators.running import busy_keys
 from pilotlight.schema import END, METER, RAW_VOLUME, START
+from pilotlight.workspace import measured_checkpoint
 
 # Columns of the wide export beyond the seven fields of a reading.
 ROW_ID = "row_id"
@@ -38,6 +40,18 @@ def current_versions(periods: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(versions, PERIOD_KEY, VERSION_ORDER, count).drop(MODIFIED_AT)
 
 
+def split_busy_meters(periods: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Every version of a period, with ``columns``: those of ordinary meters, and of busy ones.
+
+    The first part is partitioned by meter, so :func:`current_versions` and windows over a meter's
+    history share one shuffle. Meters with too many rows for one task are left where they are.
+    """
+    versions = periods.dropna(subset=list(PERIOD_KEY)).select(*PERIOD_KEY, *VERSION_ORDER, *columns)
+    versions, measured = measured_checkpoint(versions, count=F.count("*"))
+    is_busy = F.col(METER).isin(busy_keys(versions, METER, measured["count"]))
+    return versions.where(~is_busy).repartition(METER), versions.where(is_busy)
+
+
 def runs_forward() -> Column:
     """Whether a period ends after it starts."""
     return F.col(END) > F.col(START)

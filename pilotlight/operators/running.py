@@ -85,6 +85,15 @@ def with_running(
     return joined.select(*(f"own.{name}" for name in rows.columns), *combined)
 
 
+def busy_keys(rows: DataFrame, key: str, count: int) -> list[str]:
+    """The values of a non-null text ``key`` that fill a whole slice of the ``count`` rows.
+
+    They are told from random probes, and are fewer than the slices however large the table is.
+    """
+    cut_keys = (cut[key] for cut in _cut_points(rows, [key], [], count))
+    return sorted({one for one, other in pairwise(cut_keys) if one == other})
+
+
 def with_slice(
     rows: DataFrame, name: str, position: Column, cuts: Column, cut_count: int
 ) -> DataFrame:
