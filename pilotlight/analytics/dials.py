Share one shuffle between the passes of dial_replacements

Symptom: The query shuffled 88 MB for a table of 37 MB.
Evidence: Choosing current versions took 28 MB. Each of the three passes along a meter's history then stored the rows, lost their partitioning and shuffled them again: 25, 21 and 14 MB.
Fix: Set busy meters apart, partition the others by meter once, and run all passes on that sort through the new balanced option of with_running. Histories of thousands of periods keep a stage per pass, so that no task buffers them three times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 277 -> 257 s, shuffle 0.92 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 820 -> 578 s, shuffle 5.55 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 269 -> 218 s, shuffle 0.92 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,7 +12,9 @@ from pilotlight.operators.periods import (
     PERIOD_KEY,
     ROW_ID,
     current_versions,
+    has_long_history,
     runs_forward,
+    split_busy_meters,
 )
 from pilotlight.operators.running import max_before, sum_before, with_running
 from pilotlight.schema import END, METER, PERIOD, RAW_VOLUME, START
@@ -20,6 +22,8 @@ from pilotlight.schema import END, METER, PERIOD, RAW_VOLUME, START
 # Across a hole in the history, a lower index is a rollover only if it means at most this volume.
 LARGEST_UNSEEN_VOLUME = 10_000
 
+_VALUES = {"opening": OPENING_INDEX, "closing": CLOSING_INDEX, "volume": RAW_VOLUME}
+
 
 def continuous_indexes(periods: DataFrame) -> DataFrame:
     """Each current period's ``finding``, its true opening ``dial_index`` and ``continuous_index``.
@@ -30,11 +34,24 @@ def continuous_indexes(periods: DataFrame) -> DataFrame:
     two dials. Any other break is a ``wrong_index``. All sums are in whole hundredths.
     """
     named = periods.where(names_one_meter(F.col(METER)) & runs_forward())
-    values = {"opening": OPENING_INDEX, "closing": CLOSING_INDEX, "volume": RAW_VOLUME}
-    rounded = current_versions(named, *values.values()).select(
-        ROW_ID, *PERIOD_KEY, *(hundredths(column).alias(name) for name, column in values.items())
+    ordinary, busy = split_busy_meters(named, *_VALUES.values())
+    indexes = _follow_dials(ordinary, is_busy=False)
+    return indexes if busy.isEmpty() else indexes.unionByName(_follow_dials(busy, is_busy=True))
+
+
+def _follow_dials(versions: DataFrame, is_busy: bool) -> DataFrame:
+    """Three passes along each meter's history, each of which builds on the one before.
+
+    Short histories get all three from one sort. Long ones get a stage per pass, since passes within
+    one task would each buffer a whole history.
+    """
+    is_short = not has_long_history(versions)
+    dealt = versions if is_busy else versions.repartition(METER)
+    rounded = current_versions(dealt, *_VALUES.values()).select(
+        ROW_ID, *PERIOD_KEY, *(hundredths(column).alias(name) for name, column in _VALUES.items())
     )
-    rows = _with_previous(rounded.dropna(subset=["opening", "closing"]), "closing")
+    indexed = rounded.dropna(subset=["opening", "closing"])
+    rows = _with_previous(indexed, "closing", balanced=is_short or not is_busy)
 
     adjoins, last_closing = F.col(START) == F.col("previous")[END], F.col("previous.closing")
     is_break = adjoins & (F.col("opening") != last_closing)
@@ -49,10 +66,11 @@ def continuous_indexes(periods: DataFrame) -> DataFrame:
     finding = F.when(is_replaced, "replaced").when(F.col("is_break"), "wrong_index").otherwise("ok")
     bridge = F.greatest(last_volume, F.lit(0.0))
     gain = F.when(is_replaced, bridge).otherwise(F.coalesce(step, dial))
-    judged = _with_previous(placed, "dial", "volume").select(
+    judged = _with_previous(placed, "dial", "volume", balanced=is_short).select(
         ROW_ID, *PERIOD_KEY, "dial", finding.alias("finding"), gain.alias("gain")
     )
-    return with_running(judged, [METER], PERIOD, before=sum_before(F.col("gain"))).select(
+    gained = sum_before(F.col("gain"))
+    return with_running(judged, [METER], PERIOD, balanced=is_short, before=gained).select(
         ROW_ID,
         METER,
         START,
@@ -62,8 +80,9 @@ def continuous_indexes(periods: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(rows: DataFrame, *columns: str) -> DataFrame:
-    return with_running(rows, [METER], PERIOD, previous=max_before(F.struct(*PERIOD, *columns)))
+def _with_previous(rows: DataFrame, *columns: str, balanced: bool) -> DataFrame:
+    previous = max_before(F.struct(*PERIOD, *columns))
+    return with_running(rows, [METER], PERIOD, balanced=balanced, previous=previous)
 
 
 def _advance(start: Column, end: Column) -> Column:

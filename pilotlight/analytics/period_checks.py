@@ -62,10 +62,12 @@ def index_continuity(periods: DataFrame) -> DataFrame:
     opening = _check("opening", F.col(OPENING_INDEX), F.col("left_at"), INDEX_TOLERANCE)
     seeks, offers = F.col("seeks_closing"), F.col("offers_closing")
 
-    parts = split_busy_meters(periods.where(runs_forward()), *indexes)
-    ordinary, busy = (current_versions(part, *indexes).drop("version_count") for part in parts)
-    unsorted = busy.withColumns({"seeks_closing": F.lit(True), "offers_closing": F.lit(True)})
-    current = _with_neighbours(ordinary).unionByName(unsorted, allowMissingColumns=True)
+    ordinary, busy = split_busy_meters(periods.where(runs_forward()), *indexes)
+    in_order = _with_neighbours(current_versions(ordinary.repartition(METER), *indexes))
+    unsorted = current_versions(busy, *indexes).withColumns(
+        {"seeks_closing": F.lit(True), "offers_closing": F.lit(True)}
+    )
+    current = in_order.unionByName(unsorted, allowMissingColumns=True).drop("version_count")
     suspects = checkpoint(current.where(volume.isNotNull() | opening.isNotNull() | seeks | offers))
 
     seeking, offered = suspects.where(seeks).drop("left_at"), suspects.where(offers)

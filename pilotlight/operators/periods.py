@@ -32,6 +32,11 @@ DIAL_CAPACITY = 100_000
 PERIOD_KEY = (METER, START, END)
 VERSION_ORDER = (MODIFIED_AT, ROW_ID)
 
+# From 4,096 rows of a group on, each window takes pages of task memory to buffer them. The limit
+# lies below that to allow for the error of counting only one period in ``PERIODS_PER_PROBE``.
+LONG_HISTORY = 3000
+PERIODS_PER_PROBE = 32
+
 
 def current_versions(periods: DataFrame, *columns: str) -> DataFrame:
     """The latest version of each period, with ``row_id``, ``columns`` and ``version_count``."""
@@ -43,13 +48,21 @@ def current_versions(periods: DataFrame, *columns: str) -> DataFrame:
 def split_busy_meters(periods: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Every version of a period, with ``columns``: those of ordinary meters, and of busy ones.
 
-    The first part is partitioned by meter, so :func:`current_versions` and windows over a meter's
-    history share one shuffle. Meters with too many rows for one task are left where they are.
+    Busy meters have too many rows for one task. The others can be partitioned by meter, so that
+    :func:`current_versions` and windows over a meter's history share one shuffle.
     """
     versions = periods.dropna(subset=list(PERIOD_KEY)).select(*PERIOD_KEY, *VERSION_ORDER, *columns)
     versions, measured = measured_checkpoint(versions, count=F.count("*"))
     is_busy = F.col(METER).isin(busy_keys(versions, METER, measured["count"]))
-    return versions.where(~is_busy).repartition(METER), versions.where(is_busy)
+    return versions.where(~is_busy), versions.where(is_busy)
+
+
+def has_long_history(versions: DataFrame) -> bool:
+    """Whether any meter is estimated to have more than ``LONG_HISTORY`` distinct periods."""
+    period = F.xxhash64(*PERIOD_KEY)
+    probes = versions.where(period % PERIODS_PER_PROBE == 0)
+    counts = probes.groupBy(METER).agg(F.approx_count_distinct(period).alias("probed"))
+    return not counts.where(F.col("probed") * PERIODS_PER_PROBE > LONG_HISTORY).isEmpty()
 
 
 def runs_forward() -> Column:

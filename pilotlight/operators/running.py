@@ -57,12 +57,23 @@ def min_after(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    *,
+    balanced: bool = False,
+    **columns: Running,
 ) -> DataFrame:
     """Add ``columns``, each running along ``order`` within ``key``; no key means the whole table.
 
     ``order`` must tell the rows of a key apart. The result is exact wherever the slices are cut.
+
+    Rows are ``balanced`` if the caller has ruled out busy keys. They are then not stored and probed
+    again, and so keep any partitioning and order that they already have.
     """
+    if balanced:
+        return _windowed(rows, key, order, columns)
+
     rows, measured = measured_checkpoint(rows, count=F.count("*"))
     cut_list = _cut_points(rows, key, order, measured["count"])
     cut_keys = [[cut.get(name) for name in key] for cut in cut_list]

@@ -6,8 +6,9 @@ All readings are made up for the tests.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from pilotlight.analytics import period_checks
+from pilotlight.analytics import dials, period_checks
 from pilotlight.operators.joins import salted_lookup
 from pilotlight.operators.periods import (
     CLOSING_INDEX,
@@ -18,11 +19,12 @@ from pilotlight.operators.periods import (
 )
 from pilotlight.plans.catalog import all_queries
 from pilotlight.schema import END, METER, RAW_VOLUME, START
+from pilotlight.session import session_settings
 from tests.compare import assert_matches_statement, physical_plan, tuples
 from tests.odd_tables import write_table, write_tables
 from tests.rows import at, periods
 
-HISTORY_QUERIES = ["index_continuity_check"]
+HISTORY_QUERIES = ["index_continuity_check", "dial_replacements"]
 
 
 def period(meter, start, end):
@@ -36,11 +38,12 @@ def orderly_rows():
     return [period(str(meter), hour, hour + 1) for meter in range(300) for hour in range(4)]
 
 
-def tangled_rows(busy_share):
+def tangled_rows(busy_share, count=4000, busy_hours=200):
     """Periods that overlap, leave gaps, run backwards, lack values and come twice."""
     rng, indexes = random.Random(3), (0, 5, 10, 50_000, 99_995)
-    for row_id in range(4000):
-        meter, hours = ("busy", 200) if rng.random() < busy_share else (str(rng.randrange(300)), 8)
+    for row_id in range(count):
+        is_busy = rng.random() < busy_share
+        meter, hours = ("busy", busy_hours) if is_busy else (str(rng.randrange(300)), 8)
         start = rng.randrange(hours)
         row = period(meter, start, start + rng.choice([1, 1, 1, 2, 5, 0, -1])) | {
             METER: rng.choices([meter, "", "1E+9"], [500, 1, 1])[0],
@@ -100,3 +103,28 @@ def test_only_overlaps_and_busy_meters_are_joined_to_their_closings(
     assert tuples(found) == [(1, "opening", "7", 2.0, 1.0)]
     assert joined == [(2 + busy_count, 3 + busy_count)]
     assert "".join(checkpointed_plans).count(") Exchange") == (2 if busy_count else 1)
+
+
+def test_short_dial_histories_are_shuffled_and_sorted_once(spark, checkpointed_plans):
+    found = dials.continuous_indexes(periods(spark, orderly_rows()))
+    plans = "".join([*checkpointed_plans, physical_plan(found)])
+    assert (plans.count(") Exchange"), plans.count(") Sort\n")) == (1, 1)
+
+
+def test_long_dial_histories_are_buffered_by_one_window_at_a_time(spark, checkpointed_plans):
+    history = periods(spark, (period(None, hour, hour + 1) for hour in range(4096))).drop(METER)
+    rows = history.withColumn(METER, F.explode(F.lit([str(meter) for meter in range(30)])))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = dials.continuous_indexes(rows)
+    plans = [*checkpointed_plans, physical_plan(found)]
+    assert max(plan.count(") Window") for plan in plans) == 1
+    assert "".join(plans).count(") Exchange") == 3
+
+
+@pytest.mark.parametrize("busy_hours, is_sliced", [(20, False), (10_000, True)])
+def test_a_busy_dial_is_sliced_only_if_its_history_is_long(spark, tmp_path, busy_hours, is_sliced):
+    data_dir = write_tables(tmp_path, empty=True)
+    write_table(tmp_path, "meter_periods", tangled_rows(0.7, 20_000, busy_hours))
+    found = all_queries()["dial_replacements"](spark, data_dir)
+    assert ("_slice#" in physical_plan(found)) == is_sliced
+    assert_matches_statement(found.toArrow(), data_dir, "dial_replacements")
