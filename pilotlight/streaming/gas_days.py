@@ -132,12 +132,13 @@ def _batch_sums(firsts: DataFrame) -> DataFrame:
     records = checkpoint(firsts.where("is_new").select(*METER_DAY, "seen", *ARRIVAL_ORDER, amount))
     # A sum that never falls peaks at its total, so only days with a negative amount are ordered.
     falling = keep_matching(records, records.where(F.col("amount") < 0), METER_DAY)
-    peaks = _with_running_sum(falling).groupBy(*METER_DAY).agg(F.max("running").alias("peak"))
-    totals = records.groupBy(*METER_DAY).agg(
-        F.max("seen").alias("seen"), F.sum("amount").alias("total")
+    running = _with_running_sum(falling).select(*METER_DAY, "running")
+    per_day = records.unionByName(running, allowMissingColumns=True).groupBy(*METER_DAY)
+    totals = per_day.agg(
+        F.max("seen").alias("seen"), F.sum("amount").alias("total"), F.max("running").alias("peak")
     )
     summary = F.struct("seen", "total", F.coalesce("peak", "total").alias("peak"))
-    summaries = totals.join(peaks, METER_DAY, "left").select(*METER_DAY, summary.alias("summary"))
+    summaries = totals.select(*METER_DAY, summary.alias("summary"))
     return records.unionByName(summaries, allowMissingColumns=True)
 
 

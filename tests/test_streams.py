@@ -18,11 +18,18 @@ from pilotlight.plans.catalog import all_queries
 from pilotlight.plans.readings.queries import BY_ARRIVAL, COUNTED_REPORT
 from pilotlight.session import session_settings
 from pilotlight.sources.files import Files
+from pilotlight.sources.log import ParquetLog
 from pilotlight.sources.recordings import read_table
 from pilotlight.sources.tables import Rows
 from pilotlight.streaming import alerts, gas_days, incidents, monitoring, readings, volumes
 from pilotlight.streaming.runner import StreamRun, await_queries
-from tests.compare import assert_matches_statement, assert_same_rows, expected_table, tuples
+from tests.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    expected_table,
+    physical_plan,
+    tuples,
+)
 from tests.odd_tables import write_tables
 from tests.rows import alert, at, day, export_line, frame, reading, records, write_export
 
@@ -177,6 +184,20 @@ def test_the_threshold_reads_each_record_and_summary_once(spark, replay):
     assert [query.lastProgress["numInputRows"] for query in feed.queries] == [48, 48 + 2]
 
 
+def test_the_threshold_takes_totals_and_peaks_from_one_aggregation(spark, replay, monkeypatch):
+    plans, append = [], ParquetLog.append
+
+    def watched(log, rows, *given, **options):
+        plans.append(physical_plan(rows))
+        append(log, rows, *given, **options)
+
+    monkeypatch.setattr(ParquetLog, "append", watched)
+    feed = Feed(replay, gas_days.start_volume_threshold, replay.topic("notices"))
+    feed.deliver(reading("a", 0, 600), reading("a", 1, -200), reading("b", 0, 1))
+    (sums,) = (plan for plan in plans if "summary#" in plan)
+    assert "Join" not in sums and sums.count(") HashAggregate") == 2
+
+
 def test_the_threshold_skips_incomplete_readings_and_repeated_records(spark, replay):
     notices = replay.topic("notices")
     feed = Feed(replay, gas_days.start_volume_threshold, notices)
